@@ -155,7 +155,7 @@ def _attributions(model: Classifier, rows: np.ndarray, background: np.ndarray) -
     if isinstance(model, Screened):
         selected, base = _attributions(model.base, model.screen(rows), model.screen(background))
         values = np.zeros((rows.shape[1], *selected.shape[1:]))
-        values[list(model.screen.positions.values())] = selected
+        values[model.screen.positions] = selected
         return values, base
     return _tree_attributions(model.trees, model.node_outputs(), rows, background)
 

@@ -155,11 +155,10 @@ class Scaling:
             means[row.column_name], deviations[row.column_name] = row.mean or 0.0, row.deviation or 0.0
         return cls(means, deviations)
 
-    def standardised(self, name: str, value: str) -> str:
-        """The expression that standardises ``value`` as feature ``name``."""
-        if not self.deviations[name]:
-            return "0D"
-        return f"({value} - {double_literal(self.means[name])}) / {double_literal(self.deviations[name])}"
-
     def transform(self, table: DataFrame) -> DataFrame:
-        return with_expressions(table, {name: self.standardised(name, quoted(name)) for name in self.means})
+        scaled = {name: standardised(quoted(name), mean, self.deviations[name]) for name, mean in self.means.items()}
+        return with_expressions(table, scaled)
+
+
+def standardised(value: str, mean: float, deviation: float) -> str:
+    return f"({value} - {double_literal(mean)}) / {double_literal(deviation)}" if deviation else "0D"
