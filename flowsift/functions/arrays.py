@@ -1,5 +1,7 @@
 """Conversions between Arrow list columns and NumPy matrices, for code that runs inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,3 +31,11 @@ def group_indices(keys: np.ndarray) -> list[np.ndarray]:
     """The indices of each distinct key, in key order."""
     order = np.argsort(keys, kind="stable")
     return np.split(order, run_starts(keys[order]))[1:]
+
+
+def group_rows(keys: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each distinct row of ``keys``, with the indices at which it stands, in ascending order."""
+    numbered = pa.table(keys).append_column("_row", pa.array(np.arange(keys.num_rows)))
+    groups = numbered.group_by(keys.column_names, use_threads=False).aggregate([("_row", "list")])
+    distinct = zip(*(groups[name].to_pylist() for name in keys.column_names))
+    return zip(distinct, (rows.values.to_numpy() for rows in groups["_row_list"]))

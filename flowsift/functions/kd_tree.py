@@ -84,7 +84,7 @@ class BoxedTree(NamedTuple):
 def nearest_points(
     points: np.ndarray, queries: np.ndarray, own_rows: np.ndarray, count: int, reach: np.ndarray, slack: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the rows of its ``count`` nearest points within its squared ``reach``, and their squared distances.
+    """For each query, the rows and squared distances of its ``count`` nearest points within its squared ``reach``.
 
     Ties go to the earlier row, and a query never finds the point at ``own_rows`` (-1 for none). Unused places hold
     row -1 and an infinite distance.
@@ -93,7 +93,7 @@ def nearest_points(
     if not len(points):
         return rows, distances
     boxed = BoxedTree.empty(split_space(points, _LEAF_POINTS, count + 1), points.shape[1])
-    leaves, homes = next(boxed.tree.leaves(points)), next(boxed.tree.leaves(queries))
+    leaves, homes = boxed.tree.leaves(points)[0], boxed.tree.leaves(queries)[0]
     boxed.add(points, leaves)
     boxed.enclose()
     members = {leaves[group[0]]: group for group in group_indices(leaves)}

@@ -32,8 +32,8 @@ def csv_field_count(line: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, _QUOTED_FIELD, ""))).otherwise(field)
 
 
 def trimmed_names(header_fields: Column) -> Column:
@@ -69,8 +69,10 @@ def whole_number(text: Column) -> Column:
 
 def measurement(text: Column) -> Column:
     """A numeric CSV field: its number or infinity, null if it says nothing (empty, absent, 'NaN'), NaN if junk."""
+    # Nearly half of a flow's fields are a plain zero, which needs no pattern.
     return (
-        F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+        F.when(text == "0", 0.0)
+        .when(text.rlike(_DECIMAL), text.try_cast("double"))
         .when(text.rlike(_INFINITY), F.when(text.contains("-"), float("-inf")).otherwise(float("inf")))
         .when(~text.rlike(_NO_VALUE), float("nan"))
     )

@@ -1,12 +1,19 @@
 """Binary decision trees as flat arrays, so that a task routes a whole batch of rows with a few array operations."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Self
 
 import numpy as np
 
 from flowsift.sources.artifacts import artifact
 
+_PATHS_PER_PIECE = 12_000
+
+
+def _at(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """``values[indices]`` without the range check, which costs as much as the lookup."""
+    return values.take(indices, mode="wrap")
+
 
 @artifact
 class Trees:
@@ -38,18 +45,19 @@ class Trees:
     def is_split(self) -> np.ndarray:
         return self.children[:, 0] != np.arange(len(self.children))
 
-    def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """Tree by tree, the leaf that each row ends in."""
-        count, width = matrix.shape
-        row_step, column_step = (1, count) if matrix.flags.f_contiguous else (width, 1)
-        cells, row_starts, columns = matrix.ravel("A"), np.arange(count) * row_step, self.features * column_step
-        children, depth = self.children.ravel(), self.levels.max()
-        for root in self.roots:
-            nodes = np.full(count, root)
+    def leaves(self, matrix: np.ndarray) -> np.ndarray:
+        """Trees x rows: the leaf that each row ends in. Rows are taken in pieces that stay in the processor's cache."""
+        roots, children, depth = self.roots[:, None], self.children.ravel(), self.levels.max()
+        found = np.empty((len(roots), len(matrix)), dtype=np.intp)
+        step = max(1, _PATHS_PER_PIECE // len(roots))
+        for first in range(0, len(matrix), step):
+            piece = matrix[first : first + step]
+            nodes, cells, row_starts = roots, piece.ravel(), np.arange(len(piece)) * piece.shape[1]
             for _ in range(depth):
-                exceeds = cells.take(row_starts + columns.take(nodes)) > self.thresholds.take(nodes)
-                nodes = children.take(2 * nodes + exceeds)
-            yield nodes
+                exceeds = _at(cells, row_starts + _at(self.features, nodes)) > _at(self.thresholds, nodes)
+                nodes = _at(children, 2 * nodes + exceeds)
+            found[:, first : first + step] = nodes
+        return found
 
     def gain_shares(self, gains: np.ndarray, width: int) -> np.ndarray:
         """Each feature's share of the gains of all splits; all 0 if nothing is split."""

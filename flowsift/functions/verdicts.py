@@ -1,5 +1,7 @@
 """From class probabilities to a verdict, and from a verdict to an alert."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,18 +29,22 @@ def probability_of(class_name: Column, unlisted: float = 0.0) -> Column:
     return F.coalesce(F.get("probabilities", position), F.lit(unlisted))
 
 
+def probabilities_for(classes: Sequence[str], unlisted: float = 0.0) -> Column:
+    """A row's probabilities in the order of ``classes``. Spelled out per class, since lambdas are not compiled."""
+    return F.array(*[probability_of(F.lit(name), unlisted) for name in classes]).cast("array<double>")
+
+
 def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def scaled_to_one(values: Column) -> Column:
-    """The entries divided by their sum; all zeros stay as they are."""
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda total, value: total + value,
-        lambda total: F.when(total > 0, F.transform(values, lambda value: value / total)).otherwise(values),
-    )
+    """The entries divided by their sum; if that is 0, they are all equal."""
+
+    def scaled(total: Column) -> Column:
+        return F.transform(values, lambda value: F.when(total > 0, value / total).otherwise(1 / F.size(values)))
+
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, scaled)
 
 
 def is_attack(threshold: float = CONFIDENCE_THRESHOLD) -> Column:

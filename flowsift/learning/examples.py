@@ -91,7 +91,7 @@ class Examples:
 
 
 class Holdout(NamedTuple):
-    """Rows to fit on, rows to judge the fit by, and the condition that tells the latter."""
+    """Rows to fit on, rows to test the fit on, and the condition that tells the latter."""
 
     train: Examples
     test: Examples

@@ -53,7 +53,7 @@ def permutation_importance(model: Classifier, test: Examples, seed: int = SEED)
 
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, codes = to_matrix(batch["features"]).copy(order="F"), batch["label_code"].to_numpy()
+            features, codes = to_matrix(batch["features"]).copy(), batch["label_code"].to_numpy()
             random = np.random.default_rng([seed, abs(batch["key"][0].as_py())])
             shuffled = []
             for column in features.T:

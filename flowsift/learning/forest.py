@@ -104,10 +104,10 @@ def _grow(examples: Examples, settings: ForestSettings) -> Forest:
         weightCol="weight",
         seed=settings.seed,
     )
-    return _node_table(examples.spark, learner.fit(training), class_count)
+    return node_table(examples.spark, learner.fit(training), class_count)
 
 
-def _node_table(spark: SparkSession, model: RandomForestClassificationModel, class_count: int) -> Forest:
+def node_table(spark: SparkSession, model: RandomForestClassificationModel, class_count: int) -> Forest:
     """Read a fitted forest's nodes from its saved form, the only place where Python can see them."""
     folder = Workspace.fresh(spark, "forest").root
     model.save(folder)

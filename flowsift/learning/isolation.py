@@ -72,7 +72,8 @@ def _grow_forest(flows: DataFrame, feature_names: list[str], seed: int) -> Outli
 
     def grow(rows: pa.Table) -> pa.Table:
         number = rows["tree"][0].as_py()
-        tree, row_counts = _grow_tree(to_matrix(rows.sort_by(FLOW_ID)["features"]), np.random.default_rng([seed, number]))
+        points = to_matrix(rows.sort_by(FLOW_ID)["features"])
+        tree, row_counts = _grow_tree(points, np.random.default_rng([seed, number]))
         nodes = vars(tree) | {"row_counts": row_counts}
         return pa.table({"tree": [number]} | {name: [values.tolist()] for name, values in nodes.items()})
 

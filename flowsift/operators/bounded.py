@@ -1,10 +1,12 @@
 """Size checks for everything that is collected or broadcast."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 50_000
+BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 64 << 20
 _SALTS = 64
 
@@ -21,14 +23,16 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Inner-join a table with one row per ``key`` onto rows in which a single key may dominate.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: str, max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Inner-join a table with one row per key onto rows in which a single key may dominate.
 
-    A lookup that proves small is broadcast. A larger one is shuffled, with every key salted by ``row_id``.
+    A lookup that proves small is broadcast. A larger one is shuffled, every key salted by the ``salt_from`` column.
     """
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), key)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(keys))
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(salt_from), F.lit(_SALTS)))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted_rows.join(salted_lookup, [key, "_salt"]).drop("_salt")
+    return salted_rows.join(salted_lookup, [*keys, "_salt"]).drop("_salt")

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from flowsift.functions.numeric import feature_columns, finite, quoted, with_expressions
+from flowsift.functions.numeric import array_of, finite, quoted
 from flowsift.operators.profile import covering, per_column, per_type_family
 from flowsift.schema import FLOW_ID
 
@@ -21,31 +20,35 @@ def deduplicate(flows: DataFrame) -> DataFrame:
     Null equals NaN; each infinity equals only itself. It is a single hash aggregate, so a flow with millions of
     copies shrinks to one row per task before the shuffle. A bit mask remembers where the kept row had NaN.
     """
-    floating = feature_columns(flows, DoubleType) + feature_columns(flows, FloatType)
-    masks: dict[str, dict[str, int]] = {}
-    for index, name in enumerate(floating):
-        masks.setdefault(f"_nan_{index // _BITS_PER_MASK}", {})[name] = 1 << index % _BITS_PER_MASK
+    by_type: dict[str, list[str]] = {}
+    for name, data_type in flows.drop(FLOW_ID).dtypes:
+        by_type.setdefault(data_type, []).append(name)
 
-    comparable = {name: f"if(isnan({quoted(name)}), NULL, {quoted(name)})" for name in floating}
-    nan_bits = {
-        mask: " | ".join(f"if(isnan({quoted(name)}), {bit}L, 0L)" for name, bit in bits.items())
-        for mask, bits in masks.items()
-    }
-    restored = {
-        name: f"if({mask} & {bit}L = 0, {quoted(name)}, float('nan'))"
-        for mask, bits in masks.items()
-        for name, bit in bits.items()
-    }
-    kept = (
-        with_expressions(flows, comparable | nan_bits)
-        .groupBy(*[quoted(name) for name in flows.columns if name != FLOW_ID])
+    # One array per type makes a far smaller aggregate than eighty grouping columns.
+    keys, masks, restored = {}, {}, {FLOW_ID: FLOW_ID}
+    for number, (data_type, names) in enumerate(by_type.items()):
+        key, values = f"key_{number}", []
+        for index, name in enumerate(names):
+            value, restored[name] = quoted(name), f"{key}[{index}]"
+            if data_type in ("float", "double"):
+                mask, bit = f"{key}_nan_{index // _BITS_PER_MASK}", 1 << index % _BITS_PER_MASK
+                masks.setdefault(mask, []).append(f"if(isnan({value}), {bit}L, 0L)")
+                restored[name] = f"if({mask} & {bit}L = 0, {restored[name]}, float('nan'))"
+                value = f"if(isnan({value}), NULL, {value})"
+            values.append(value)
+        keys[key] = array_of(values)
+
+    packed = keys | {mask: " | ".join(bits) for mask, bits in masks.items()}
+    return (
+        flows.selectExpr(FLOW_ID, *[f"{value} AS {name}" for name, value in packed.items()])
+        .groupBy(*keys)
         .agg(
             F.min(FLOW_ID).alias(FLOW_ID),
             F.count("*").alias("copies"),
             *[F.min_by(mask, FLOW_ID).alias(mask) for mask in masks],
         )
+        .selectExpr(*[f"{restored[name]} AS {quoted(name)}" for name in flows.columns], "copies")
     )
-    return with_expressions(kept, restored).selectExpr(*map(quoted, flows.columns), "copies")
 
 
 def column_verdicts(
@@ -56,7 +59,7 @@ def column_verdicts(
 ) -> DataFrame:
     """Each column's ``missing_share`` and ``verdict``: 'sparse', 'constant', 'high_cardinality' or 'kept'."""
 
-    def judge(cells: DataFrame, names: list[str], family: str) -> DataFrame:
+    def assess(cells: DataFrame, names: list[str], family: str) -> DataFrame:
         value = F.expr(finite("value")) if family == "double" else F.col("value")
         is_text = family == "string"
         counted = cells.groupBy("position", "value").count() if is_text else cells.withColumn("count", F.lit(1))
@@ -68,7 +71,7 @@ def column_verdicts(
         )
         return per_column(counted, names, missing_share=missing_share, verdict=verdict)
 
-    return covering(per_type_family(table, columns, judge), columns, []).fillna("kept", ["verdict"])
+    return covering(per_type_family(table, columns, assess), columns, []).fillna("kept", ["verdict"])
 
 
 def useful_columns(table: DataFrame, columns: Sequence[str]) -> list[str]:

@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.functions.numeric import string_array
-from flowsift.functions.verdicts import probability_of
+from flowsift.functions.verdicts import probabilities_for
+from flowsift.operators.labels import class_at, label_code
 from flowsift.operators.ordering import with_running_totals
-from flowsift.schema import LABEL
 
 _CURVE = ("model", "scope", "class_name")
+_ALL_CLASSES = -1
 
 
 def one_against_rest(labelled_scores: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Per scored sample and class: the ``score`` (0 if the model does not list the class) and ``is_positive``."""
-    class_name = F.col("class_name")
-    return labelled_scores.withColumn("class_name", F.explode(string_array(classes))).select(
-        "model", class_name, probability_of(class_name).alias("score"), (F.col(LABEL) == class_name).alias("is_positive")
+    """Per scored sample and class ``code``: the ``score`` (0 if the model does not list it) and ``is_positive``."""
+    cells = labelled_scores.withColumn("label_code", label_code(classes)).select(
+        "model", "label_code", F.posexplode(probabilities_for(classes)).alias("code", "score")
     )
+    return cells.select("model", "code", "score", F.col("code").eqNullSafe(F.col("label_code")).alias("is_positive"))
 
 
 def curve_points(labelled_scores: DataFrame, classes: Sequence[str], pooled: bool = False) -> DataFrame:
@@ -27,22 +27,16 @@ def curve_points(labelled_scores: DataFrame, classes: Sequence[str], pooled: boo
     There is a curve of scope 'class' for every class with a positive, and with ``pooled`` one of scope 'micro' over
     all classes. Equal scores are counted before anything is sorted, so a heap of ties is a single row.
     """
-    counts = (
-        one_against_rest(labelled_scores, classes)
-        .groupBy("model", "class_name", F.col("score").alias("threshold"))
-        .agg(F.count_if("is_positive").alias("positives"), F.count_if(~F.col("is_positive")).alias("negatives"))
-    )
+    outcomes = one_against_rest(labelled_scores, classes)
     if pooled:
-        scopes = "stack(2, 'class', class_name, 'micro', '*') AS (scope, class_name)"
-        counts = (
-            counts.selectExpr("model", scopes, "threshold", "positives", "negatives")
-            .groupBy(*_CURVE, "threshold")
-            .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-        )
-    else:
-        counts = counts.withColumn("scope", F.lit("class"))
-    points = with_running_totals(counts, _CURVE, F.desc("threshold"), ["positives", "negatives"])
-    return points.where(F.col("total_positives") > 0)
+        outcomes = outcomes.withColumn("code", F.explode(F.array("code", F.lit(_ALL_CLASSES))))
+    counts = outcomes.groupBy("model", "code", F.col("score").alias("threshold")).agg(
+        F.count_if("is_positive").alias("positives"), F.count_if(~F.col("is_positive")).alias("negatives")
+    )
+    points = with_running_totals(counts, ["model", "code"], "threshold", ["positives", "negatives"])
+    scope = F.when(F.col("code") == _ALL_CLASSES, "micro").otherwise("class")
+    named = points.withColumns({"scope": scope, "class_name": F.coalesce(class_at(classes, "code"), F.lit("*"))})
+    return named.where(F.col("total_positives") > 0).drop("code")
 
 
 def roc_curves(points: DataFrame) -> DataFrame:

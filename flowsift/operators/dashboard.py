@@ -137,9 +137,11 @@ def top_addresses_by(
     return leaders.selectExpr(key, "panel AS direction", "place", "item AS address", "records AS attacks")
 
 
-def most_confident(predictions: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, count: int = TOP_ITEMS) -> DataFrame:
+def most_confident(
+    predictions: DataFrame, ties_by: Sequence[str], threshold: float = CONFIDENCE_THRESHOLD, count: int = TOP_ITEMS
+) -> DataFrame:
     """The attacks with the highest confidence, with their ``place``."""
-    return top(predictions.where(is_attack(threshold)), count, [F.desc("confidence"), "detection_id", "run_id"])
+    return top(predictions.where(is_attack(threshold)), count, [F.desc("confidence"), *ties_by])
 
 
 def confidence_histogram(

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.numeric import (
     array_of,
+    as_doubles,
     double_literal,
+    finite,
     finite_values,
     quoted,
     with_expressions,
     zero_filled_values,
 )
 from flowsift.operators.percentiles import exact_percentiles
-from flowsift.operators.profile import CAP_FRACTIONS, finite_cells, per_column
+from flowsift.operators.profile import CAP_FRACTIONS, per_column
 from flowsift.schema import POLYNOMIAL_FEATURES
 from flowsift.sources.artifacts import artifact
 
@@ -144,7 +146,11 @@ class Scaling:
 
     @classmethod
     def fit(cls, table: DataFrame, columns: Sequence[str]) -> Self:
-        return cls.from_cells(finite_cells(table, columns), columns)
+        """Fit on the finite values of a table, which may be the outcome of other steps."""
+        # The lambda ends the generated code of those steps, which would otherwise be too long to include the aggregate.
+        values = f"transform(array({array_of(as_doubles(columns).values())}), row -> row)[0] AS values"
+        cells = table.selectExpr(values).selectExpr("posexplode_outer(values) AS (position, value)")
+        return cls.from_cells(cells.withColumn("value", F.expr(finite("value"))), columns)
 
     @classmethod
     def from_cells(cls, cells: DataFrame, columns: Sequence[str]) -> Self:

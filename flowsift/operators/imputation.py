@@ -38,6 +38,7 @@ LOCAL_CELLS = 2_000_000
 _TASK_BUFFER_ROWS = 20_000
 # Relative size under which a predictor's spread, or a direction among the predictors, counts as nothing.
 _NEGLIGIBLE = 1e-10
+_NOISE = 1e-14
 
 
 @artifact
@@ -213,15 +214,16 @@ def _regression(rows: np.ndarray, target: int) -> np.ndarray:
     """Least-squares weights of the other entries for ``target``; among equal fits, the smallest once standardised."""
     # Entry 0 is the intercept, so the factor's first row carries the means and the other rows the centred data.
     factor = np.linalg.qr(rows, mode="r")
-    spread = np.linalg.norm(factor[1:], axis=0)
-    usable = spread > _NEGLIGIBLE * np.linalg.norm(factor, axis=0)
+    size, spread = np.linalg.norm(factor, axis=0), np.linalg.norm(factor[1:], axis=0)
+    usable = spread > _NEGLIGIBLE * size
     usable[target] = False
     weights = np.zeros(rows.shape[1])
     if usable.any():
         standardised = factor[1:, usable] / spread[usable]
         weights[usable] = np.linalg.lstsq(standardised, factor[1:, target], rcond=_NEGLIGIBLE)[0] / spread[usable]
     weights[0] = (factor[0, target] - factor[0] @ weights) / factor[0, 0]
-    return weights
+    # Weights that are mere arithmetic noise would turn a whole mean into a fraction.
+    return np.where(np.abs(weights) * size > _NOISE * size[target], weights, 0.0)
 
 
 def _fill_gaps(current: np.ndarray, gaps: np.ndarray, target: int, weights: np.ndarray) -> None:

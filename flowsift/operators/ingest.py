@@ -32,11 +32,9 @@ def measured_records(files: CsvFiles, headers: DataFrame, expected: Sequence[Exp
             "header_width": F.size("names"),
         }
     )
-    measurements = F.transform(
-        "feature_positions", lambda position: F.when(position == 0, 0.0).otherwise(measurement(field_at(position)))
-    )
+    written = F.transform("feature_positions", lambda at: F.when(at == 0, "0").otherwise(field_at(at)))
     records = files.records(layouts.drop("names")).withColumn(LABEL, non_empty(field_at(F.col("label_position"))))
-    return with_computed_once(records, "measurements", measurements)
+    return with_computed_once(records, "measurements", F.transform(written, measurement))
 
 
 def finite_measurements() -> Column:

@@ -62,4 +62,4 @@ def with_balanced_weights(flows: DataFrame) -> DataFrame:
     """The labelled flows with the ``weight`` that gives every class the same total: n / (classes * class size)."""
     all_labels = Window.partitionBy()
     weight = F.sum("flow_count").over(all_labels) / (F.count("*").over(all_labels) * F.col("flow_count"))
-    return join_lookup(labelled(flows), label_counts(flows).select(LABEL, weight.alias("weight")), LABEL, FLOW_ID)
+    return join_lookup(labelled(flows), label_counts(flows).select(LABEL, weight.alias("weight")), [LABEL], FLOW_ID)

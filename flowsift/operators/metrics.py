@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.numeric import share, string_array, with_computed_once
-from flowsift.functions.verdicts import array_sum, most_probable_class, probability_of, scaled_to_one
+from flowsift.functions.numeric import array_of, share, string_array, with_computed_once
+from flowsift.functions.verdicts import array_sum, most_probable_class, probabilities_for, probability_of
 from flowsift.operators.bounded import collect_bounded
 from flowsift.operators.labels import MAX_CLASSES, labelled
 from flowsift.operators.ordering import with_place
@@ -41,9 +41,13 @@ def with_predictions(scores: DataFrame) -> DataFrame:
 
 def pad_probabilities(scores: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The scores in one class order and summing to 1. A class that a model never saw gets a tiny probability."""
-    padded = F.transform(string_array(classes), lambda name: probability_of(name, UNLISTED_PROBABILITY))
-    scaled = {"classes": string_array(classes), "probabilities": scaled_to_one(F.col("probabilities"))}
-    return with_computed_once(scores, "probabilities", padded).withColumns(scaled)
+    padded = with_computed_once(scores, "probabilities", probabilities_for(classes, UNLISTED_PROBABILITY))
+    scaled = array_of(f"coalesce(try_divide(probabilities[{code}], _total), 0D)" for code in range(len(classes)))
+    return (
+        padded.withColumn("_total", array_sum("probabilities"))
+        .withColumns({"classes": string_array(classes), "probabilities": F.expr(scaled)})
+        .drop("_total")
+    )
 
 
 def row_loss(class_count: int) -> Column:

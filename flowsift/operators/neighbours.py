@@ -58,7 +58,7 @@ def nearest_neighbours(flows: DataFrame, is_query: Column, search: NeighbourSear
 
     @F.arrow_udf("long")
     def cell_of(features: pa.Array) -> pa.Array:
-        return pa.array(next(tree.leaves(to_matrix(features))))
+        return pa.array(tree.leaves(to_matrix(features))[0])
 
     located = checkpointed(
         flows.select(FLOW_ID, LABEL, "features", is_query.alias("is_query"), cell_of("features").alias("cell"))
@@ -144,24 +144,28 @@ def _search_cells(
         for cell, count in query_counts.items()
         if count
     ]
-    shards = F.broadcast(small_table(points.sparkSession, shard_counts, "cell long, point_shards int, query_shards int"))
+    shards = small_table(points.sparkSession, shard_counts, "cell long, point_shards int, query_shards int")
 
     def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(shards, "cell").selectExpr(
+        return rows.join(F.broadcast(shards), "cell").selectExpr(
             *[f"{name} AS {name}" for name in rows.columns],
             f"pmod(hash({FLOW_ID}), {own}_shards) AS {own}_shard",
             f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard",
         )
 
-    def search_shard(shard_points: pa.Table, shard_queries: pa.Table) -> pa.Table:
-        return _search_shard(shard_points, shard_queries, search, onward)
+    def search_shard(key: tuple[pa.Scalar, ...], shard_points: pa.Table, shard_queries: pa.Table) -> pa.Table:
+        cell, point_shard, _ = (part.as_py() for part in key)
+        # Any shard's neighbours bound the reach, and only one may send the query on, or it would arrive twice.
+        return _search_shard(cell, shard_points, shard_queries, search, None if point_shard else onward)
 
     block = ("cell", "point_shard", "query_shard")
     askers = sharded(queries.select(FLOW_ID, LABEL, "features", "cell", "reach"), "query", "point").groupBy(*block)
     return sharded(points, "point", "query").groupBy(*block).cogroup(askers).applyInArrow(search_shard, _SEARCH_RESULT)
 
 
-def _search_shard(points: pa.Table, queries: pa.Table, search: NeighbourSearch, onward: BoxedTree | None) -> pa.Table:
+def _search_shard(
+    own_cell: int, points: pa.Table, queries: pa.Table, search: NeighbourSearch, onward: BoxedTree | None
+) -> pa.Table:
     """Each query's neighbours among these points and, given the ``onward`` cells, where else it must look."""
     points = points.sort_by(FLOW_ID)
     asking = to_matrix(queries["features"])
@@ -177,8 +181,8 @@ def _search_shard(points: pa.Table, queries: pa.Table, search: NeighbourSearch,
 
     reach = squares[:, -1].copy()
     trips = [np.empty((2, 0), dtype=np.int64)]
-    for cell, visitors in onward.leaves_in_reach(asking, reach, search.slack) if onward and len(asking) else ():
-        if cell != queries["cell"][0].as_py():
+    for cell, visitors in onward.leaves_in_reach(asking, reach, search.slack) if onward else ():
+        if cell != own_cell:
             trips.append(np.stack([visitors, np.full(len(visitors), cell)]))
     travellers, destinations = np.hstack(trips)
     trip_counts = np.bincount(travellers, minlength=len(asking))

@@ -1,13 +1,16 @@
 """Places, row numbers and running totals that never sort a large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsift.functions.arrays import group_rows
 from flowsift.functions.numeric import array_of
-from flowsift.operators.bounded import collect_bounded
+from flowsift.operators.bounded import collect_bounded, join_lookup
 from flowsift.session import checkpointed
 
 _MAX_SLICES = 1_000_000
@@ -48,27 +51,41 @@ def with_row_index(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, in
     return sliced.withColumn("row_index", start + F.col("_offset")).drop("_slice", "_offset"), starts[-1]
 
 
-def with_running_totals(rows: DataFrame, within: Sequence[str], order: Column, values: Sequence[str]) -> DataFrame:
-    """Add ``running_<value>`` (up to and including the row) and ``total_<value>`` per group, for a unique ``order``.
+def with_running_totals(rows: DataFrame, within: Sequence[str], descending: str, counts: Sequence[str]) -> DataFrame:
+    """Add ``running_<count>`` (down to and including the row) and ``total_<count>`` for bigint columns, per group.
 
-    Each group is cut into range slices. A slice sums its own rows and adds the totals of the slices before it.
-    The checkpoint pins the sampled slice borders, which both uses must agree on.
+    ``descending`` must be unique within a group. All groups are cut into the same range slices, so no group's size
+    matters. A slice sums its own rows, and then gets the totals of the slices before it added. The checkpoint pins
+    the sampled slice borders, on which the two steps must agree.
     """
-    sliced = checkpointed(rows.repartitionByRange(*within, order).withColumn("_slice", F.spark_partition_id()))
-    slice_keys = [*within, "_slice"]
-    group = Window.partitionBy(*within)
+
+    def sum_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = {}
+        for batch in batches:
+            sums = np.stack([batch[name].to_numpy() for name in counts])
+            for group, members in group_rows(batch.select(within)):
+                sums[:, members] = so_far.get(group, 0) + sums[:, members].cumsum(axis=1)
+                so_far[group] = sums[:, members[-1:]]
+            yield pa.record_batch([*batch.columns, *sums], names=[*batch.column_names, *running])
+
+    running = [f"running_{name}" for name in counts]
+    ranges = rows.repartitionByRange(F.desc(descending)).sortWithinPartitions(F.desc(descending))
+    ranges = ranges.withColumn("_slice", F.spark_partition_id())
+    summed_schema = ranges.withColumns(dict.fromkeys(running, F.lit(0).cast("long"))).schema
+    sliced = checkpointed(ranges.mapInArrow(sum_slice, summed_schema))
+
+    slice_keys, group = [*within, "_slice"], Window.partitionBy(*within)
     offsets = (
         sliced.groupBy(*slice_keys)
-        .agg(*[F.sum(name).alias(name) for name in values])
+        .agg(*[F.sum(name).alias(name) for name in counts])
         .select(
             *slice_keys,
-            *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_before_{name}") for name in values],
-            *[F.sum(name).over(group).alias(f"total_{name}") for name in values],
+            *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_before_{name}") for name in counts],
+            *[F.sum(name).over(group).alias(f"total_{name}") for name in counts],
         )
     )
-    so_far = Window.partitionBy(*slice_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(offsets, slice_keys).select(
+    return join_lookup(sliced, offsets, slice_keys, descending).select(
         *rows.columns,
-        *[(F.sum(name).over(so_far) + F.col(f"_before_{name}")).alias(f"running_{name}") for name in values],
-        *[f"total_{name}" for name in values],
+        *[(F.col(f"running_{name}") + F.col(f"_before_{name}")).alias(f"running_{name}") for name in counts],
+        *[f"total_{name}" for name in counts],
     )

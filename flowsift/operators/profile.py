@@ -17,9 +17,12 @@ from flowsift.functions.numeric import (
     string_array,
     union_all,
 )
+from flowsift.operators.bounded import join_lookup
 from flowsift.operators.percentiles import exact_percentiles
+from flowsift.session import checkpointed
 
 CAP_FRACTIONS = (0.01, 0.99)
+_MAX_OFFSET = 10_000
 
 
 def finite_cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -94,21 +97,12 @@ def moment_profile(table: DataFrame, columns: Sequence[str], within: Sequence[st
 
     The shape of at most two values, or of equal ones, is 0. Kurtosis is undefined for exactly three.
     """
-    origin = double_array(_origins(table, columns))[F.col("position")]
-    shifted = F.col("value") - origin
-    moments = (
-        finite_cells(table, columns, within)
-        .withColumn("shifted", shifted)
-        .groupBy(*within, "position")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.avg("value").alias("mean_value"),
-            (F.min("value") < F.max("value")).alias("varies"),
-            F.stddev_samp("shifted").alias("deviation"),
-            F.skewness("shifted").alias("g1"),
-            F.kurtosis("shifted").alias("g2"),
-        )
-    )
+    cells, keys = finite_cells(table, columns, within), [*within, "position"]
+    moments = checkpointed(_moments(cells, keys, F.col("value")))
+    if not moments.where(f"varies AND abs(mean_value) > {_MAX_OFFSET} * deviation").isEmpty():
+        # Values that lie far from zero for their spread lose digits, so they are measured again from their mean.
+        centred = join_lookup(cells, moments.select(*keys, F.col("mean_value").alias("centre")), keys, "value")
+        moments = _moments(centred, keys, F.col("value") - F.col("centre"))
     n, varies = F.col("value_count").cast("double"), F.col("varies")
     skewness = F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)
     kurtosis = ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))
@@ -123,11 +117,15 @@ def moment_profile(table: DataFrame, columns: Sequence[str], within: Sequence[st
     )
 
 
-def _origins(table: DataFrame, columns: Sequence[str]) -> list[float]:
-    """The point of each column's range that is nearest to 0. Measuring from it keeps a large offset harmless."""
-    ranges = finite_cells(table, columns).groupBy("position").agg(F.expr("greatest(min(value), least(max(value), 0D))"))
-    origins = dict(ranges.collect())
-    return [origins.get(position, 0.0) for position in range(len(columns))]
+def _moments(cells: DataFrame, keys: Sequence[str], shifted: Column) -> DataFrame:
+    return cells.groupBy(*keys).agg(
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean_value"),
+        (F.min("value") < F.max("value")).alias("varies"),
+        F.stddev_samp(shifted).alias("deviation"),
+        F.skewness(shifted).alias("g1"),
+        F.kurtosis(shifted).alias("g2"),
+    )
 
 
 def feature_drift(training: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

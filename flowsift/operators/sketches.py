@@ -4,46 +4,63 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
+from flowsift.functions.numeric import array_of, double_array, feature_columns, finite_values, quoted
 from flowsift.operators.curves import one_against_rest
-from flowsift.operators.profile import CAP_FRACTIONS, covering, finite_cells, per_column, per_type_family
+from flowsift.operators.labels import class_at
+from flowsift.operators.profile import CAP_FRACTIONS, covering, per_column
 
-# A quantile sketch of accuracy a misplaces a rank by at most 1/a of the rows.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a rank by more than 0.04% of the rows once in a hundred times.
+_KLL_SIZE = 8_192
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
+_MERGE_GROUPS = 256
 _SCORE_QUANTILES = 400
+# ``percentile_approx`` misplaces a rank by at most the inverse of its accuracy.
+_SCORE_ACCURACY = 2_000
 
 
 def approximate_caps(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The 1st, 50th and 99th percentile of each column's finite values in one pass, within 0.05% in rank."""
-    low, high = CAP_FRACTIONS
-    estimates = F.percentile_approx("value", [low, 0.5, high], _QUANTILE_ACCURACY)
-    caps = per_column(
-        finite_cells(table, columns),
-        columns,
-        value_count=F.count("value"),
-        low_cap=estimates[0],
-        median_value=estimates[1],
-        high_cap=estimates[2],
-    )
-    return covering(caps, columns, ["value_count"])
+    """The 1st, 50th and 99th percentile of each column's finite values in one pass, well within 0.1% in rank."""
+    sketches = [f"kll_sketch_agg_double({value}, {_KLL_SIZE})" for value in finite_values(table, columns).values()]
+    merged = per_column(_sketched(table, sketches), columns, sketch=F.kll_merge_agg_double("value"))
+    count = F.kll_sketch_get_n_double("sketch")
+    fractions = {"low_cap": CAP_FRACTIONS[0], "median_value": 0.5, "high_cap": CAP_FRACTIONS[1]}
+    estimates = [
+        F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))).alias(name)
+        for name, fraction in fractions.items()
+    ]
+    return covering(merged.select("column_name", count.alias("value_count"), *estimates), columns, ["value_count"])
 
 
 def approximate_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many cells of each column hold a value (not null or NaN), and about how many distinct ones."""
+    fractional = set(feature_columns(table, FractionalType))
+    # Adding zero turns -0.0 into 0.0. Hashing lets the sketch take doubles and the empty string.
+    values = [f"nanvl({quoted(name)} + 0D, NULL)" if name in fractional else quoted(name) for name in columns]
+    sketches = [
+        f"struct(count({value}) AS cells,"
+        f" hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS}) AS sketch)"
+        for value in values
+    ]
+    estimates = per_column(
+        _sketched(table, sketches),
+        columns,
+        value_count=F.sum("value.cells"),
+        distinct_estimate=F.hll_sketch_estimate(F.hll_union_agg("value.sketch")),
+    )
+    return covering(estimates, columns, ["value_count", "distinct_estimate"])
 
-    def estimate(cells: DataFrame, names: list[str], family: str) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0. Hashing lets the sketch take doubles and the empty string.
-        key = F.xxhash64(F.col("value") + 0.0 if family == "double" else F.col("value"))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(key, _REGISTER_BITS))
-        return per_column(cells.where("value IS NOT NULL"), names, value_count=F.count("*"), distinct_estimate=distinct)
 
-    return covering(per_type_family(table, columns, estimate), columns, ["value_count", "distinct_estimate"])
+def _sketched(table: DataFrame, sketches: Sequence[str]) -> DataFrame:
+    """Melted partial sketches. Tasks are merged in groups first, so that no task has to merge those of all others."""
+    groups = table.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(F.expr(array_of(sketches)).alias("sketches"))
+    return groups.select(F.posexplode_outer("sketches").alias("position", "value"))
 
 
 def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values of a text column that hold at least ``min_share`` of its non-null rows, with ``records`` and ``total``.
+    """The values of a text column whose ``records`` are at least ``min_share`` of its ``total`` non-null rows.
 
     A frequent-items sketch names a few hundred candidates, and a second pass counts just those, exactly.
     """
@@ -61,21 +78,21 @@ def approximate_roc_areas(labelled_scores: DataFrame, classes: Sequence[str]) ->
     Evenly spaced quantiles stand in for the positives' and the negatives' scores. Their error is in rank, so it
     holds for rare classes and for scores crowded into a tiny range alike.
     """
-    fractions = F.expr(f"array({', '.join(f'{(i + 0.5) / _SCORE_QUANTILES}D' for i in range(_SCORE_QUANTILES))})")
+    fractions = double_array((index + 0.5) / _SCORE_QUANTILES for index in range(_SCORE_QUANTILES))
     is_positive = F.col("is_positive")
     stand_ins = (
         one_against_rest(labelled_scores, classes)
-        .groupBy("model", "class_name", is_positive)
-        .agg(F.count("*").alias("rows"), F.percentile_approx("score", fractions, _QUANTILE_ACCURACY).alias("scores"))
+        .groupBy("model", "code", is_positive)
+        .agg(F.count("*").alias("rows"), F.percentile_approx("score", fractions, _SCORE_ACCURACY).alias("scores"))
         .withColumn("score", F.explode("scores"))
     )
-    by_score = Window.partitionBy("model", "class_name").orderBy("score")
+    by_score = Window.partitionBy("model", "code").orderBy("score")
     tied = F.count_if(~is_positive).over(by_score.rangeBetween(Window.currentRow, Window.currentRow))
     beaten = (F.count_if(~is_positive).over(by_score) - tied / 2) / _SCORE_QUANTILES
     positives, negatives = (F.max(F.when(side, F.col("rows")).otherwise(0)) for side in (is_positive, ~is_positive))
     return (
         stand_ins.withColumn("beaten", beaten)
-        .groupBy("model", "class_name")
+        .groupBy("model", class_at(classes, "code").alias("class_name"))
         .agg(
             positives.alias("positives"),
             negatives.alias("negatives"),

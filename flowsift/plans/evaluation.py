@@ -52,7 +52,7 @@ def evaluate_scores(workspace: Workspace, labelled_scores: DataFrame, classes: S
     counts, points = run_concurrently(
         workspace.spark,
         lambda: checkpointed(metrics.confusion_counts(metrics.with_predictions(labelled_scores), loss)),
-        lambda: checkpointed(curves.curve_points(labelled_scores, classes, pooled=True)),
+        lambda: curves.curve_points(labelled_scores, classes, pooled=True),
     )
     losses = counts.groupBy("model").agg((F.sum("loss") / F.sum("samples")).alias("log_loss"))
     per_class = F.col("scope") == "class"

@@ -49,7 +49,7 @@ def prepare(workspace: Workspace, flows: DataFrame, preset: Preset) -> DataFrame
     division = holdout_division(distinct)
     classes, is_test = list(division.sizes), division.part == 0
     if not classes:
-        raise outputs.PhaseFailed("there are no labelled flows to prepare")
+        raise outputs.UnusableData("there are no labelled flows to prepare")
     is_fitted_on = F.lit(True) if preset.fit_on_all_rows else ~is_test
 
     raw_features = feature_columns(distinct)
@@ -58,7 +58,7 @@ def prepare(workspace: Workspace, flows: DataFrame, preset: Preset) -> DataFrame
     derived = checkpointed(apply_steps(distinct, deriving))
     features = useful_columns(derived.where(is_fitted_on), feature_columns(derived))
     if not features:
-        raise outputs.PhaseFailed("every feature is sparse or constant")
+        raise outputs.UnusableData("every feature is sparse or constant")
     capping = [Caps.fit(derived.where(is_fitted_on), features)] if preset.engineered else []
     finishing = [*capping, SinglePrecision(features)]
     prepared = apply_steps(derived.selectExpr(FLOW_ID, LABEL, *map(quoted, features)), finishing)

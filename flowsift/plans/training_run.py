@@ -44,7 +44,7 @@ class TrainingRun:
         if self.captures is None:
             raise outputs.PhaseFailed("no capture files were given")
         if objection := understand(self.workspace, self.captures, self.expected).objection:
-            raise outputs.PhaseFailed(objection)
+            raise outputs.UnusableData(objection)
 
     def preparation(self) -> None:
         prepare(self.workspace, self.workspace.load_table(outputs.UNDERSTOOD), self.preset)

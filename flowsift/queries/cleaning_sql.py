@@ -76,7 +76,7 @@ _RATIOS = """
 
 RATIO_FEATURES = f"SELECT flow_id, {_RATIOS} FROM flows"
 
-_BASE = ", ".join(f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END AS {name}" for name in POLYNOMIAL_FEATURES)
+_BASE = ", ".join(f"if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL) AS {name}" for name in POLYNOMIAL_FEATURES)
 _TERMS = ", ".join(
     f"{a} * {b} AS {a}_{'sq' if a == b else 'x_' + b}" for a, b in combinations_with_replacement(POLYNOMIAL_FEATURES, 2)
 )
@@ -95,7 +95,8 @@ FROM (
 SERVING_FEATURES = f"""
 WITH filled AS (SELECT column_name, coalesce(value, 0) AS value FROM {FLOW_CELLS}),
     caps AS (
-        SELECT column_name, quantile_cont(value, 0.01) AS low, quantile_cont(value, 0.99) AS high FROM filled GROUP BY ALL
+        SELECT column_name, quantile_cont(value, 0.01) AS low, quantile_cont(value, 0.99) AS high
+        FROM filled GROUP BY ALL
     ),
     learned AS (
         SELECT column_name, low, high, avg(least(greatest(value, low), high)) AS mean,
@@ -124,7 +125,8 @@ CLEAN_FEATURE_TABLE = f"""
 WITH kept AS (SELECT * FROM {DISTINCT_FLOWS} WHERE label IS NOT NULL),
     ratios AS (SELECT flow_id, label, {_RATIOS} FROM kept),
     cells AS (
-        SELECT flow_id, label, ordinal, value FROM {cells_of("kept", "flow_id, label")} JOIN flow_columns USING (column_name)
+        SELECT flow_id, label, ordinal, value
+        FROM {cells_of("kept", "flow_id, label")} JOIN flow_columns USING (column_name)
         UNION ALL SELECT flow_id, label, 1001, flow_bytes_per_packet FROM ratios
         UNION ALL SELECT flow_id, label, 1002, fwd_bwd_packet_ratio FROM ratios
     ),

@@ -64,7 +64,7 @@ def top_addresses_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_confident_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten attack detections with the highest confidence."""
-    leaders = dashboard.most_confident(_detections(spark, data_dir))
+    leaders = dashboard.most_confident(_detections(spark, data_dir), _IDENTITY)
     return leaders.select("place", *_IDENTITY, "flow_time", *_ENDPOINTS, "protocol", "service", *_VERDICT)
 
 

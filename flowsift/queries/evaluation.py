@@ -1,4 +1,4 @@
-"""Jobs that judge saved models by ``test_scores``, their class probabilities, and ``test_labels``, the truth."""
+"""Jobs that assess saved models by ``test_scores``, their class probabilities, and ``test_labels``, the truth."""
 
 from collections.abc import Sequence
 
@@ -127,5 +127,6 @@ def evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the summary report on ``flows`` and the models. The report is saved as Markdown."""
-    flows, performance = read_table(spark, data_dir, "flows"), metrics.summary_metrics(_TestSet(spark, data_dir).counts())
+    flows = read_table(spark, data_dir, "flows")
+    performance = metrics.summary_metrics(_TestSet(spark, data_dir).counts())
     return reporting.write_report(Workspace.fresh(spark, "project_report"), flows, performance)

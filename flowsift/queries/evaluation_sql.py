@@ -3,7 +3,7 @@
 from flowsift.queries.shared_sql import SCORE_TABLES
 
 
-def _class_report(judged: str) -> str:
+def _class_report(known: str) -> str:
     return f"""(
         SELECT model, class_name,
                count(*) FILTER (label = class_name) AS support,
@@ -12,12 +12,12 @@ def _class_report(judged: str) -> str:
                coalesce(correct_rows / nullif(predicted_rows, 0), 0) AS precision_score,
                coalesce(correct_rows / nullif(support, 0), 0) AS recall_score,
                2 * correct_rows / (support + predicted_rows) AS f1_score
-        FROM (SELECT *, unnest(list_distinct([label, predicted])) AS class_name FROM {judged})
+        FROM (SELECT *, unnest(list_distinct([label, predicted])) AS class_name FROM {known})
         GROUP BY model, class_name
     )"""
 
 
-def _summary(judged: str) -> str:
+def _summary(known: str) -> str:
     return f"""(
         SELECT model, sum(support)::BIGINT AS samples, sum(correct_rows) / samples AS accuracy,
                avg(precision_score) AS precision_macro, avg(recall_score) AS recall_macro, avg(f1_score) AS f1_macro,
@@ -25,7 +25,7 @@ def _summary(judged: str) -> str:
                sum(recall_score * support) / samples AS recall_weighted,
                sum(f1_score * support) / samples AS f1_weighted,
                1 - (1 - accuracy) / nullif(1 - sum(support * predicted_rows) / samples ** 2, 0) AS kappa
-        FROM {_class_report(judged)} GROUP BY model
+        FROM {_class_report(known)} GROUP BY model
     )"""
 
 
@@ -85,7 +85,8 @@ PADDED_PROBABILITIES = f"""
 WITH {_ALIGNED}
 SELECT sample_id, model, list(coalesce(scaled, 0) ORDER BY class_name) AS probabilities
 FROM (
-    SELECT *, coalesce(score, 1e-9) AS padded, padded / nullif(sum(padded) OVER (PARTITION BY sample_id, model), 0) AS scaled
+    SELECT *, coalesce(score, 1e-9) AS padded,
+           padded / nullif(sum(padded) OVER (PARTITION BY sample_id, model), 0) AS scaled
     FROM aligned
 ) GROUP BY ALL
 """
@@ -94,7 +95,7 @@ SOFT_VOTE = f"WITH {_VOTES} SELECT * FROM votes"
 
 ENSEMBLE_VERSUS_MEMBERS = f"""
 WITH {_VOTES},
-    alone AS (SELECT model, label, predicted, predicted_attack_type AS vote FROM judged JOIN votes USING (sample_id)),
+    alone AS (SELECT model, label, predicted, predicted_attack_type AS vote FROM known JOIN votes USING (sample_id)),
     together AS (SELECT model, label, vote AS predicted FROM alone)
 SELECT model, own.samples, own.accuracy, own.f1_macro,
        ensemble.accuracy AS ensemble_accuracy, ensemble.f1_macro AS ensemble_f1_macro,
@@ -103,14 +104,14 @@ SELECT model, own.samples, own.accuracy, own.f1_macro,
 FROM alone JOIN {_summary("alone")} own USING (model) JOIN {_summary("together")} ensemble USING (model) GROUP BY ALL
 """
 
-CLASSIFICATION_REPORT = f"WITH {SCORE_TABLES} SELECT * FROM {_class_report('judged')}"
+CLASSIFICATION_REPORT = f"WITH {SCORE_TABLES} SELECT * FROM {_class_report('known')}"
 
 CONFUSION_MATRIX = f"""
 WITH {SCORE_TABLES},
     cells AS (
         SELECT model, label AS actual, predicted, count(sample_id) AS samples
-        FROM (SELECT DISTINCT model FROM judged) JOIN all_classes a(label) ON true JOIN all_classes p(predicted) ON true
-        LEFT JOIN judged USING (model, label, predicted) GROUP BY ALL
+        FROM (SELECT DISTINCT model FROM known) JOIN all_classes a(label) ON true JOIN all_classes p(predicted) ON true
+        LEFT JOIN known USING (model, label, predicted) GROUP BY ALL
     )
 SELECT *, coalesce(samples / nullif(sum(samples) OVER (PARTITION BY model, actual), 0), 0) AS actual_share FROM cells
 """
@@ -124,7 +125,8 @@ FROM points WHERE scope = 'class'
 
 PRECISION_RECALL_CURVES = f"""
 WITH {_CURVES}
-SELECT model, scope, class_name, threshold, tp / (tp + fp) AS precision_score, tp / positives AS recall_score FROM points
+SELECT model, scope, class_name, threshold, tp / (tp + fp) AS precision_score, tp / positives AS recall_score
+FROM points
 """
 
 CURVE_AREAS_BY_CLASS = f"WITH {_CURVES} SELECT * EXCLUDE (scope) FROM areas WHERE scope = 'class'"
@@ -139,7 +141,7 @@ SELECT model, step_no, step_no / 20 AS threshold,
        coalesce(true_alerts / nullif(true_alerts + missed_attacks, 0), 0) AS attack_recall
 FROM (
     SELECT *, predicted <> 'BENIGN' AND confidence >= step_no / 20 AS is_alert
-    FROM judged JOIN range(21) steps(step_no) ON true
+    FROM known JOIN range(21) steps(step_no) ON true
 ) GROUP BY model, step_no
 """
 
@@ -150,7 +152,7 @@ _SCALED_SUM = " + ".join(
 )
 _RANKING = f"""(
     SELECT *, row_number() OVER (ORDER BY overall_score DESC, model) AS place, place = 1 AS is_recommended
-    FROM (SELECT model, {", ".join(_RANKED_BY)}, ({_SCALED_SUM}) / 4 AS overall_score FROM {_summary("judged")})
+    FROM (SELECT model, {", ".join(_RANKED_BY)}, ({_SCALED_SUM}) / 4 AS overall_score FROM {_summary("known")})
 )"""
 
 MODEL_RANKING = f"WITH {SCORE_TABLES} SELECT * FROM {_RANKING}"
@@ -158,7 +160,7 @@ MODEL_RANKING = f"WITH {SCORE_TABLES} SELECT * FROM {_RANKING}"
 MODEL_COMPARISON = f"""
 WITH {SCORE_TABLES}
 SELECT model, metric, score, score = max(score) OVER (PARTITION BY metric) AS is_best
-FROM {_summary("judged")} UNPIVOT (score FOR metric IN ({", ".join(_RANKED_BY)}))
+FROM {_summary("known")} UNPIVOT (score FOR metric IN ({", ".join(_RANKED_BY)}))
 WHERE model IN ('forest', 'boosted', 'boosted_balanced')
 """
 
@@ -166,7 +168,7 @@ RECOMMENDED_MODEL_ERRORS = f"""
 WITH {SCORE_TABLES}
 SELECT model, label AS actual, predicted, count(*) AS errors,
        row_number() OVER (ORDER BY count(*) DESC, label, predicted) AS place
-FROM judged JOIN {_RANKING} USING (model) WHERE is_recommended AND label <> predicted GROUP BY model, label, predicted
+FROM known JOIN {_RANKING} USING (model) WHERE is_recommended AND label <> predicted GROUP BY model, label, predicted
 """
 
 PERFORMANCE_SUMMARY = f"""
@@ -175,20 +177,22 @@ WITH {_CURVES},
         SELECT model, avg(-ln(greatest(chance, 1e-15))) AS log_loss
         FROM (
             SELECT model,
-                   sum(coalesce(score, 1e-9)) FILTER (class_name = label) / nullif(sum(coalesce(score, 1e-9)), 0) AS chance
+                   sum(coalesce(score, 1e-9)) FILTER (class_name = label)
+                       / nullif(sum(coalesce(score, 1e-9)), 0) AS chance
             FROM aligned JOIN test_labels USING (sample_id) WHERE label IS NOT NULL GROUP BY model, sample_id
         ) GROUP BY model
     ),
     mean_areas AS (
         SELECT model, avg(roc_auc) FILTER (scope = 'class') AS roc_auc_macro,
-               avg(pr_auc) FILTER (scope = 'class') AS pr_auc_macro, avg(pr_auc) FILTER (scope = 'micro') AS pr_auc_micro
+               avg(pr_auc) FILTER (scope = 'class') AS pr_auc_macro,
+               avg(pr_auc) FILTER (scope = 'micro') AS pr_auc_micro
         FROM areas GROUP BY model
     )
-SELECT * FROM {_summary("judged")} JOIN losses USING (model) JOIN mean_areas USING (model)
+SELECT * FROM {_summary("known")} JOIN losses USING (model) JOIN mean_areas USING (model)
 """
 
 REPORT_FIGURES = f"""
-WITH {SCORE_TABLES}, summary AS {_summary("judged")}
+WITH {SCORE_TABLES}, summary AS {_summary("known")}
 SELECT 'volume' AS section, 'rows' AS item, count(*)::DOUBLE AS figure FROM flows
 UNION ALL SELECT 'volume', 'columns', count(*) FROM flow_columns
 UNION ALL (

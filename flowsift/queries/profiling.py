@@ -42,7 +42,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_percentile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated capping bounds and median of every feature, from a single pass."""
-    flows = read_table(spark, data_dir, "flows", spread=True)
+    flows = read_table(spark, data_dir, "flows")
     return sketches.approximate_caps(flows, feature_columns(flows))
 
 
@@ -65,8 +65,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness and kurtosis of the duration, length and timing features, which tell how long their tails are."""
     moments = profile.moment_profile(read_table(spark, data_dir, "flows"), SHAPE_FEATURES)
-    figures = ["value_count", "skewness", "kurtosis"]
-    return moments.select("column_name", *figures)
+    return moments.select("column_name", "value_count", "skewness", "kurtosis")
 
 
 def class_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,11 @@ def novel_traffic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded flow's score under the saved outlier detector, flagging traffic unlike anything in training."""
     workspace = Workspace.fresh(spark, "novel_traffic_scan")
     flows, new_flows = (read_table(spark, data_dir, name, spread=True) for name in ("flows", "new_flows"))
-    preparation.detect_outliers(workspace, flows, [name for name in feature_columns(flows) if name in new_flows.columns])
+    shared = [name for name in feature_columns(flows) if name in new_flows.columns]
+    preparation.detect_outliers(workspace, flows, shared)
     detector = workspace.load(outputs.OUTLIER_DETECTOR)
-    scores = new_flows.select(RECORD_ID, detector.anomaly_score(new_flows), F.lit(detector.threshold).alias("threshold"))
+    threshold = F.lit(detector.threshold).alias("threshold")
+    scores = new_flows.select(RECORD_ID, detector.anomaly_score(new_flows), threshold)
     return detector.flag(scores).withColumnRenamed("is_outlier", "is_novel")
 
 

@@ -2,7 +2,6 @@
 
 from flowsift.schema import FEATURES
 
-FEATURE_LIST = ", ".join(FEATURES)
 DECIMAL_PATTERN = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 IS_ATTACK = "confidence >= 0.7::DOUBLE AND predicted_attack_type <> 'BENIGN'"
 
@@ -12,7 +11,8 @@ def cells_of(table: str, keep: str) -> str:
     features = f"COLUMNS('^({'|'.join(FEATURES)})$')"
     return f"""(
         SELECT *, CASE WHEN isfinite(raw) THEN raw END AS value
-        FROM (SELECT {keep}, {features}::DOUBLE FROM {table}) UNPIVOT INCLUDE NULLS (raw FOR column_name IN ({features}))
+        FROM (SELECT {keep}, {features}::DOUBLE FROM {table})
+        UNPIVOT INCLUDE NULLS (raw FOR column_name IN ({features}))
     )"""
 
 
@@ -93,13 +93,14 @@ ALIGNED_CSV_TABLES = f"""{CSV_TABLES},
     )
 """
 
-# Defines listed(sample_id, model, class_name, score), verdicts, judged (verdicts with a label) and all_classes.
+# Defines listed(sample_id, model, class_name, score), verdicts, known (verdicts with a label) and all_classes.
 SCORE_TABLES = """
     listed AS (SELECT sample_id, model, unnest(classes) AS class_name, unnest(probabilities) AS score FROM test_scores),
     verdicts AS (
-        SELECT sample_id, model, first(class_name ORDER BY score DESC, class_name) AS predicted, max(score) AS confidence
+        SELECT sample_id, model, first(class_name ORDER BY score DESC, class_name) AS predicted,
+               max(score) AS confidence
         FROM listed GROUP BY ALL
     ),
-    judged AS (SELECT * FROM verdicts JOIN test_labels USING (sample_id) WHERE label IS NOT NULL),
+    known AS (SELECT * FROM verdicts JOIN test_labels USING (sample_id) WHERE label IS NOT NULL),
     all_classes AS (SELECT class_name FROM listed UNION SELECT label FROM test_labels WHERE label IS NOT NULL)
 """

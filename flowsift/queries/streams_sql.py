@@ -1,7 +1,7 @@
 """What the streaming jobs have stored once they caught up, stated in DuckDB SQL."""
 
 from flowsift.queries.dashboard_sql import ATTACKS
-from flowsift.queries.shared_sql import ALIGNED_CSV_TABLES, SCORE_TABLES
+from flowsift.queries.shared_sql import ALIGNED_CSV_TABLES, SCORE_TABLES, cells_of, parsed_time
 
 INGESTED_CAPTURES = f"""
 WITH {ALIGNED_CSV_TABLES}
@@ -11,6 +11,12 @@ SELECT line_id, file_id, surplus > 0 AS is_quarantined,
 FROM aligned WHERE folder = 'capture' GROUP BY line_id, file_id, surplus
 """
 
+DAILY_FEATURE_QUALITY = f"""
+SELECT flow_day, column_name, count(*) AS records, count(*) FILTER (raw IS NULL OR isnan(raw)) AS missing_count,
+       count(*) FILTER (isinf(raw)) AS infinite_count, avg(value) AS mean_value
+FROM {cells_of("new_flows", parsed_time("flow_time") + "::DATE AS flow_day")} WHERE flow_day IS NOT NULL GROUP BY ALL
+"""
+
 HOURLY_ATTACKS = f"""
 SELECT date_trunc('hour', started_at) AS hour_start, predicted_attack_type, count(*) AS attacks,
        avg(confidence) AS mean_confidence
@@ -25,5 +31,6 @@ FROM {ATTACKS} WHERE src_ip IS NOT NULL GROUP BY src_ip QUALIFY place <= 50
 
 MONITORED_CONFUSION = f"""
 WITH {SCORE_TABLES}
-SELECT model, label AS actual, predicted, count(*) AS samples, avg(confidence) AS mean_confidence FROM judged GROUP BY ALL
+SELECT model, label AS actual, predicted, count(*) AS samples, avg(confidence) AS mean_confidence
+FROM known GROUP BY ALL
 """

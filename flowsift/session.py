@@ -33,7 +33,6 @@ def build_session(app_name: str = "flowsift", settings: dict[str, str] | None =
     """A tuned session. Master and resources come from ``spark-submit`` or from ``settings``."""
     defaults = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         "spark.checkpoint.compress": "true",
         "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

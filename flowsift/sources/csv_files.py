@@ -20,13 +20,13 @@ from flowsift.sources.files import FileSystem
 from flowsift.sources.tables import read_table, small_table
 
 _MAX_EXPECTED_COLUMNS = 10_000
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ESCAPED_PATTERN_CHARACTERS = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """``files`` has ``file_id``, ``present`` and ``header_line``; ``lines`` has ``line_id``, ``file_id`` and ``line_text``.
+    """The ``files`` (file_id, present, header_line) and their other ``lines`` (line_id, file_id, line_text).
 
     No field may hold a line break. ``lines`` may be a stream for ``records``.
     """
@@ -59,7 +59,7 @@ class CsvFiles:
             F.col("value").alias("line_text"),
         )
         # Line ids depend on how the files are split, so they are fixed once for every later use.
-        text = join_lookup(text, files.select("file_name", "file_id"), "file_name", "line_id")
+        text = join_lookup(text, files.select("file_name", "file_id"), ["file_name"], "line_id")
         text = checkpointed(text.drop("file_name"))
         first_lines = checkpointed(
             text.where("in_first_split")
@@ -67,7 +67,7 @@ class CsvFiles:
             .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header_line"))
         )
         header_line = F.nullif(F.ltrim("header_line", F.lit(_BYTE_ORDER_MARK)), F.lit(""))
-        lines = join_lookup(text, first_lines.select("file_id", "header_id"), "file_id", "line_id")
+        lines = join_lookup(text, first_lines.select("file_id", "header_id"), ["file_id"], "line_id")
         return cls(
             files.join(first_lines.select("file_id", header_line.alias("header_line")), "file_id", "left"),
             lines.where("line_id <> header_id").select("line_id", "file_id", "line_text"),
@@ -95,7 +95,7 @@ class CsvFiles:
 
     def records(self, layouts: DataFrame) -> DataFrame:
         """The non-blank lines of the files in ``layouts``, with their ``fields`` and their file's layout columns."""
-        lines = join_lookup(self._non_blank_lines(), layouts, "file_id", "line_id")
+        lines = join_lookup(self._non_blank_lines(), layouts, ["file_id"], "line_id")
         return with_computed_once(lines, "fields", csv_fields(F.col("line_text")))
 
     def _non_blank_lines(self) -> DataFrame:

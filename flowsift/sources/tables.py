@@ -38,6 +38,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def parquet_options(table: DataFrame) -> dict[str, str]:
+    """Dictionaries for text only. Trying them on measurements more than doubles the time to write flows."""
+    text = [name for name, data_type in table.dtypes if data_type == "string"]
+    return {"parquet.enable.dictionary": "false"} | {f"parquet.enable.dictionary#{name}": "true" for name in text}
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Fitted values or aggregates as a DataFrame. Going through Arrow keeps Python workers out of the plan."""
     schema = StructType.fromDDL(columns)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsift.session import map_concurrently, shared_folder
 from flowsift.sources import artifacts
 from flowsift.sources.files import FileSystem
+from flowsift.sources.tables import parquet_options
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ class Workspace:
     def save_table(self, name: str, table: DataFrame, tag: str = "") -> DataFrame:
         """Write a table as Parquet and return the stored copy. ``tag`` is appended to the version's name."""
         with self._new_version(name, tag) as folder:
-            table.write.parquet(folder)
+            table.write.options(**parquet_options(table)).parquet(folder)
         return self.spark.read.schema(table.schema).parquet(folder)
 
     def save_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

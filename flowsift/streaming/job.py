@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowsift.sources.merged_table import MergedTable, keep_latest
+from flowsift.sources.tables import parquet_options
 from flowsift.sources.workspace import Workspace
 
 
@@ -38,7 +39,7 @@ class StreamJob:
 def appending(workspace: Workspace, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream's rows to a Parquet table, each exactly once."""
     folder = workspace.path("live", name)
-    writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").options(path=folder, **parquet_options(rows)).partitionBy(*partition_by)
     return StreamJob(workspace, name, writer, lambda: workspace.spark.read.schema(rows.schema).parquet(folder))
 
 
