@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy matrices, for code that runs inside tasks."""
+"""Small Arrow and NumPy helpers for code that runs inside tasks."""
 
 from collections.abc import Iterator
 
@@ -39,3 +39,9 @@ def group_rows(keys: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
     groups = numbered.group_by(keys.column_names, use_threads=False).aggregate([("_row", "list")])
     distinct = zip(*(groups[name].to_pylist() for name in keys.column_names))
     return zip(distinct, (rows.values.to_numpy() for rows in groups["_row_list"]))
+
+
+def log_softmax(margins: np.ndarray) -> np.ndarray:
+    """Margins (classes x rows) shifted to be the logs of probabilities."""
+    shifted = margins - margins.max(axis=0)
+    return shifted - np.log(sum(np.exp(shifted)))

@@ -1,6 +1,6 @@
 """What all fitted classifiers share, and how they are applied to a DataFrame."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.arrays import to_matrix, to_vectors
-from flowsift.functions.numeric import feature_vector
+from flowsift.functions.numeric import feature_vector, union_all
 from flowsift.functions.verdicts import most_probable_code
+from flowsift.learning.examples import Examples, Fit
 from flowsift.operators.features import Step, apply_steps
 from flowsift.operators.labels import class_at
 from flowsift.sources.artifacts import artifact
@@ -24,6 +25,10 @@ class Classifier(Protocol):
         """Each of ``width`` features' share of the gain of all splits."""
 
 
+# Answers each request with a classifier. Taking them together lets a learner share work between them.
+Trainer = Callable[[Sequence[Fit]], Sequence[Classifier]]
+
+
 def probabilities_of(classifier: Classifier, features: Column | str = "features") -> Column:
     """The classifier's probabilities as a column, computed batch by batch where the rows are."""
 
@@ -34,6 +39,21 @@ def probabilities_of(classifier: Classifier, features: Column | str = "features"
     return classify(features)
 
 
+def score_with_all(rows: DataFrame, models: Mapping[str, Classifier] | Mapping[int, Classifier]) -> DataFrame:
+    """Rows with ``features``, once per ``model`` and with its ``probabilities`` instead, from a single scan."""
+    scored = rows.withColumn("by_model", F.array(*map(probabilities_of, models.values()))).drop("features")
+    by_model = scored.select("*", F.posexplode("by_model").alias("model", "probabilities")).drop("by_model")
+    return by_model.withColumn("model", F.lit(list(models))[F.col("model")])
+
+
+def score_held_out(models: Sequence[Classifier], tests: Sequence[Examples]) -> DataFrame:
+    """Each model's scores on its own test rows, ``model`` being its place from 0. Shared rows are scanned once."""
+    by_test: dict[Examples, dict[int, Classifier]] = {}
+    for number, (model, test) in enumerate(zip(models, tests, strict=True)):
+        by_test.setdefault(test, {})[number] = model
+    return union_all(score_with_all(test.rows, own_models) for test, own_models in by_test.items())
+
+
 @artifact
 class SoftVote:
     """The plain mean of several classifiers' probabilities."""

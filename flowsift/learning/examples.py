@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ _MAX_TASK_ROWS = 1_000_000
 _WEIGHT_STEP = 2.0**-20
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Examples:
     """``rows`` has ``flow_id``, ``label``, ``label_code`` and finite ``features``; ``counts`` is per class.
 
@@ -55,12 +55,6 @@ class Examples:
     def size(self) -> int:
         return sum(self.counts)
 
-    @property
-    def task_count(self) -> int:
-        """How many tasks a learner should spread these rows over."""
-        busy_cores = min(self.size // _MIN_TASK_ROWS, self.spark.sparkContext.defaultParallelism)
-        return max(1, busy_cores, math.ceil(self.size / _MAX_TASK_ROWS))
-
     def class_weights(self, balanced: bool) -> np.ndarray:
         """A row's weight by class: all 1, or such that every class that has rows weighs the same in total.
 
@@ -96,3 +90,16 @@ class Holdout(NamedTuple):
     train: Examples
     test: Examples
     is_test: Column
+
+
+class Fit(NamedTuple):
+    """A request for one model: the rows to learn from and the learner's settings."""
+
+    examples: Examples
+    settings: Any
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks a learner should spread this many rows over."""
+    busy_cores = min(rows // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism)
+    return max(1, busy_cores, math.ceil(rows / _MAX_TASK_ROWS))

@@ -14,7 +14,7 @@ from flowsift.functions.randomness import random_key
 from flowsift.functions.trees import Trees
 from flowsift.learning.calibration import Calibrated
 from flowsift.learning.classifier import Classifier, SoftVote
-from flowsift.learning.examples import Examples
+from flowsift.learning.examples import Examples, task_count
 from flowsift.learning.screening import Screened, by_importance, named_importances
 from flowsift.operators.labels import class_at
 from flowsift.operators.metrics import SMALLEST_PROBABILITY
@@ -63,7 +63,7 @@ def permutation_importance(model: Classifier, test: Examples, seed: int = SEED)
                 column[:] = original
             yield pa.record_batch({"rows": [len(codes)], "baseline": [losses(features, codes)], "shuffled": [shuffled]})
 
-    tasks = max(test.task_count, min(test.spark.sparkContext.defaultParallelism, test.size // 1_000))
+    tasks = task_count(test.spark, test.size * len(test.feature_names))
     sums = (
         test.rows.select("features", "label_code", random_key("permutation", FLOW_ID, seed=seed).alias("key"))
         .repartition(tasks, "key")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from flowsift.functions.arrays import run_starts, to_matrix
 from flowsift.functions.numeric import double_array
 from flowsift.functions.trees import TreeBuilder, Trees
-from flowsift.learning.examples import Examples
+from flowsift.learning.examples import Examples, Fit, task_count
 from flowsift.schema import FLOW_ID, SEED
+from flowsift.session import map_concurrently
 from flowsift.sources.artifacts import artifact
 from flowsift.sources.workspace import Workspace
 
@@ -72,15 +73,16 @@ class Forest:
 
 
 def fit_forest(examples: Examples, settings: ForestSettings) -> Forest:
-    return fit_forests(examples, [settings])[0]
+    return fit_forests([Fit(examples, settings)])[0]
 
 
-def fit_forests(examples: Examples, candidates: Sequence[ForestSettings]) -> list[Forest]:
-    """One forest per candidate. Those that differ only in where growth stops are cut from a single fit."""
-    deepest = max(candidate.max_depth for candidate in candidates)
-    unstopped = [replace(candidate, max_depth=deepest, min_split=2) for candidate in candidates]
-    grown = {settings: _grow(examples, settings) for settings in set(unstopped)}
-    return [grown[full].cut_back(wanted.max_depth, wanted.min_split) for full, wanted in zip(unstopped, candidates)]
+def fit_forests(fits: Sequence[Fit]) -> list[Forest]:
+    """One forest per request. Those that differ only in where growth stops are cut from a single grown forest."""
+    deepest = max(settings.max_depth for _, settings in fits)
+    unstopped = [Fit(examples, replace(settings, max_depth=deepest, min_split=2)) for examples, settings in fits]
+    distinct = list(dict.fromkeys(unstopped))
+    grown = dict(zip(distinct, map_concurrently(fits[0].examples.spark, lambda fit: _grow(*fit), distinct)))
+    return [grown[full].cut_back(wanted.max_depth, wanted.min_split) for full, (_, wanted) in zip(unstopped, fits)]
 
 
 def _grow(examples: Examples, settings: ForestSettings) -> Forest:
@@ -90,7 +92,7 @@ def _grow(examples: Examples, settings: ForestSettings) -> Forest:
         return Forest(TreeBuilder().build(), np.ones((1, class_count)) / max(class_count, 1), np.zeros(1), np.zeros(1))
 
     # MLlib draws its bootstrap samples by row position, so the layout is pinned to make a fit repeatable.
-    rows = examples.rows.repartition(examples.task_count, FLOW_ID).sortWithinPartitions(FLOW_ID)
+    rows = examples.rows.repartition(task_count(examples.spark, examples.size), FLOW_ID).sortWithinPartitions(FLOW_ID)
     known_classes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
     training = rows.select(
         array_to_vector(F.col("features")).alias("features"),

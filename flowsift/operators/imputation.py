@@ -36,8 +36,9 @@ SWEEPS = 10
 # Stand-in rows are collected only up to this many cells. Beyond it, each regression is a Spark job over them.
 LOCAL_CELLS = 2_000_000
 _TASK_BUFFER_ROWS = 20_000
-# Relative size under which a predictor's spread, or a direction among the predictors, counts as nothing.
-_NEGLIGIBLE = 1e-10
+# Relative sizes under which a predictor is constant, predictors repeat each other, and a weight is noise.
+_CONSTANT_SPREAD = 1e-10
+_COLLINEAR_VARIANCE = 1e-13
 _NOISE = 1e-14
 
 
@@ -212,16 +213,19 @@ def _condense(rows: np.ndarray) -> np.ndarray:
 
 def _regression(rows: np.ndarray, target: int) -> np.ndarray:
     """Least-squares weights of the other entries for ``target``; among equal fits, the smallest once standardised."""
-    # Entry 0 is the intercept, so the factor's first row carries the means and the other rows the centred data.
-    factor = np.linalg.qr(rows, mode="r")
-    size, spread = np.linalg.norm(factor, axis=0), np.linalg.norm(factor[1:], axis=0)
-    usable = spread > _NEGLIGIBLE * size
+    # Entry 0 is the intercept. Stand-in rows hold other numbers there than 1, so centring is a projection.
+    intercept = rows[:, 0]
+    means = intercept @ rows / (intercept @ intercept)
+    centred = rows - np.outer(intercept, means)
+    products = centred.T @ centred
+    size, spread = np.linalg.norm(rows, axis=0), np.sqrt(products.diagonal())
+    usable = spread > _CONSTANT_SPREAD * size
     usable[target] = False
-    weights = np.zeros(rows.shape[1])
-    if usable.any():
-        standardised = factor[1:, usable] / spread[usable]
-        weights[usable] = np.linalg.lstsq(standardised, factor[1:, target], rcond=_NEGLIGIBLE)[0] / spread[usable]
-    weights[0] = (factor[0, target] - factor[0] @ weights) / factor[0, 0]
+
+    scale = np.divide(1, spread, where=usable, out=np.zeros(len(spread)))
+    inverse = np.linalg.pinv(products * np.outer(scale, scale), _COLLINEAR_VARIANCE, hermitian=True)
+    weights = scale * (inverse @ (scale * products[target]))
+    weights[0] = means[target] - means @ weights
     # Weights that are mere arithmetic noise would turn a whole mean into a fraction.
     return np.where(np.abs(weights) * size > _NOISE * size[target], weights, 0.0)
 

@@ -139,11 +139,13 @@ def _search_cells(
     onward: BoxedTree | None,
 ) -> DataFrame:
     """Bring each shard of a cell's queries together with each shard of its points, and search there."""
-    shard_counts = [
-        (cell, math.ceil(point_counts[cell] / search.shard_rows), math.ceil(count / search.shard_rows))
-        for cell, count in query_counts.items()
-        if count
-    ]
+    shard_counts = []
+    for cell, count in query_counts.items():
+        # Points are copied to every query shard, so those are small only where the points are few.
+        queries_per_shard = min(max(point_counts[cell], search.cell_rows), search.shard_rows)
+        if count:
+            point_shards = math.ceil(point_counts[cell] / search.shard_rows)
+            shard_counts.append((cell, point_shards, math.ceil(count / queries_per_shard)))
     shards = small_table(points.sparkSession, shard_counts, "cell long, point_shards int, query_shards int")
 
     def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:

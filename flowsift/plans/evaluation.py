@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.numeric import string_array, union_all
-from flowsift.learning.classifier import Classifier, probabilities_of
+from flowsift.learning.classifier import Classifier, score_with_all
 from flowsift.learning.examples import Examples
 from flowsift.learning.explain import explain_sample, mean_attributions, top_importances
 from flowsift.operators import curves, metrics
@@ -18,13 +18,6 @@ from flowsift.session import checkpointed, run_concurrently
 from flowsift.sources.workspace import Workspace
 
 
-def score_with_all(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
-    """Rows with ``features``, once per ``model`` and with its ``probabilities`` instead, from a single scan."""
-    scored = rows.withColumn("by_model", F.array(*map(probabilities_of, models.values()))).drop("features")
-    by_model = scored.select("*", F.posexplode("by_model").alias("model", "probabilities")).drop("by_model")
-    return by_model.withColumn("model", string_array(models)[F.col("model")])
-
-
 def evaluate_models(
     workspace: Workspace, models: Mapping[str, Classifier], test: Examples, explained: bool = False
 ) -> DataFrame:

@@ -46,16 +46,17 @@ class MergedTable:
 
     def deliver(self, batch: DataFrame, batch_id: int | str) -> None:
         """Store a batch, unless one with this id was stored before. Fits ``foreachBatch``."""
-        if any(version.split("-", 2)[2] == str(batch_id) for version in self._workspace.versions(self._name)):
+        ending = f"-batch-{batch_id}"
+        if any(self._workspace.versions(self._name, ending)):
             # A replayed batch must still be computed, or the stream that sent it cannot commit its state.
             batch.write.format("noop").mode("append").save()
             return
         parts = self._current_parts()
         if len(parts) < self._max_parts:
-            self._workspace.save_table(self._name, batch, f"{_CHANGES}-{batch_id}")
+            self._workspace.save_table(self._name, batch, _CHANGES + ending)
         else:
             stored = batch.sparkSession.read.schema(batch.schema).parquet(*parts)
-            self._workspace.save_table(self._name, self._merge(batch.unionByName(stored)), f"{_SNAPSHOT}-{batch_id}")
+            self._workspace.save_table(self._name, self._merge(batch.unionByName(stored)), _SNAPSHOT + ending)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current content. With the ``schema`` of its batches, a table that has had none reads as empty."""

@@ -47,10 +47,10 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def versions(self, name: str) -> Iterator[str]:
-        """The finished versions of an output, newest first."""
+    def versions(self, name: str, ending: str = "") -> Iterator[str]:
+        """The finished versions of an output whose names have this ending, newest first."""
         for version in reversed(self._files.names_in(self.path(name))):
-            if self._files.exists(self.path(name, version, _COMMITTED)):
+            if version.endswith(ending) and self._files.exists(self.path(name, version, _COMMITTED)):
                 yield version
 
     def has(self, name: str) -> bool:

@@ -10,7 +10,7 @@ from flowsift.operators.ordering import top
 from flowsift.sources.merged_table import MergedTable, add_up, keep_latest
 from flowsift.sources.tables import small_table
 from flowsift.sources.workspace import Workspace
-from flowsift.streaming.job import StreamJob, appending, updating
+from flowsift.streaming.job import StreamJob, appending, first_arrivals, updating
 
 TOP_SOURCES = 50
 
@@ -20,7 +20,7 @@ def raise_alerts(workspace: Workspace, detections: DataFrame) -> StreamJob:
     alerts = detections.where(is_attack(HIGH_SEVERITY)).select(
         "detection_id", "run_id", "src_ip", "dst_ip", "predicted_attack_type", "confidence"
     )
-    return appending(workspace, "alerts", alerts.dropDuplicates(["detection_id"]))
+    return appending(workspace, "alerts", first_arrivals(alerts, "detection_id"))
 
 
 def track_timeline(workspace: Workspace, detections: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> StreamJob:

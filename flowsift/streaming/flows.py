@@ -23,7 +23,7 @@ from flowsift.operators.ingest import finite_measurements, measured_records
 from flowsift.schema import FLOW_ID, LABEL, ExpectedColumn
 from flowsift.sources.csv_files import CsvFiles
 from flowsift.sources.workspace import Workspace
-from flowsift.streaming.job import StreamJob, appending, updating
+from flowsift.streaming.job import StreamJob, appending, first_arrivals, updating
 
 
 def ingest_captures(workspace: Workspace, captures: CsvFiles, expected: Sequence[ExpectedColumn]) -> StreamJob:
@@ -56,7 +56,7 @@ def deduplicate_flows(workspace: Workspace, flows: DataFrame) -> StreamJob:
         if name != FLOW_ID
     ]
     canonical = f"to_json(array({', '.join(f'string({value})' for value in values)}))"
-    first_copies = flows.withColumn("_digest", F.unhex(F.sha2(F.expr(canonical), 256))).dropDuplicates(["_digest"])
+    first_copies = first_arrivals(flows.withColumn("_digest", F.unhex(F.sha2(F.expr(canonical), 256))), "_digest")
     return appending(workspace, "distinct_flows", first_copies.drop("_digest"))
 
 

@@ -1,8 +1,10 @@
 """A streaming job together with the stored table that it maintains."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -36,6 +38,20 @@ class StreamJob:
         return self.writer.option("checkpointLocation", self.workspace.path("progress", self.name))
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, ever.
+
+    A stream's ``dropDuplicates`` shuffles every row to its key's task. Tasks therefore drop their own repeats first,
+    so that a flood of copies does not land on one of them.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(drop_repeats, rows.schema).dropDuplicates([key])
+
+
 def appending(workspace: Workspace, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream's rows to a Parquet table, each exactly once."""
     folder = workspace.path("live", name)

@@ -11,15 +11,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from flowsift.functions.arrays import to_matrix
-from flowsift.learning import boosting, explain, forest
+from flowsift.learning import boosting, explain, forest, histograms
 from flowsift.learning.boosting import BoostingSettings, fit_boosted
 from flowsift.learning.calibration import fit_calibrated
 from flowsift.learning.classifier import Detector
-from flowsift.learning.examples import Examples
+from flowsift.learning.examples import Examples, Fit
 from flowsift.learning.forest import ForestSettings, fit_forest, fit_forests
 from flowsift.learning.isolation import fit_outlier_detector
 from flowsift.learning.screening import FeatureSelection, Screened, fit_screen, screened
-from flowsift.learning.search import best_of, cross_validate, draw, grid
+from flowsift.learning.search import draw, grid, search
 from flowsift.operators.features import Align, Caps
 from tests.helpers import NAN, frame
 
@@ -100,18 +100,27 @@ def test_subsampled_boosting_does_not_depend_on_partitions_and_frees_its_cache(s
     settings = BoostingSettings(iterations=3, max_depth=2, row_share=0.7, column_share=0.75)
     alone = fit_boosted(examples, settings).probabilities(POINTS)
     assert (alone != fit_boosted(examples, replace(settings, row_share=1.0)).probabilities(POINTS)).any()
-    monkeypatch.setattr(Examples, "task_count", 8)
-    monkeypatch.setattr(boosting, "_SUMS_PER_MERGE", 3)
-    monkeypatch.setattr(boosting, "_CHECKPOINT_INTERVAL", 1)
+    monkeypatch.setattr(histograms, "task_count", lambda *_: 8)
+    monkeypatch.setattr(histograms, "_SUMS_PER_MERGE", 3)
+    monkeypatch.setattr(histograms, "_CHECKPOINT_INTERVAL", 1)
     assert (alone == fit_boosted(Examples.from_flows(flows.repartition(8)), settings).probabilities(POINTS)).all()
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_models_that_share_their_scans_equal_models_fitted_alone(examples):
+    fits = [
+        Fit(examples, BoostingSettings(iterations=1, max_depth=3)),
+        Fit(examples.split().train, BoostingSettings(iterations=3, max_depth=1, balanced=True)),
+    ]
+    for fit, model in zip(fits, boosting.fit_boosted_models(fits), strict=True):
+        assert (model.probabilities(POINTS) == fit_boosted(*fit).probabilities(POINTS)).all()
+
+
 @pytest.mark.parametrize(
     ("trainer", "settings"), [(fit_forests, ForestSettings(3)), (boosting.fit_boosted_models, BoostingSettings(2))]
 )
 def test_a_single_flow_is_enough_to_train_and_calibrate(flows, trainer, settings):
-    (model,) = fit_calibrated(trainer, 2, Examples.from_flows(flows.where("flow_id = 0")), [settings])
+    (model,) = fit_calibrated(trainer, 2, [Fit(Examples.from_flows(flows.where("flow_id = 0")), settings)])
     assert model.probabilities(POINTS[:2]).tolist() == [[1.0], [1.0]]
 
 
@@ -127,7 +136,7 @@ def test_selection_drops_the_constant_and_screens_alike_in_training_and_serving(
 
 def test_cross_validation_scores_each_candidate_on_the_other_fold(examples):
     candidates, folds = grid(ForestSettings(trees=5), max_depth=(0, 4)), examples.folds(2)
-    results = cross_validate(fit_forests, candidates, folds).checkpoint()
+    results, refitted = search(fit_forests, candidates, examples, folds)
     held_out = folds[1].test.rows.toArrow()
     actual = held_out["label_code"].to_numpy()
     predicted = fit_forest(folds[1].train, candidates[1]).probabilities(to_matrix(held_out["features"])).argmax(axis=1)
@@ -136,7 +145,7 @@ def test_cross_validation_scores_each_candidate_on_the_other_fold(examples):
     assert (best.place, best.max_depth, worst.place) == (1, 4, 2)
     assert best.fold_f1[1] == pytest.approx(np.mean(f1))
     assert (best.mean_f1, best.std_f1) == pytest.approx((np.mean(best.fold_f1), np.std(best.fold_f1)))
-    assert best_of(candidates, results) == candidates[1]
+    assert (refitted.probabilities(POINTS) == fit_forest(examples, candidates[1]).probabilities(POINTS)).all()
 
 
 def test_drawn_settings_are_different_and_repeatable():
