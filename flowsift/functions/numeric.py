@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from flowsift.schema import NON_FEATURES
 
@@ -42,8 +42,8 @@ def string_array(texts: Iterable[str]) -> Column:
     return F.expr(array_of(map(string_literal, texts), "string"))
 
 
-def feature_columns(table: DataFrame, of_type: type[DataType] = NumericType) -> list[str]:
-    """The columns of one type family, in table order, without identifiers and labels."""
+def feature_columns(table: DataFrame, of_type: type | tuple[type, ...] = NumericType) -> list[str]:
+    """The columns of the given types, in table order, without identifiers and labels."""
     return [
         field.name for field in table.schema if isinstance(field.dataType, of_type) and field.name not in NON_FEATURES
     ]

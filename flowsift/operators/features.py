@@ -17,6 +17,7 @@ from flowsift.functions.numeric import (
     with_expressions,
     zero_filled_values,
 )
+from flowsift.functions.text import decimal_number
 from flowsift.operators.percentiles import exact_percentiles
 from flowsift.operators.profile import CAP_FRACTIONS, per_column
 from flowsift.schema import POLYNOMIAL_FEATURES
@@ -25,6 +26,7 @@ from flowsift.sources.artifacts import artifact
 # Keeps a ratio finite when its denominator counts nothing.
 _RATIO_OFFSET = 1e-6
 _RATIO_INPUTS = ("total_length_of_fwd_packets", "total_fwd_packets", "total_backward_packets")
+_LARGEST_FLOAT = "float('3.4028235e38')"
 
 
 class Step(Protocol):
@@ -53,6 +55,16 @@ class Align:
         return table.withColumns(dict.fromkeys(absent, F.lit(0.0)))
 
 
+@artifact
+class ParseNumbers:
+    """Reads text columns as doubles. Whatever is not a decimal number becomes null."""
+
+    columns: Sequence[str]
+
+    def transform(self, table: DataFrame) -> DataFrame:
+        return table.withColumns({name: decimal_number(F.col(quoted(name)).cast("string")) for name in self.columns})
+
+
 @artifact
 class MarkMissing:
     """Makes the columns doubles that are null wherever they were NaN or infinite."""
@@ -75,15 +87,16 @@ class ZeroFill:
 
 @artifact
 class SinglePrecision:
-    """Makes the columns the nearest 32-bit floats, with 0 for anything missing or not finite."""
+    """Makes the columns the nearest finite 32-bit floats, with 0 for anything null, NaN or infinite."""
 
     columns: Sequence[str]
 
     def transform(self, table: DataFrame) -> DataFrame:
-        known = finite_values(table, self.columns)
-        return with_expressions(
-            table, {name: f"if({value} IS NULL, 0F, float({quoted(name)}))" for name, value in known.items()}
-        )
+        narrowed = {}
+        for name, value in finite_values(table, self.columns).items():
+            nearest = f"greatest(least(float({quoted(name)}), {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})"
+            narrowed[name] = f"if({value} IS NULL, 0F, {nearest})"
+        return with_expressions(table, narrowed)
 
 
 @artifact

@@ -128,10 +128,27 @@ def _moments(cells: DataFrame, keys: Sequence[str], shifted: Column) -> DataFram
     )
 
 
+def _caps_at_position(table: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The exact low and high cap of a melted cell's column."""
+    caps = exact_percentiles(table, columns, CAP_FRACTIONS)
+    return [double_array(caps[name].values[end] for name in columns)[F.col("position")] for end in (0, 1)]
+
+
+def cap_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's 1st and 99th percentile, and how many finite values capping there would raise and lower."""
+    low, high = _caps_at_position(table, columns)
+    counts = {
+        "value_count": F.count("value"),
+        "raised_values": F.count_if(F.col("value") < low),
+        "lowered_values": F.count_if(F.col("value") > high),
+    }
+    caps = per_column(finite_cells(table, columns), columns, low_cap=low, high_cap=high, **counts)
+    return covering(caps, columns, list(counts))
+
+
 def feature_drift(training: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How new flows differ from training flows: in missing share, in share beyond the caps, and in mean."""
-    caps = exact_percentiles(training, columns, CAP_FRACTIONS)
-    low, high = (double_array(caps[name].values[end] for name in columns)[F.col("position")] for end in (0, 1))
+    low, high = _caps_at_position(training, columns)
     value = F.col("value")
     missing_share = F.count_if(value.isNull()) / F.count("*")
     before = per_column(

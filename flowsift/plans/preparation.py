@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from flowsift.functions.numeric import feature_columns, quoted
 from flowsift.learning.examples import Examples
@@ -15,6 +16,7 @@ from flowsift.operators.features import (
     Caps,
     DegreeTwo,
     MarkMissing,
+    ParseNumbers,
     Ratios,
     SinglePrecision,
     ZeroFill,
@@ -52,9 +54,10 @@ def prepare(workspace: Workspace, flows: DataFrame, preset: Preset) -> DataFrame
         raise outputs.UnusableData("there are no labelled flows to prepare")
     is_fitted_on = F.lit(True) if preset.fit_on_all_rows else ~is_test
 
-    raw_features = feature_columns(distinct)
-    imputer = Imputer.fit(distinct.where(is_fitted_on), raw_features)
-    deriving = [Align(raw_features), imputer, *([Ratios(), DegreeTwo()] if preset.engineered else [])]
+    raw_features = feature_columns(distinct, (NumericType, StringType))
+    parsing = ParseNumbers(feature_columns(distinct, StringType))
+    imputer = Imputer.fit(parsing.transform(distinct.where(is_fitted_on)), raw_features)
+    deriving = [Align(raw_features), parsing, imputer, *([Ratios(), DegreeTwo()] if preset.engineered else [])]
     derived = checkpointed(apply_steps(distinct, deriving))
     features = useful_columns(derived.where(is_fitted_on), feature_columns(derived))
     if not features:

@@ -40,6 +40,12 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(estimates, ("flows", "new_flows")))
 
 
+def percentile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact capping bounds of every feature, and how many values capping changes."""
+    flows = read_table(spark, data_dir, "flows")
+    return profile.cap_profile(flows, feature_columns(flows))
+
+
 def approx_percentile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated capping bounds and median of every feature, from a single pass."""
     flows = read_table(spark, data_dir, "flows")

@@ -72,6 +72,19 @@ FROM (SELECT *, value - avg(value) OVER (PARTITION BY label, column_name) AS cen
 WHERE label IS NOT NULL AND column_name IN {SHAPE_FEATURES} GROUP BY label, column_name
 """
 
+# Interpolating between two equal values may miss them by the last digit.
+_IS_BELOW = "value < low_cap - 1e-13 * abs(low_cap)"
+_IS_ABOVE = "value > high_cap + 1e-13 * abs(high_cap)"
+
+PERCENTILE_CAPS = f"""
+SELECT column_name, low_cap, high_cap, count(value) AS value_count,
+       count(*) FILTER ({_IS_BELOW}) AS raised_values, count(*) FILTER ({_IS_ABOVE}) AS lowered_values
+FROM {FLOW_CELLS} JOIN (
+    SELECT column_name, quantile_cont(value, 0.01) AS low_cap, quantile_cont(value, 0.99) AS high_cap
+    FROM {FLOW_CELLS} GROUP BY ALL
+) USING (column_name) GROUP BY column_name, low_cap, high_cap
+"""
+
 NEW_FLOW_DRIFT = f"""
 WITH training AS (
     SELECT column_name, avg((value IS NULL)::INT) AS train_missing_share, avg(value) AS mean,
@@ -79,7 +92,7 @@ WITH training AS (
     FROM {FLOW_CELLS} GROUP BY ALL
 )
 SELECT column_name, train_missing_share, avg((value IS NULL)::INT) AS new_missing_share, low_cap, high_cap,
-       avg((value < low_cap - 1e-13 * abs(low_cap) OR value > high_cap + 1e-13 * abs(high_cap))::INT) AS outside_share,
+       avg(({_IS_BELOW} OR {_IS_ABOVE})::INT) AS outside_share,
        avg((value - mean) / nullif(deviation, 0)) AS mean_shift
 FROM {NEW_FLOW_CELLS} JOIN training USING (column_name) GROUP BY ALL
 """

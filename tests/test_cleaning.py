@@ -1,9 +1,10 @@
 import math
 
+import numpy as np
 import pyarrow as pa
 
 from flowsift.operators.cleaning import column_verdicts, deduplicate
-from flowsift.operators.features import Align, Caps, DegreeTwo, Ratios, Scaling
+from flowsift.operators.features import Align, Caps, DegreeTwo, ParseNumbers, Ratios, Scaling, SinglePrecision
 from flowsift.operators.narrowing import cast_to, narrow_types
 from tests.helpers import INF, NAN, frame, rows_of
 
@@ -65,6 +66,15 @@ def test_aligning_adds_absent_columns_but_keeps_gaps(spark):
     assert rows_of(Align(["a", "b"]).transform(frame(spark, a=[None, 1.0]))) == [(None, 0.0), (1.0, 0.0)]
 
 
+def test_text_that_is_no_number_becomes_a_gap(spark):
+    assert rows_of(ParseNumbers(["a"]).transform(frame(spark, a=[" 4e1", "12ms"]))) == [(None,), (40.0,)]
+
+
+def test_single_precision_is_always_finite(spark):
+    narrowed = SinglePrecision(["a"]).transform(frame(spark, a=[-1e300, INF, NAN, None, 0.1]))
+    assert [row.a for row in narrowed.collect()] == [np.finfo(np.float32).min, 0, 0, 0, float(np.float32(0.1))]
+
+
 def test_products_of_huge_integers_do_not_overflow(spark):
     terms = DegreeTwo(["a", "b", "absent"]).transform(frame(spark, a=[2**62, 0], b=[4.0, INF]))
     assert rows_of(terms, "a_sq", "a_x_b") == [(0.0, None), (2.0**124, 2.0**64)]

@@ -107,6 +107,21 @@ def test_subsampled_boosting_does_not_depend_on_partitions_and_frees_its_cache(s
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_boosting_recovers_when_all_cached_blocks_are_lost(spark, examples, monkeypatch):
+    settings, scan = BoostingSettings(iterations=4, max_depth=1), histograms.BinnedRows.histograms
+    undisturbed = fit_boosted(examples, settings).probabilities(POINTS)
+
+    def scan_and_lose_the_cache(rows, scans):
+        sums = scan(rows, scans)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return sums
+
+    monkeypatch.setattr(histograms, "_CHECKPOINT_INTERVAL", 2)
+    monkeypatch.setattr(histograms.BinnedRows, "histograms", scan_and_lose_the_cache)
+    assert (fit_boosted(examples, settings).probabilities(POINTS) == undisturbed).all()
+
+
 def test_models_that_share_their_scans_equal_models_fitted_alone(examples):
     fits = [
         Fit(examples, BoostingSettings(iterations=1, max_depth=3)),
