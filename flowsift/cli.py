@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
+from flowsift.errors import MissingOutput, PhaseFailed
 from flowsift.functions.verdicts import CONFIDENCE_THRESHOLD
 from flowsift.operators.dashboard import TOP_ADDRESSES
 from flowsift.plans import outputs
@@ -15,7 +16,7 @@ from flowsift.plans.scoring import score_uploads
 from flowsift.plans.training_run import PHASES, TrainingRun
 from flowsift.session import build_session
 from flowsift.sources.csv_files import CsvFiles
-from flowsift.sources.workspace import MissingOutput, Workspace
+from flowsift.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("flowsift").setLevel(logging.INFO)
     try:
         options.command(Workspace(build_session(), options.workspace), options)
-    except (outputs.PhaseFailed, MissingOutput) as failure:
+    except (PhaseFailed, MissingOutput) as failure:
         log.error("stopped: %s", failure)
         return 1
     return 0

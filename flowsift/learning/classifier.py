@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowsift.functions.arrays import to_matrix, to_vectors
 from flowsift.functions.numeric import feature_vector, union_all
 from flowsift.functions.verdicts import most_probable_code
-from flowsift.learning.examples import Examples, Fit
+from flowsift.learning.examples import Examples, Fit, task_count
 from flowsift.operators.features import Step, apply_steps
 from flowsift.operators.labels import class_at
 from flowsift.sources.artifacts import artifact
@@ -51,7 +51,10 @@ def score_held_out(models: Sequence[Classifier], tests: Sequence[Examples]) -> D
     by_test: dict[Examples, dict[int, Classifier]] = {}
     for number, (model, test) in enumerate(zip(models, tests, strict=True)):
         by_test.setdefault(test, {})[number] = model
-    return union_all(score_with_all(test.rows, own_models) for test, own_models in by_test.items())
+    return union_all(
+        score_with_all(test.rows.coalesce(task_count(test.spark, test.size * len(own_models))), own_models)
+        for test, own_models in by_test.items()
+    )
 
 
 @artifact

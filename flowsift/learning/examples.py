@@ -8,6 +8,7 @@ from typing import Any, NamedTuple, Self
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from flowsift.errors import UnusableData
 from flowsift.functions.numeric import feature_columns, feature_vector
 from flowsift.operators.labels import class_sizes, label_code, labelled
 from flowsift.operators.sampling import Division, fold_division, holdout_division
@@ -40,6 +41,8 @@ class Examples:
         """The labelled flows, with 0 for every feature value that is missing or not finite."""
         sizes = class_sizes(flows)
         classes = list(sizes if classes is None else classes)
+        if not classes:
+            raise UnusableData("there are no labelled flows to learn from")
         names = list(feature_columns(flows) if feature_names is None else feature_names)
         rows = labelled(flows).select(
             FLOW_ID, LABEL, label_code(classes).alias("label_code"), feature_vector(flows, names).alias("features")

@@ -16,9 +16,8 @@ from flowsift.functions.numeric import double_array
 from flowsift.functions.trees import TreeBuilder, Trees
 from flowsift.learning.examples import Examples, Fit, task_count
 from flowsift.schema import FLOW_ID, SEED
-from flowsift.session import map_concurrently
+from flowsift.session import map_concurrently, scratch_path
 from flowsift.sources.artifacts import artifact
-from flowsift.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +110,7 @@ def _grow(examples: Examples, settings: ForestSettings) -> Forest:
 
 def node_table(spark: SparkSession, model: RandomForestClassificationModel, class_count: int) -> Forest:
     """Read a fitted forest's nodes from its saved form, the only place where Python can see them."""
-    folder = Workspace.fresh(spark, "forest").root
+    folder = scratch_path(spark, "forest")
     model.save(folder)
     saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
     table = saved.selectExpr(

@@ -6,15 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsift.errors import TooLarge
+
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 64 << 20
 _SALTS = 64
 
 
-class TooLarge(ValueError):
-    """A result that should be small, such as a class list, is not."""
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """All rows of a result that must be small. More than ``limit`` is an error, never a silent cut."""
     table = rows.limit(limit + 1).toArrow()

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from flowsift.errors import TooLarge
 from flowsift.functions.arrays import group_indices, to_matrix, to_vectors
 from flowsift.functions.numeric import (
     array_of,
@@ -26,7 +27,7 @@ from flowsift.functions.numeric import (
     quoted,
     with_expressions,
 )
-from flowsift.operators.bounded import TooLarge, collect_bounded
+from flowsift.operators.bounded import collect_bounded
 from flowsift.operators.cleaning import MAX_MISSING_SHARE
 from flowsift.operators.profile import finite_cells, per_column
 from flowsift.session import checkpointed

@@ -104,7 +104,7 @@ def load_report(files: CsvFiles) -> DataFrame:
         .when(F.col("long_lines") > 0, "broken")
         .otherwise("loaded")
     )
-    report = (
+    report = checkpointed(
         files.files.join(files.headers(), "file_id", "left")
         .join(files.line_widths(), "file_id", "left")
         .groupBy("file_id", "present", "names")

@@ -84,7 +84,7 @@ def with_running_totals(rows: DataFrame, within: Sequence[str], descending: str,
             *[F.sum(name).over(group).alias(f"total_{name}") for name in counts],
         )
     )
-    return join_lookup(sliced, offsets, slice_keys, descending).select(
+    return join_lookup(sliced, offsets, slice_keys, descending, _MAX_SLICES).select(
         *rows.columns,
         *[(F.col(f"running_{name}") + F.col(f"_before_{name}")).alias(f"running_{name}") for name in counts],
         *[f"total_{name}" for name in counts],

@@ -103,12 +103,15 @@ def moment_profile(table: DataFrame, columns: Sequence[str], within: Sequence[st
         # Values that lie far from zero for their spread lose digits, so they are measured again from their mean.
         centred = join_lookup(cells, moments.select(*keys, F.col("mean_value").alias("centre")), keys, "value")
         moments = _moments(centred, keys, F.col("value") - F.col("centre"))
+    moments = moments.withColumn("column_name", name_at_position(columns))
+    if not within:
+        moments = covering(moments, columns, ["value_count"])
     n, varies = F.col("value_count").cast("double"), F.col("varies")
     skewness = F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)
     kurtosis = ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))
     return moments.select(
         *within,
-        name_at_position(columns),
+        "column_name",
         "value_count",
         "mean_value",
         F.when(varies, F.col("deviation")).when(n > 1, 0.0).alias("std_value"),

@@ -19,14 +19,6 @@ PERFORMANCE = "reports/performance_summary"
 REPORT = "reports/summary"
 
 
-class PhaseFailed(RuntimeError):
-    """A phase could not produce what the next one needs."""
-
-
-class UnusableData(PhaseFailed):
-    """The phase worked, but its input is empty or does not fit the expected schema."""
-
-
 def model(name: str) -> str:
     return f"models/{name}"
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from flowsift.errors import UnusableData
 from flowsift.functions.numeric import feature_columns, quoted
 from flowsift.learning.examples import Examples
 from flowsift.learning.isolation import fit_outlier_detector
@@ -51,7 +52,7 @@ def prepare(workspace: Workspace, flows: DataFrame, preset: Preset) -> DataFrame
     division = holdout_division(distinct)
     classes, is_test = list(division.sizes), division.part == 0
     if not classes:
-        raise outputs.UnusableData("there are no labelled flows to prepare")
+        raise UnusableData("there are no labelled flows to prepare")
     is_fitted_on = F.lit(True) if preset.fit_on_all_rows else ~is_test
 
     raw_features = feature_columns(distinct, (NumericType, StringType))
@@ -59,10 +60,12 @@ def prepare(workspace: Workspace, flows: DataFrame, preset: Preset) -> DataFrame
     imputer = Imputer.fit(parsing.transform(distinct.where(is_fitted_on)), raw_features)
     deriving = [Align(raw_features), parsing, imputer, *([Ratios(), DegreeTwo()] if preset.engineered else [])]
     derived = checkpointed(apply_steps(distinct, deriving))
-    features = useful_columns(derived.where(is_fitted_on), feature_columns(derived))
+    features, capping = feature_columns(derived), []
+    if features and preset.engineered:
+        features = useful_columns(derived.where(is_fitted_on), features)
+        capping = [Caps.fit(derived.where(is_fitted_on), features)]
     if not features:
-        raise outputs.UnusableData("every feature is sparse or constant")
-    capping = [Caps.fit(derived.where(is_fitted_on), features)] if preset.engineered else []
+        raise UnusableData("every feature is sparse or constant")
     finishing = [*capping, SinglePrecision(features)]
     prepared = apply_steps(derived.selectExpr(FLOW_ID, LABEL, *map(quoted, features)), finishing)
 

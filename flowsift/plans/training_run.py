@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from flowsift.errors import PhaseFailed, UnusableData
 from flowsift.learning.examples import Examples
 from flowsift.plans import outputs
 from flowsift.plans.evaluation import evaluate_models
@@ -42,9 +43,9 @@ class TrainingRun:
 
     def understanding(self) -> None:
         if self.captures is None:
-            raise outputs.PhaseFailed("no capture files were given")
+            raise PhaseFailed("no capture files were given")
         if objection := understand(self.workspace, self.captures, self.expected).objection:
-            raise outputs.UnusableData(objection)
+            raise UnusableData(objection)
 
     def preparation(self) -> None:
         prepare(self.workspace, self.workspace.load_table(outputs.UNDERSTOOD), self.preset)
@@ -58,7 +59,7 @@ class TrainingRun:
         models = {name: load_model(self.workspace, name) for name in names}
         test = self._examples(outputs.TEST)
         if any((model.feature_names, model.classes) != (test.feature_names, test.classes) for model in models.values()):
-            raise outputs.PhaseFailed("the saved models were trained on another preparation; run modeling again")
+            raise PhaseFailed("the saved models were trained on another preparation; run modeling again")
         classifiers = {name: model.classifier for name, model in models.items()}
         evaluate_models(self.workspace, classifiers, test, self.preset.explained)
 

@@ -21,41 +21,138 @@ class ExpectedColumn(NamedTuple):
     kind: str
 
 
-# The header of a flow meter's capture file, in file order.
-CAPTURE_HEADER = """
-    Destination Port, Flow Duration, Total Fwd Packets, Total Backward Packets, Total Length of Fwd Packets,
-    Total Length of Bwd Packets, Fwd Packet Length Max, Fwd Packet Length Min, Fwd Packet Length Mean,
-    Fwd Packet Length Std, Bwd Packet Length Max, Bwd Packet Length Min, Bwd Packet Length Mean,
-    Bwd Packet Length Std, Flow Bytes/s, Flow Packets/s, Flow IAT Mean, Flow IAT Std, Flow IAT Max, Flow IAT Min,
-    Fwd IAT Total, Fwd IAT Mean, Fwd IAT Std, Fwd IAT Max, Fwd IAT Min, Bwd IAT Total, Bwd IAT Mean, Bwd IAT Std,
-    Bwd IAT Max, Bwd IAT Min, Fwd PSH Flags, Bwd PSH Flags, Fwd URG Flags, Bwd URG Flags, Fwd Header Length,
-    Bwd Header Length, Fwd Packets/s, Bwd Packets/s, Min Packet Length, Max Packet Length, Packet Length Mean,
-    Packet Length Std, Packet Length Variance, FIN Flag Count, SYN Flag Count, RST Flag Count, PSH Flag Count,
-    ACK Flag Count, URG Flag Count, CWE Flag Count, ECE Flag Count, Down/Up Ratio, Average Packet Size,
-    Avg Fwd Segment Size, Avg Bwd Segment Size, Fwd Header Length.1, Fwd Avg Bytes/Bulk, Fwd Avg Packets/Bulk,
-    Fwd Avg Bulk Rate, Bwd Avg Bytes/Bulk, Bwd Avg Packets/Bulk, Bwd Avg Bulk Rate, Subflow Fwd Packets,
-    Subflow Fwd Bytes, Subflow Bwd Packets, Subflow Bwd Bytes, Init_Win_bytes_forward, Init_Win_bytes_backward,
-    act_data_pkt_fwd, min_seg_size_forward, Active Mean, Active Std, Active Max, Active Min, Idle Mean, Idle Std,
-    Idle Max, Idle Min, Label
-"""
-
-# Averages, spreads and rates are fractional; every other feature is a whole number.
-_FRACTIONAL_ENDINGS = (" Mean", " Std", " Variance", " Size", "/s")
-
-
-def _expected_column(header_name: str) -> ExpectedColumn:
-    column_name = re.sub(r"\W+", "_", header_name).lower()
-    if column_name == LABEL:
-        return ExpectedColumn(header_name, column_name, "text")
-    return ExpectedColumn(header_name, column_name, "float" if header_name.endswith(_FRACTIONAL_ENDINGS) else "int")
-
+# The header names of a flow meter's capture file, in file order, and the kind of value under each.
+CAPTURE_KINDS = {
+    "Destination Port": "int",
+    "Flow Duration": "int",
+    "Total Fwd Packets": "int",
+    "Total Backward Packets": "int",
+    "Total Length of Fwd Packets": "int",
+    "Total Length of Bwd Packets": "int",
+    "Fwd Packet Length Max": "int",
+    "Fwd Packet Length Min": "int",
+    "Fwd Packet Length Mean": "float",
+    "Fwd Packet Length Std": "float",
+    "Bwd Packet Length Max": "int",
+    "Bwd Packet Length Min": "int",
+    "Bwd Packet Length Mean": "float",
+    "Bwd Packet Length Std": "float",
+    "Flow Bytes/s": "float",
+    "Flow Packets/s": "float",
+    "Flow IAT Mean": "float",
+    "Flow IAT Std": "float",
+    "Flow IAT Max": "int",
+    "Flow IAT Min": "int",
+    "Fwd IAT Total": "int",
+    "Fwd IAT Mean": "float",
+    "Fwd IAT Std": "float",
+    "Fwd IAT Max": "int",
+    "Fwd IAT Min": "int",
+    "Bwd IAT Total": "int",
+    "Bwd IAT Mean": "float",
+    "Bwd IAT Std": "float",
+    "Bwd IAT Max": "int",
+    "Bwd IAT Min": "int",
+    "Fwd PSH Flags": "int",
+    "Bwd PSH Flags": "int",
+    "Fwd URG Flags": "int",
+    "Bwd URG Flags": "int",
+    "Fwd Header Length": "int",
+    "Bwd Header Length": "int",
+    "Fwd Packets/s": "float",
+    "Bwd Packets/s": "float",
+    "Min Packet Length": "int",
+    "Max Packet Length": "int",
+    "Packet Length Mean": "float",
+    "Packet Length Std": "float",
+    "Packet Length Variance": "float",
+    "FIN Flag Count": "int",
+    "SYN Flag Count": "int",
+    "RST Flag Count": "int",
+    "PSH Flag Count": "int",
+    "ACK Flag Count": "int",
+    "URG Flag Count": "int",
+    "CWE Flag Count": "int",
+    "ECE Flag Count": "int",
+    "Down/Up Ratio": "int",
+    "Average Packet Size": "float",
+    "Avg Fwd Segment Size": "float",
+    "Avg Bwd Segment Size": "float",
+    "Fwd Header Length.1": "int",
+    "Fwd Avg Bytes/Bulk": "int",
+    "Fwd Avg Packets/Bulk": "int",
+    "Fwd Avg Bulk Rate": "int",
+    "Bwd Avg Bytes/Bulk": "int",
+    "Bwd Avg Packets/Bulk": "int",
+    "Bwd Avg Bulk Rate": "int",
+    "Subflow Fwd Packets": "int",
+    "Subflow Fwd Bytes": "int",
+    "Subflow Bwd Packets": "int",
+    "Subflow Bwd Bytes": "int",
+    "Init_Win_bytes_forward": "int",
+    "Init_Win_bytes_backward": "int",
+    "act_data_pkt_fwd": "int",
+    "min_seg_size_forward": "int",
+    "Active Mean": "float",
+    "Active Std": "float",
+    "Active Max": "int",
+    "Active Min": "int",
+    "Idle Mean": "float",
+    "Idle Std": "float",
+    "Idle Max": "int",
+    "Idle Min": "int",
+    "Label": "text",
+}
 
-CAPTURE_COLUMNS = tuple(_expected_column(name.strip()) for name in CAPTURE_HEADER.split(","))
+CAPTURE_COLUMNS = tuple(
+    ExpectedColumn(header, re.sub(r"\W+", "_", header).lower(), kind) for header, kind in CAPTURE_KINDS.items()
+)
 FEATURES = tuple(column.column_name for column in CAPTURE_COLUMNS if column.kind != "text")
 
-# The duration, length and timing features whose shape is profiled, as inclusive ranges of positions from 1.
-_SHAPE_POSITIONS = ((2, 2), (5, 14), (17, 30), (39, 43), (53, 55), (71, 78))
-SHAPE_FEATURES = tuple(name for first, last in _SHAPE_POSITIONS for name in FEATURES[first - 1 : last])
+# The duration, length and timing features whose shape is profiled.
+SHAPE_FEATURES = (
+    "flow_duration",
+    "total_length_of_fwd_packets",
+    "total_length_of_bwd_packets",
+    "fwd_packet_length_max",
+    "fwd_packet_length_min",
+    "fwd_packet_length_mean",
+    "fwd_packet_length_std",
+    "bwd_packet_length_max",
+    "bwd_packet_length_min",
+    "bwd_packet_length_mean",
+    "bwd_packet_length_std",
+    "flow_iat_mean",
+    "flow_iat_std",
+    "flow_iat_max",
+    "flow_iat_min",
+    "fwd_iat_total",
+    "fwd_iat_mean",
+    "fwd_iat_std",
+    "fwd_iat_max",
+    "fwd_iat_min",
+    "bwd_iat_total",
+    "bwd_iat_mean",
+    "bwd_iat_std",
+    "bwd_iat_max",
+    "bwd_iat_min",
+    "min_packet_length",
+    "max_packet_length",
+    "packet_length_mean",
+    "packet_length_std",
+    "packet_length_variance",
+    "average_packet_size",
+    "avg_fwd_segment_size",
+    "avg_bwd_segment_size",
+    "active_mean",
+    "active_std",
+    "active_max",
+    "active_min",
+    "idle_mean",
+    "idle_std",
+    "idle_max",
+    "idle_min",
+)
 
 # The features that are expanded into their squares and pairwise products.
 POLYNOMIAL_FEATURES = ("flow_duration", "total_fwd_packets", "total_backward_packets", "flow_bytes_s", "flow_packets_s")

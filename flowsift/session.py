@@ -2,6 +2,7 @@
 
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -34,7 +35,6 @@ def build_session(app_name: str = "flowsift", settings: dict[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.checkpoint.compress": "true",
-        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return tune(SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate())
@@ -61,6 +61,11 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Point Spark's reliable checkpoints at the shared folder, unless they already have a home."""
     with _folder_lock:

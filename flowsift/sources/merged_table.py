@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowsift.sources.workspace import MissingOutput, Workspace
+from flowsift.errors import MissingOutput
+from flowsift.sources.workspace import Workspace
 
 Merge = Callable[[DataFrame], DataFrame]
 

@@ -1,14 +1,14 @@
 """A folder of named outputs (tables, fitted objects, reports) that jobs hand to each other."""
 
 import logging
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsift.session import map_concurrently, shared_folder
+from flowsift.errors import MissingOutput
+from flowsift.session import map_concurrently, scratch_path
 from flowsift.sources import artifacts
 from flowsift.sources.files import FileSystem
 from flowsift.sources.tables import parquet_options
@@ -20,10 +20,6 @@ _DOCUMENT = "value.json"
 _ARCHIVE = "arrays.npz"
 
 
-class MissingOutput(LookupError):
-    """A job needs an output that no earlier job has saved."""
-
-
 class Workspace:
     """Outputs live in ``<root>/<name>/<version>/``, and readers see the newest finished version.
 
@@ -40,7 +36,7 @@ class Workspace:
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> Self:
         """An empty workspace in the session's shared folder."""
-        workspace = cls(spark, f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}")
+        workspace = cls(spark, scratch_path(spark, job))
         log.info("%s saves its outputs in %s", job, workspace.root)
         return workspace
 

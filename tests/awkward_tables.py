@@ -28,9 +28,11 @@ def write_awkward_tables(source: str, target: Path) -> None:
     random = np.random.default_rng(7)
     for name in TABLES:
         table = _with_odd_rows(name, pq.read_table(f"{source}/{name}.parquet"))
+        # Rows with the same id get the same nulls, so that a detection saved twice stays a copy.
+        _, id_numbers = np.unique(table.column(0), return_inverse=True)
         for index, column in enumerate(table.column_names):
             if name in _NULLABLE and _NULLABLE[name](column):
-                holed = pc.if_else(random.random(len(table)) < 0.02, None, table[column])
+                holed = pc.if_else(random.random(len(table))[id_numbers] < 0.02, None, table[column])
                 table = table.set_column(index, column, holed)
         if name == "detections":
             table = pa.concat_tables([table, table.take([0] * 200)])

@@ -10,6 +10,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from flowsift.errors import UnusableData
 from flowsift.functions.arrays import to_matrix
 from flowsift.learning import boosting, explain, forest, histograms
 from flowsift.learning.boosting import BoostingSettings, fit_boosted
@@ -67,6 +68,11 @@ def boost_by_brute_force(weights: np.ndarray, iterations: int, depth: int) -> np
     return (np.exp(margins) / np.exp(margins).sum(axis=0)).T
 
 
+def test_learning_without_labels_is_refused(flows):
+    with pytest.raises(UnusableData):
+        Examples.from_flows(flows.withColumn("label", F.lit(None).cast("string")))
+
+
 def test_the_node_table_predicts_what_mllib_predicts(spark, examples):
     rows = examples.rows.withColumns({"raw": F.col("features"), "features": array_to_vector(F.col("features"))})
     model = RandomForestClassifier(labelCol="label_code", numTrees=4, maxDepth=6, seed=1).fit(rows)

@@ -2,7 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flowsift.operators.bounded import TooLarge, collect_bounded, join_lookup
+from flowsift.errors import TooLarge
+from flowsift.operators.bounded import collect_bounded, join_lookup
 from flowsift.operators.ordering import with_row_index, with_running_totals
 from flowsift.operators.percentiles import exact_percentiles
 from tests.helpers import INF, NAN, frame, plan_of, rows_of

@@ -12,6 +12,7 @@ def test_an_empty_table_still_has_a_row_per_column(spark):
     empty = frame(spark, a=[1], b=[1.0]).limit(0)
     assert rows_of(profile.column_profile(empty, ["a", "b"]), "column_name", "row_count") == [("a", 0), ("b", 0)]
     assert rows_of(profile.distinct_value_profile(empty, ["a", "b"])) == [("a", 0, False), ("b", 0, False)]
+    assert rows_of(profile.moment_profile(empty, ["a"])) == [("a", 0, None, None, 0.0, 0.0)]
     assert rows_of(sketches.approximate_caps(empty, ["a"])) == [("a", 0, None, None, None)]
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from flowsift import cli
+from flowsift.errors import MissingOutput
 from flowsift.learning.examples import Examples
 from flowsift.learning.forest import ForestSettings, fit_forests
 from flowsift.operators.oversampling import Oversampling
@@ -16,7 +17,7 @@ from flowsift.plans.training_run import TrainingRun
 from flowsift.queries import runs
 from flowsift.queries.shared_sql import ALIGNED_CSV_TABLES
 from flowsift.sources.tables import read_table
-from flowsift.sources.workspace import MissingOutput, Workspace
+from flowsift.sources.workspace import Workspace
 from tests.helpers import frame, load, rows_of, run_sql
 
 DISTINCT_CAPTURE_LINES = f"""

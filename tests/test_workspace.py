@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from flowsift.errors import MissingOutput
 from flowsift.learning.calibration import IsotonicMap
 from flowsift.operators.features import Caps
 from flowsift.session import CHECKPOINT_SETTING, checkpointed, shared_folder
 from flowsift.sources.merged_table import MergedTable, add_up, keep_latest
-from flowsift.sources.workspace import MissingOutput, Workspace
+from flowsift.sources.workspace import Workspace
 from tests.helpers import frame, rows_of
 
 
