@@ -96,7 +96,7 @@ def nearest_points(
     leaves, homes = boxed.tree.leaves(points)[0], boxed.tree.leaves(queries)[0]
     boxed.add(points, leaves)
     boxed.enclose()
-    members = {leaves[group[0]]: group for group in group_indices(leaves)}
+    members = {leaves[group[0]]: _first_copies(points, group, count + 1) for group in group_indices(leaves)}
     reach = reach.copy()
 
     def scan(leaf: int, visitors: np.ndarray) -> None:
@@ -119,6 +119,15 @@ def nearest_points(
     return rows, distances
 
 
+def _first_copies(points: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """A leaf's rows without the later copies of each point, which lose every tie."""
+    if len(rows) <= _LEAF_POINTS:
+        return rows
+    values = np.ascontiguousarray(points[rows])
+    same_bytes = group_indices(values.view(f"S{values[0].nbytes}").ravel())
+    return np.concatenate([rows[copies[:count]] for copies in same_bytes])
+
+
 def _candidates(
     points: np.ndarray, members: np.ndarray, queries: np.ndarray, visitors: np.ndarray, reach: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -38,8 +38,10 @@ _SEARCH_RESULT = f"""
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """With ``slack`` 1 the search is exact. A larger slack skips boxes that could shorten the last neighbour's
-    distance by less than that factor (Arya et al., 1998), so no neighbour is more than ``slack`` times too far.
+    """How many neighbours to find, how strictly, and in pieces of what size.
+
+    With ``slack`` 1 the search is exact. A larger slack skips boxes that could shorten the last neighbour's distance
+    by less than that factor (Arya et al., 1998), so no neighbour is more than ``slack`` times too far.
     """
 
     count: int = 10
@@ -149,6 +151,7 @@ def _search_cells(
     shards = small_table(points.sparkSession, shard_counts, "cell long, point_shards int, query_shards int")
 
     def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Both sides of the cogroup stem from one table; the aliases keep their columns apart.
         return rows.join(F.broadcast(shards), "cell").selectExpr(
             *[f"{name} AS {name}" for name in rows.columns],
             f"pmod(hash({FLOW_ID}), {own}_shards) AS {own}_shard",
@@ -182,11 +185,7 @@ def _search_shard(
     )
 
     reach = squares[:, -1].copy()
-    trips = [np.empty((2, 0), dtype=np.int64)]
-    for cell, visitors in onward.leaves_in_reach(asking, reach, search.slack) if onward else ():
-        if cell != own_cell:
-            trips.append(np.stack([visitors, np.full(len(visitors), cell)]))
-    travellers, destinations = np.hstack(trips)
+    travellers, destinations = _trips(onward, own_cell, asking, reach, search.slack)
     trip_counts = np.bincount(travellers, minlength=len(asking))
     return pa.table(
         {
@@ -200,5 +199,15 @@ def _search_shard(
     )
 
 
+def _trips(cells: BoxedTree | None, own_cell: int, queries: np.ndarray, reach: np.ndarray, slack: float) -> np.ndarray:
+    """A column of (query, cell) for every other cell within a query's reach."""
+    trips = [np.empty((2, 0), dtype=np.int64)]
+    if cells is not None:
+        for cell, visitors in cells.leaves_in_reach(queries, reach, slack):
+            if cell != own_cell:
+                trips.append(np.stack([visitors, np.full(len(visitors), cell)]))
+    return np.hstack(trips)
+
+
 def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

@@ -41,6 +41,12 @@ def test_the_search_within_a_cell_is_exact_despite_ties_and_offsets(seed, count,
     assert rows[:, : count - 1].tolist() == brute_force(points, queries, 4).tolist()
 
 
+def test_a_heap_of_copies_within_a_cell_is_not_compared_pair_by_pair():
+    points = np.vstack([np.ones((60_000, 3)), np.zeros((1, 3))])
+    rows, _ = nearest_points(points, points, np.arange(len(points)), 2, np.full(len(points), np.inf))
+    assert rows[:2].tolist() == [[1, 2], [0, 2]] and (rows[2:] == [0, 1]).all()
+
+
 @pytest.mark.parametrize("shard_rows", [10_000, 60], ids=["whole cells", "sharded cells"])
 def test_the_distributed_search_is_exact_when_a_third_of_the_flows_are_copies(spark, scattered, shard_rows):
     random = np.random.default_rng(8)
