@@ -80,6 +80,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: later passes read only the columns they need, and Spark knows the size."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.options(**(options or {})).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs side by side, so that one job's pauses do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
