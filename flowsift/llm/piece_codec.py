@@ -19,7 +19,7 @@ from flowsift.sources.files import FileSystem
 # A task works on about this much at a time, whatever the size of the Arrow batches.
 _SLICE_BYTES = 8 << 20
 _SLICE_TOKENS = 1 << 20
-_EACH_BAD_BYTE = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_EACH_BAD_BYTE = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
@@ -64,14 +64,20 @@ def decode(ids: Column, model: PieceModel) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         surfaces = pa.array(model.surfaces, pa.binary())
+        surface_sizes = pc.binary_length(surfaces).to_numpy()
         prefixed = {piece_id for piece, piece_id in model.pieces.items() if model.dummy_prefix and piece[0] == " "}
 
+        def text_of(tokens: np.ndarray, content: bytes) -> str:
+            sizes = surface_sizes[tokens]
+            start = int(bool(content) and tokens[(sizes > 0).argmax()] in prefixed)
+            # Bytes do not combine across a control id.
+            breaks = [] if sizes.all() else sizes.cumsum()[sizes == 0].clip(start)
+            return "".join(_as_text(content[begin:end]) for begin, end in pairwise([start, *breaks, len(content)]))
+
         def texts(lists: pa.Array) -> Iterator[str]:
             starts = np.append(0, pc.list_value_length(lists).to_numpy().cumsum()).astype(np.int32)
             contents = pc.binary_join(pa.ListArray.from_arrays(starts, surfaces.take(lists.flatten())), b"")
-            for tokens, content in zip(lists, contents.to_pylist()):
-                first = next((token.as_py() for token in tokens.values if model.surfaces[token.as_py()]), None)
-                yield _as_text(content[1:] if first in prefixed else content)
+            return map(text_of, np.split(lists.flatten().to_numpy(), starts[1:-1]), contents.to_pylist())
 
         for batch in batches:
             parts = _slices(batch, pc.list_value_length(batch), _SLICE_TOKENS)
