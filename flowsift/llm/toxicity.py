@@ -5,33 +5,36 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.randomness import random_key
 from flowsift.llm.expressions import or_empty
 from flowsift.llm.joins import unused_name
-from flowsift.llm.toxicity_features import INSULTS, PROFANITY, THREATS, text_features, text_terms
+from flowsift.llm.toxicity_features import TERM_REPEATS, text_features, text_terms
 from flowsift.schema import SEED
 from flowsift.session import stored
 
 REJECT_FROM = 0.7
 _CALIBRATION_FOLD = 0
 _EXAMPLES_PER_TASK = 50_000
+_TERMS_PER_EXAMPLE = 5
+# An isotonic map has flat stretches. This much of the raw score keeps the trees' order within them.
+_RAW_SHARE = 1e-3
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model is fitted on a seeded sample of at most ``max_examples`` labelled documents.
 
-    A learned term occurs in ``min_term_documents`` toxic examples, and at least ``min_term_precision`` of the examples
-    that have it are toxic. The ``max_terms`` strongest are considered.
+    A learned term is ``min_term_lift`` times as frequent in toxic examples as in clean ones, and the difference has a
+    G-statistic of ``min_term_evidence``. The ``max_terms`` strongest are considered.
     """
 
     max_examples: int = 20_000
     folds: int = 5
-    min_term_documents: int = 2
-    min_term_precision: float = 0.8
+    min_term_lift: float = 8.0
+    min_term_evidence: float = 18.0
     max_terms: int = 20_000
     trees: int = 20
     depth: int = 3
@@ -60,7 +63,8 @@ class ToxicityModel:
         measured = docs.withColumn(features, array_to_vector(text_features(F.col(text), [self.lexicon], F.lit(0))))
         columns = {self.calibration.featuresCol: raw, self.calibration.predictionCol: calibrated}
         scored = self.calibration.transform(_with_raw_score(measured, self.trees, features, raw), columns)
-        return scored.withColumn(score, F.col(calibrated)).drop(features, raw, calibrated)
+        blended = F.col(calibrated) + _RAW_SHARE * (F.col(raw) - F.col(calibrated))
+        return scored.withColumn(score, blended).drop(features, raw, calibrated)
 
     def keep_clean(self, docs: DataFrame, reject_from: float = REJECT_FROM, text: str = "text") -> DataFrame:
         """The rows, with all their columns, that score below ``reject_from``."""
@@ -76,63 +80,69 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     any of their labels says so. Null labels are ignored, and without any label all texts score 0.
     """
     examples = stored(_examples(docs, labels, settings), "toxicity-examples")
-    counts = examples.groupBy("fold", "toxic").count().collect()
-    size = sum(row["count"] for row in counts)
-    base_rate = sum(row["count"] * row.toxic for row in counts) / max(size, 1)
+    counts = examples.groupBy("fold", "toxic").agg(F.count("*").alias("n"), F.sum(F.length("text") + 1).alias("chars"))
+    counts = counts.collect()
+    size = sum(row.n for row in counts)
+    base_rate = sum(row.n * row.toxic for row in counts) / max(size, 1)
     if len({row.toxic for row in counts if row.fold != _CALIBRATION_FOLD}) < 2:
         return ToxicityModel(base_rate)
 
-    *fold_lexicons, lexicon = learn_lexicons(examples, settings)
+    toxic_share = sum(row.chars * row.toxic for row in counts) / sum(row.chars for row in counts)
+    *fold_lexicons, lexicon = _learn_lexicons(examples, toxic_share, settings)
     features = array_to_vector(text_features(F.col("text"), fold_lexicons, F.col("fold")))
     measured = examples.select("key", "fold", F.col("toxic").cast("double").alias("label"), features.alias("features"))
-    measured = stored(measured.repartition(size // _EXAMPLES_PER_TASK + 1).sortWithinPartitions("key"), "toxicity-features")
+    measured = stored(
+        measured.repartition(size // _EXAMPLES_PER_TASK + 1).sortWithinPartitions("key"), "toxicity-features"
+    )
 
     held_back = F.col("fold") == _CALIBRATION_FOLD
     trees = GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        minInstancesPerNode=3,
+        minInstancesPerNode=5,
         seed=settings.seed,
     ).fit(measured.where(~held_back))
     # Two anchors keep the map sensible where few examples, or those of one kind only, were held back.
     anchors = docs.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) as raw", "double(id) as label")
-    outcomes = _with_raw_score(measured.where(held_back), trees, "features", "raw").select("raw", "label").union(anchors)
+    outcomes = _with_raw_score(
+        measured.where(held_back), trees, "features", "raw"
+    ).select("raw", "label").union(anchors)
     return ToxicityModel(base_rate, lexicon, trees, IsotonicRegression(featuresCol="raw").fit(outcomes))
 
 
-def learn_lexicons(examples: DataFrame, settings: ToxicitySettings) -> list[frozenset[str]]:
-    """A lexicon without each fold, and a last one from all examples.
+def _learn_lexicons(examples: DataFrame, toxic_share: float, settings: ToxicitySettings) -> list[frozenset[str]]:
+    """A lexicon without each fold, and a last one from all examples. ``toxic_share`` of their text is toxic.
 
-    Every toxic example contributes only its most telling term, a listed one if it can. The other rare words of a much
-    copied toxic text are thus not mistaken for abuse.
+    Every toxic example contributes only its few most telling terms. The other words of a much copied toxic text are
+    thus not mistaken for abuse.
     """
     terms = examples.select("key", "fold", "toxic", F.explode_outer(text_terms(F.col("text"))).alias("term"))
     numbers, is_toxic = range(settings.folds + 1), F.col("toxic") == 1
 
-    def without_each_fold(kind: bool) -> list:
-        return [F.count_if((is_toxic == kind) & (F.col("fold") != number)) for number in numbers]
+    def without_each_fold(kind: bool) -> Column:
+        return F.array(*(F.count_if((is_toxic == kind) & (F.col("fold") != number)) for number in numbers))
 
-    counted = terms.groupBy("term").agg(
-        F.array(*without_each_fold(True)).alias("toxic_in"), F.array(*without_each_fold(False)).alias("clean_in")
-    )
-    listed = F.col("term").isin(*sorted(INSULTS | PROFANITY | THREATS))
-    strengths = F.zip_with(
-        "toxic_in",
-        "clean_in",
-        lambda toxic, clean: F.when(
-            (listed | (toxic >= settings.min_term_documents)) & (toxic >= settings.min_term_precision * (toxic + clean)),
-            F.when(listed, float("inf")).otherwise(toxic / (clean + 1)),
-        ),
-    )
-    candidates = counted.select("term", strengths.alias("strengths")).where(F.array_max("strengths").isNotNull())
-    candidates = candidates.orderBy(F.array_max("strengths").desc(), "term").limit(settings.max_terms)
+    def strength(toxic: Column, clean: Column) -> Column:
+        sides = ((toxic, toxic_share), (clean, 1 - toxic_share))
+        evidence = 2 * sum(
+            count * F.log(F.greatest(count, F.lit(1)) / share / (toxic + clean)) for count, share in sides
+        )
+        is_lifted = toxic / toxic_share >= settings.min_term_lift * clean / (1 - toxic_share)
+        is_telling = is_lifted & (evidence >= settings.min_term_evidence)
+        return F.when(toxic > TERM_REPEATS, F.when(is_telling, toxic / (clean + 1)))
+
+    counted = terms.groupBy("term").agg(without_each_fold(True).alias("toxic"), without_each_fold(False).alias("clean"))
+    candidates = counted.select("term", F.zip_with("toxic", "clean", strength).alias("strengths"))
+    strongest = F.array_max("strengths")
+    candidates = candidates.where(strongest.isNotNull()).orderBy(strongest.desc(), "term").limit(settings.max_terms)
 
     ballots = terms.where(is_toxic).join(F.broadcast(candidates), "term")
     ballots = ballots.select("key", "fold", "term", F.posexplode("strengths").alias("number", "strength"))
     ballots = ballots.where(F.col("strength").isNotNull() & (F.col("fold") != F.col("number")))
-    best = F.max_by("term", F.struct("strength", -F.length("term"), "term")).alias("term")
-    chosen = ballots.groupBy("key", "number").agg(best).select("number", "term").distinct().collect()
+    best = F.slice(F.sort_array(F.collect_set(F.struct("strength", "term")), asc=False)["term"], 1, _TERMS_PER_EXAMPLE)
+    votes = ballots.groupBy("key", "number").agg(best.alias("terms"))
+    chosen = votes.select("number", F.explode("terms").alias("term")).distinct().collect()
     return [frozenset(row.term for row in chosen if row.number == number) for number in numbers]
 
 
@@ -149,5 +159,7 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
 
 
 def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel, features: str, raw: str) -> DataFrame:
-    columns = {trees.featuresCol: features, trees.probabilityCol: raw, trees.rawPredictionCol: "", trees.predictionCol: ""}
+    columns = {
+        trees.featuresCol: features, trees.probabilityCol: raw, trees.rawPredictionCol: "", trees.predictionCol: ""
+    }
     return trees.transform(rows, columns).withColumn(raw, vector_to_array(F.col(raw))[1])

@@ -2,9 +2,11 @@
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from enum import IntEnum
 from functools import lru_cache, partial
+from itertools import chain
 from string import ascii_letters, ascii_uppercase, punctuation
 
 import numpy as np
@@ -30,6 +32,8 @@ SECOND_PERSON = frozenset(
 FEATURES = (
     "hits",
     "hit_density",
+    "distinct_hits",
+    "distinct_hit_density",
     "peak_hits",
     "insult_density",
     "profanity_density",
@@ -48,6 +52,8 @@ FEATURES = (
     "log_words",
 )
 STEM_LETTERS = (4, 6)
+TERM_REPEATS = 4
+_TERM_LIST = pa.list_(pa.string())
 _NEAR_WORDS = 5
 _PEAK_WORDS = 50
 _REMEMBERED_WORDS = 1 << 18
@@ -70,10 +76,11 @@ class _Mark(IntEnum):
 
 _HIT = _Mark.INSULT | _Mark.PROFANE | _Mark.THREAT | _Mark.LEARNED
 _LISTED = {
-    word: mark
-    for words, mark in zip((INSULTS, PROFANITY, THREATS), _Mark)
-    for word in words
-} | dict.fromkeys(SECOND_PERSON, _Mark.ADDRESS)
+    **dict.fromkeys(INSULTS, _Mark.INSULT),
+    **dict.fromkeys(PROFANITY, _Mark.PROFANE),
+    **dict.fromkeys(THREATS, _Mark.THREAT),
+    **dict.fromkeys(SECOND_PERSON, _Mark.ADDRESS),
+}
 
 
 def text_features(text: Column, lexicons: Sequence[frozenset[str]], lexicon_number: Column) -> Column:
@@ -90,12 +97,22 @@ def text_features(text: Column, lexicons: Sequence[frozenset[str]], lexicon_numb
 
 
 def text_terms(text: Column) -> Column:
-    """The distinct terms that a lexicon could learn from a text: its words, and their stems marked by a final ``*``."""
+    """The terms that a lexicon could learn from a text: its words, and their stems marked by a final ``*``.
+
+    A term is listed as often as it occurs, but at most ``TERM_REPEATS`` times, so that no single text decides.
+    """
 
     @F.arrow_udf("array<string>")
-    def terms(contents: pa.Array) -> pa.Array:
-        words = (map(_plain, set(_tokens(content.as_py()))) for content in contents)
-        return pa.array(([*{term for word in own for term in _terms(word)}] for own in words), pa.list_(pa.string()))
+    def terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        terms_of = lru_cache(_REMEMBERED_WORDS // 4)(lambda token: _terms(_plain(token)))
+
+        def listed(content: bytes) -> pa.Array:
+            counts = Counter(chain.from_iterable(map(terms_of, _tokens(content))))
+            repeated = [term for term, count in counts.items() for _ in range(min(count, TERM_REPEATS))]
+            return pa.array([repeated], _TERM_LIST)
+
+        for contents in batches:
+            yield pa.chunked_array([listed(content.as_py()) for content in contents], _TERM_LIST).combine_chunks()
 
     return terms(or_empty(text).cast("binary"))
 
@@ -126,9 +143,11 @@ def _marks(lexicon: frozenset[str], token: str) -> int:
 
 
 def _measure(content: bytes, marks_of: Callable[[str], int]) -> list[float]:
-    marks = np.frombuffer(bytes(map(marks_of, _tokens(content))), np.uint8)
+    tokens = _tokens(content)
+    marks = np.frombuffer(bytes(map(marks_of, tokens)), np.uint8)
     words = max(len(marks), 1)
     hits, addresses = np.flatnonzero(marks & _HIT), np.flatnonzero(marks & int(_Mark.ADDRESS))
+    distinct = len({tokens[at] for at in hits})
     peak = addressed = closeness = 0.0
     if len(hits):
         peak = (np.searchsorted(hits, hits + _PEAK_WORDS) - np.arange(len(hits))).max()
@@ -143,6 +162,8 @@ def _measure(content: bytes, marks_of: Callable[[str], int]) -> list[float]:
     return [
         len(hits),
         len(hits) / words,
+        distinct,
+        distinct / words,
         float(peak),
         *(np.count_nonzero(marks & int(mark)) / words for mark in _Mark),
         np.count_nonzero(marks[hits] & int(_Mark.OBFUSCATED)) / words,
