@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 _PROPOSALS = pa.schema([("id", pa.int64()), ("other", pa.int64()), ("cosine", pa.float64())])
 _COSINES_AT_ONCE = 1 << 21
+_WORTHWHILE_GAIN = 0.002
 
 
 @dataclass(frozen=True)
@@ -94,16 +95,19 @@ def build_graph(points: DataFrame, settings: DescentSettings) -> tuple[Neighbour
 def descend(points: DataFrame, graph: NeighbourGraph) -> NeighbourGraph:
     """Introduce the neighbours of each vector to one another, round after round.
 
-    The first round covers all vectors. Later ones cover those with a new neighbour within twice the threshold's angle,
-    since only such a neighbour can be linked to one of their links.
+    Rounds cover all vectors for as long as they give many a first link. After that they cover those with a new
+    neighbour within twice the threshold's angle, since only such a neighbour can be linked to one of their links.
     """
-    settings, reach = graph.settings, -math.inf
+    settings, cosine, linked_before = graph.settings, F.col("cosine"), -1
+    is_near = cosine >= 2 * settings.threshold**2 - 1
     for _ in range(settings.max_rounds):
-        is_news = F.col("fresh") & (F.col("cosine") >= reach)
-        if graph.rows.where(is_news).isEmpty():
+        with_link = F.count_distinct(F.when(cosine >= settings.threshold, F.col("id")))
+        linked, near_news = graph.rows.where(is_near).agg(with_link, F.count_if("fresh")).first()
+        covers_all = linked > (1 + _WORTHWHILE_GAIN) * linked_before
+        if not covers_all and not near_news:
             break
-        graph = compare_blocks(points, _neighbourhoods(graph.rows.withColumn("news", is_news), settings), graph, settings)
-        reach = 2 * settings.threshold**2 - 1
+        entries = graph.rows.withColumn("news", F.col("fresh") & (is_near | covers_all))
+        graph, linked_before = compare_blocks(points, _neighbourhoods(entries, settings), graph, settings), linked
     return graph
 
 
