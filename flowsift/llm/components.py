@@ -57,7 +57,8 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 def _is_flat(forest: DataFrame) -> bool:
     """Whether no node has two parents, and no parent has one of its own."""
     roles = forest.selectExpr("stack(2, node, 1, 0, root, 0, 1) as (id, parents, has_child)")
-    return roles.groupBy("id").agg((F.sum("parents") + F.max("has_child")).alias("roles")).where("roles > 1").count() == 0
+    counted = roles.groupBy("id").agg((F.sum("parents") + F.max("has_child")).alias("roles"))
+    return counted.where("roles > 1").count() == 0
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -40,7 +40,9 @@ def near_duplicate_vectors(
     """
     rows = embeddings.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).alias("vector"))
     rows, vector = rows.where(F.col("vec_id").isNotNull()), F.col("vector")
-    distinct = rows.where(_is_usable(vector)).groupBy(vector).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = rows.where(_is_usable(vector)).groupBy(vector).agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies")
+    )
     points = stored(distinct.withColumn("digest", _digest(vector)), "distinct-vectors")
 
     graph, recall = build_graph(points, settings)

@@ -57,7 +57,9 @@ def read_page(html: str) -> Page:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): _unescaped(double or single or bare) for name, double, single, bare in _ATTRIBUTE.findall(source)}
+    return {
+        name.lower(): _unescaped(double or single or bare) for name, double, single, bare in _ATTRIBUTE.findall(source)
+    }
 
 
 def _collapsed(text: str) -> str:

@@ -42,7 +42,7 @@ class Marginal:
 
 @dataclass(frozen=True)
 class Mix:
-    """``budget`` is the share of all tokens to keep. Raking stops once a sweep moves no probability by ``tolerance``."""
+    """``budget`` is the share of tokens to keep. Raking stops once a sweep moves no probability by ``tolerance``."""
 
     marginals: Sequence[Marginal]
     tokens: Column | str

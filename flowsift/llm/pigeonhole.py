@@ -34,7 +34,9 @@ class Layout:
 
     def histograms(self, fingerprints: np.ndarray) -> np.ndarray:
         """For every slice, how many of the fingerprints have each value there."""
-        return np.stack([np.bincount(_packed(fingerprints, bits), minlength=1 << _SLICE_BITS) for _, bits in self.slices()])
+        return np.stack(
+            [np.bincount(_packed(fingerprints, bits), minlength=1 << _SLICE_BITS) for _, bits in self.slices()]
+        )
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class ProbePlan:
         return cheapest_thresholds(count * shares.cumsum(axis=1) + PROBE_COST * probes[:, :, None])[0]
 
     def probes(self, fingerprints: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Partition number, keys and the fingerprints that look them up. A key is the partition's bits, left in place."""
+        """Partition number, keys and the fingerprints that look them up. A key is the partition's bits in place."""
         for number, (bits, thresholds) in enumerate(zip(self.layout.partitions, self.thresholds(fingerprints))):
             for radius in range(self.distance + 1):
                 askers = fingerprints[thresholds >= radius]
@@ -69,7 +71,7 @@ class ProbePlan:
 
 
 def choose_layout(together: np.ndarray, count: int, distance: int) -> Layout:
-    """Equal partitions of correlated bits, given how often each two bits are set ``together`` in ``count`` fingerprints.
+    """Equal partitions of correlated bits, given how often two bits are set ``together`` in ``count`` fingerprints.
 
     Correlated bits select poorly. Gathered in one partition, they leave the others selective, and the fingerprints
     that crowd there can do without it.

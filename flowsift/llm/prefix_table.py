@@ -26,7 +26,7 @@ class PrefixTable:
         self._history = cache(self._merge_history)
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[list[int]]:
-        """The ids of each text. What a text shares with the one before stays in the table, so sorted input is fastest."""
+        """The ids of each text. A prefix shared with the text before stays in the table, so sorting pays."""
         step, compatible = self._step, self._compatible
         previous, states, last_tokens = "", [""], [""]
         for text in texts:

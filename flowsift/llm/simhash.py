@@ -20,7 +20,7 @@ _HASHES_PER_STEP = 1 << 15
 
 @dataclass(frozen=True)
 class SimHashSettings:
-    """Documents link if their fingerprints differ in at most ``max_distance`` bits. ``bucket_rows`` only tunes the plan."""
+    """Fingerprints link if they differ in at most ``max_distance`` bits. ``bucket_rows`` only tunes the plan."""
 
     shingle_words: int = 3
     max_distance: int = 2

@@ -121,7 +121,7 @@ def _read_payload(response: Message, content_type: str | None) -> Page | None:
         text = payload.decode(declared[1].decode() if declared else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
         text = payload.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     return read_page(text) if is_html else Page(text)
 
 
