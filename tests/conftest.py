@@ -50,14 +50,40 @@ def workspace(spark: SparkSession, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
 
 
+@pytest.fixture
+def job_workspace(workspace: Workspace, monkeypatch: pytest.MonkeyPatch) -> Workspace:
+    """The workspace in which a ready-made job will save its outputs."""
+    monkeypatch.setattr(Workspace, "fresh", lambda *_: workspace)
+    return workspace
+
+
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Optional sample tables with nulls in every column, repeated rows and repeated keys."""
+    if not os.path.isdir(_sample_tables("odd")):
+        pytest.skip("the sample tables have no 'odd' folder")
+    return _sample_tables("odd")
 
 
 @pytest.fixture(scope="session")
