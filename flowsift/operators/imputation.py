@@ -1,12 +1,6 @@
-"""Filling gaps: numbers by chained regressions, text by the most frequent value.
+"""Filling gaps: numbers by chained regressions, text by the most frequent value."""
 
-Chained regression normally scans the table once per feature and sweep. But every step is linear, and treats all rows
-with the same gaps alike. The rows of one gap pattern can therefore be replaced by the triangular factor of their QR
-decomposition: at most one stand-in row per column, which gives the same least-squares fits at every step. One scan
-condenses the table to these stand-ins, and all sweeps run on them.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Self
 
 import numpy as np
@@ -15,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from flowsift.errors import TooLarge
-from flowsift.functions.arrays import group_indices, to_matrix, to_vectors
+from flowsift.functions.arrays import to_matrix, to_vectors
 from flowsift.functions.numeric import (
     array_of,
     double_literal,
@@ -27,20 +20,12 @@ from flowsift.functions.numeric import (
     quoted,
     with_expressions,
 )
-from flowsift.operators.bounded import collect_bounded
+from flowsift.operators.chained_regression import LOCAL_CELLS, fit_chain, replay
 from flowsift.operators.cleaning import MAX_MISSING_SHARE
 from flowsift.operators.profile import finite_cells, per_column
-from flowsift.session import checkpointed
 from flowsift.sources.artifacts import artifact
 
 SWEEPS = 10
-# Stand-in rows are collected only up to this many cells. Beyond it, each regression is a Spark job over them.
-LOCAL_CELLS = 2_000_000
-_TASK_BUFFER_ROWS = 20_000
-# Relative sizes under which a predictor is constant, predictors repeat each other, and a weight is noise.
-_CONSTANT_SPREAD = 1e-10
-_COLLINEAR_VARIANCE = 1e-13
-_NOISE = 1e-14
 
 
 @artifact
@@ -69,11 +54,11 @@ class Imputer:
         means = {name: usable[name].mean for name in columns if name in usable}
         sparse = [name for name in columns if name not in usable]
         chained = [name for name in means if usable[name].gaps]
-        targets = [chained.index(name) + 1 for name in sorted(chained, key=lambda name: usable[name].gaps)] * sweeps
-        if not targets:
+        sweep = [chained.index(name) + 1 for name in sorted(chained, key=lambda name: usable[name].gaps)]
+        if not sweep * sweeps:
             return cls(means, sparse, chained, [], np.zeros((0, len(chained) + 1)))
         rows = table.select(_centred_row(table, chained, means).alias("row"))
-        return cls(means, sparse, chained, targets, _fit_chain(rows, targets, local_cells // (len(chained) + 1)))
+        return cls(means, sparse, chained, sweep * sweeps, fit_chain(rows, sweep, sweeps, local_cells))
 
     def transform(self, table: DataFrame) -> DataFrame:
         """The usable features as doubles without gaps. One that was complete in training is filled by its mean."""
@@ -118,7 +103,8 @@ class Imputer:
         @F.arrow_udf("array<double>")
         def impute(rows: pa.Array) -> pa.Array:
             matrix = to_matrix(rows)
-            return to_vectors(np.where(np.isnan(matrix), _replay(matrix, steps), np.nan)[:, 1:] + means)
+            gaps = np.isnan(matrix)
+            return to_vectors(np.where(gaps, replay(np.nan_to_num(matrix), gaps, steps), np.nan)[:, 1:] + means)
 
         return impute(_centred_row(table, self.chained, self.means))
 
@@ -148,97 +134,3 @@ def _centred_row(table: DataFrame, columns: Sequence[str], means: dict[str, floa
         for name, value in finite_values(table, columns).items()
     ]
     return F.expr(array_of(["1D", *centred]))
-
-
-def _fit_chain(rows: DataFrame, targets: list[int], local_rows: int) -> np.ndarray:
-    stand_ins = _condensed(rows)
-    try:
-        matrix = to_matrix(collect_bounded(stand_ins, local_rows, "stand-in rows")["row"])
-    except TooLarge:
-        return _fit_chain_in_spark(checkpointed(stand_ins), targets)
-    gaps, current, weights = np.isnan(matrix), np.nan_to_num(matrix), []
-    for target in targets:
-        weights.append(_regression(current[~gaps[:, target]], target))
-        _fill_gaps(current, gaps, target, weights[-1])
-    return np.array(weights)
-
-
-def _fit_chain_in_spark(stand_ins: DataFrame, targets: list[int]) -> np.ndarray:
-    weights: list[np.ndarray] = []
-    for target in targets:
-        # Filled rows have no gaps left, so they condense to one factor with a row per column.
-        factor = _condensed(_observed_after(stand_ins, list(zip(targets, weights)), target))
-        weights.append(_regression(to_matrix(factor.toArrow()["row"]), target))
-    return np.array(weights)
-
-
-def _observed_after(rows: DataFrame, steps: list[tuple[int, np.ndarray]], target: int) -> DataFrame:
-    """The rows in which the target is observed, as the steps so far have filled them."""
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["row"])
-            yield pa.record_batch({"row": to_vectors(_replay(matrix[~np.isnan(matrix[:, target])], steps))})
-
-    return rows.mapInArrow(fill, "row array<double>")
-
-
-def _condensed(rows: DataFrame) -> DataFrame:
-    """Stand-in rows per gap pattern: first within each task, then across tasks."""
-    per_task = rows.mapInArrow(_condense_batches, "row array<double>")
-    return per_task.repartition(F.transform("row", F.isnan)).mapInArrow(_condense_batches, "row array<double>")
-
-
-def _condense_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[np.ndarray] = []
-    for batch in batches:
-        if batch.num_rows:
-            held = [_condense(np.vstack([*held, to_matrix(batch["row"])]))]
-        if held and len(held[0]) > _TASK_BUFFER_ROWS:
-            yield pa.record_batch({"row": to_vectors(held.pop())})
-    if held:
-        yield pa.record_batch({"row": to_vectors(held.pop())})
-
-
-def _condense(rows: np.ndarray) -> np.ndarray:
-    gaps = np.isnan(rows)
-    patterns = np.packbits(gaps, axis=1)
-    parts = []
-    for members in group_indices(patterns.view(f"S{patterns.shape[1]}").ravel()):
-        part = rows[members]
-        if len(part) > rows.shape[1]:
-            part = np.where(gaps[members[0]], np.nan, np.linalg.qr(np.nan_to_num(part), mode="r"))
-        parts.append(part)
-    return np.vstack(parts)
-
-
-def _regression(rows: np.ndarray, target: int) -> np.ndarray:
-    """Least-squares weights of the other entries for ``target``; among equal fits, the smallest once standardised."""
-    # Entry 0 is the intercept. Stand-in rows hold other numbers there than 1, so centring is a projection.
-    intercept = rows[:, 0]
-    means = intercept @ rows / (intercept @ intercept)
-    centred = rows - np.outer(intercept, means)
-    products = centred.T @ centred
-    size, spread = np.linalg.norm(rows, axis=0), np.sqrt(products.diagonal())
-    usable = spread > _CONSTANT_SPREAD * size
-    usable[target] = False
-
-    scale = np.divide(1, spread, where=usable, out=np.zeros(len(spread)))
-    inverse = np.linalg.pinv(products * np.outer(scale, scale), _COLLINEAR_VARIANCE, hermitian=True)
-    weights = scale * (inverse @ (scale * products[target]))
-    weights[0] = means[target] - means @ weights
-    # Weights that are mere arithmetic noise would turn a whole mean into a fraction.
-    return np.where(np.abs(weights) * size > _NOISE * size[target], weights, 0.0)
-
-
-def _fill_gaps(current: np.ndarray, gaps: np.ndarray, target: int, weights: np.ndarray) -> None:
-    rows = np.flatnonzero(gaps[:, target])
-    # A row-wise sum, unlike a matrix product, gives equal rows equal results wherever they stand in the batch.
-    current[rows, target] = (current[rows] * weights).sum(axis=1)
-
-
-def _replay(rows: np.ndarray, steps: list[tuple[int, np.ndarray]]) -> np.ndarray:
-    gaps, current = np.isnan(rows), np.nan_to_num(rows)
-    for target, weights in steps:
-        _fill_gaps(current, gaps, target, weights)
-    return current

@@ -3,8 +3,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from flowsift.operators import chained_regression
 from flowsift.operators.imputation import Imputer, MostFrequent
 from flowsift.queries import cleaning
+from flowsift.schema import FEATURES
+from flowsift.sources.tables import read_table
 from tests.helpers import INF, NAN, frame, load, rows_of
 
 
@@ -21,7 +24,8 @@ def impute_row_by_row(training: pd.DataFrame, new: pd.DataFrame, sweeps: int = 1
         known = fitted[~fitted_gaps[:, target]]
         used = (np.ptp(known, axis=0) > 0) & (np.arange(len(names)) != target)
         centre, scale = known.mean(axis=0), known[:, used].std(axis=0)
-        slopes = np.linalg.lstsq((known - centre)[:, used] / scale, (known - centre)[:, target], rcond=1e-10)[0] / scale
+        known = known - centre
+        slopes = np.linalg.lstsq(known[:, used] / scale, known[:, target], rcond=1e-13**0.5)[0] / scale
         for table, gaps in ((fitted, fitted_gaps[:, target]), (applied, applied_gaps[:, target])):
             table[gaps, target] = centre[target] + (table[gaps] - centre)[:, used] @ slopes
     filled = pd.DataFrame(applied, new.index, names).where(applied_gaps) / deviations(training)[names]
@@ -44,8 +48,21 @@ def test_the_sample_flows_are_filled_as_by_the_textbook_loop(spark, typical_dir)
     assert_same_fills(cleaning.impute_new_flows(spark, typical_dir), flows, impute_row_by_row(flows, new_flows))
 
 
-@pytest.mark.parametrize("local_cells", [10**6, 0], ids=["stand-ins collected", "stand-ins left in Spark"])
-def test_copies_constants_and_offsets_among_the_predictors(spark, scattered, local_cells):
+def test_gaps_in_nearly_all_features_are_filled_alike_however_the_rows_are_dealt(spark, odd_dir):
+    flows = load(odd_dir, "flows").select_dtypes("number")
+    expected, dealt = impute_row_by_row(flows, flows), read_table(spark, odd_dir, "flows").repartition(3)
+    for cells in (
+        cleaning.impute_iterative(spark, odd_dir), Imputer.fit(dealt, FEATURES).filled_cells(dealt, ["flow_id"])
+    ):
+        found = cells.toPandas().set_index(cells.columns[:2])["imputed_value"].sort_index()
+        is_same = np.isclose(found.div(deviations(flows), level=1), expected, atol=1e-6, rtol=1e-6)
+        # The loop itself changes in a few cells when its rows are reordered.
+        assert np.count_nonzero(~is_same) <= 5
+
+
+@pytest.mark.parametrize("local_cells", [10**6, 150], ids=["one scan", "a scan per run of steps"])
+def test_copies_constants_and_offsets_among_the_predictors(spark, scattered, monkeypatch, local_cells):
+    monkeypatch.setattr(chained_regression, "_TASKS_PER_MERGE", 4)
     random = np.random.default_rng(6)
     base = random.normal(size=(800, 3)) @ random.normal(size=(3, 3))
     table = pd.DataFrame(base * [1, 1, 1e8] + [0, 1e6, 0], columns=list("abc")).assign(constant=5.0, sparse=1.0)
