@@ -22,15 +22,20 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: str, max_rows: int = BROADCAST_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_from: str,
+    max_rows: int = BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join a table with one row per key onto rows in which a single key may dominate.
+    """Join a table with one row per key onto rows in which a single key may dominate.
 
     A lookup that proves small is broadcast. A larger one is shuffled, every key salted by the ``salt_from`` column.
     """
     head = lookup.limit(max_rows + 1).toArrow()
     if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(keys))
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(keys), how)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(salt_from), F.lit(_SALTS)))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted_rows.join(salted_lookup, [*keys, "_salt"]).drop("_salt")
+    return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")

@@ -1,14 +1,13 @@
 """Places, row numbers and running totals that never sort a large group in one task."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.arrays import group_rows
 from flowsift.functions.numeric import array_of
 from flowsift.operators.bounded import collect_bounded, join_lookup
 from flowsift.session import checkpointed
@@ -51,41 +50,48 @@ def with_row_index(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, in
     return sliced.withColumn("row_index", start + F.col("_offset")).drop("_slice", "_offset"), starts[-1]
 
 
+def with_slice(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add how many of the distinct, finite ``cuts`` a numeric column reaches, found by binary search."""
+    inner = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
+    if not inner:
+        return rows.withColumn(name, F.lit(0))
+    sliced = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_cut_by", outputCol=name, handleInvalid="keep")
+    # Adding zero turns -0.0, which the search would place below 0.0, into 0.0.
+    found = sliced.transform(rows.withColumn("_cut_by", F.col(column) + 0.0))
+    return found.withColumn(name, F.col(name).cast("int")).drop("_cut_by")
+
+
+def even_cuts(rows: DataFrame, column: str, slices: int) -> list[float]:
+    """Values that cut a numeric column into slices of about equal size."""
+    fractions = [number / slices for number in range(1, slices + 1)]
+    return rows.stat.approxQuantile(column, fractions, 0.1 / slices)[:-1]
+
+
 def with_running_totals(rows: DataFrame, within: Sequence[str], descending: str, counts: Sequence[str]) -> DataFrame:
     """Add ``running_<count>`` (down to and including the row) and ``total_<count>`` for bigint columns, per group.
 
     ``descending`` must be unique within a group. All groups are cut into the same range slices, so no group's size
-    matters. A slice sums its own rows, and then gets the totals of the slices before it added. The checkpoint pins
-    the sampled slice borders, on which the two steps must agree.
+    matters. A window sums the rows of a slice, and the totals of the slices before it are added.
     """
-
-    def sum_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = {}
-        for batch in batches:
-            sums = np.stack([batch[name].to_numpy() for name in counts])
-            for group, members in group_rows(batch.select(within)):
-                sums[:, members] = so_far.get(group, 0) + sums[:, members].cumsum(axis=1)
-                so_far[group] = sums[:, members[-1:]]
-            yield pa.record_batch([*batch.columns, *sums], names=[*batch.column_names, *running])
-
-    running = [f"running_{name}" for name in counts]
-    ranges = rows.repartitionByRange(F.desc(descending)).sortWithinPartitions(F.desc(descending))
-    ranges = ranges.withColumn("_slice", F.spark_partition_id())
-    summed_schema = ranges.withColumns(dict.fromkeys(running, F.lit(0).cast("long"))).schema
-    sliced = checkpointed(ranges.mapInArrow(sum_slice, summed_schema))
+    rows = checkpointed(rows)
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = with_slice(rows, descending, even_cuts(rows, descending, slices), "_slice")
 
     slice_keys, group = [*within, "_slice"], Window.partitionBy(*within)
+    higher = group.orderBy(F.desc("_slice"))
     offsets = (
         sliced.groupBy(*slice_keys)
         .agg(*[F.sum(name).alias(name) for name in counts])
         .select(
             *slice_keys,
-            *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_before_{name}") for name in counts],
+            *[(F.sum(name).over(higher) - F.col(name)).alias(f"_before_{name}") for name in counts],
             *[F.sum(name).over(group).alias(f"total_{name}") for name in counts],
         )
     )
-    return join_lookup(sliced, offsets, slice_keys, descending, _MAX_SLICES).select(
+    in_slice = Window.partitionBy(*slice_keys).orderBy(F.desc(descending)).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumns({f"_own_{name}": F.sum(name).over(in_slice) for name in counts})
+    return join_lookup(summed, offsets, slice_keys, descending, _MAX_SLICES).select(
         *rows.columns,
-        *[(F.col(f"running_{name}") + F.col(f"_before_{name}")).alias(f"running_{name}") for name in counts],
+        *[(F.col(f"_own_{name}") + F.col(f"_before_{name}")).alias(f"running_{name}") for name in counts],
         *[f"total_{name}" for name in counts],
     )

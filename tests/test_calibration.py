@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from flowsift.learning import calibration
 from flowsift.operators.metrics import with_labels
@@ -55,3 +56,13 @@ def test_a_model_without_labelled_samples_is_only_rescaled(spark, limit):
     scores = frame(spark, sample_id=[1], model=["new"], classes=[["b", "a"]], probabilities=[[0.125, 0.375]])
     steps = spark.sql("SELECT 'old' AS model, 'a' AS class_name, 0D AS low, 1D AS high, 2L AS rows, 1L AS hits")
     assert calibration.calibrate_scores(scores, steps, limit).first().calibrated == [0.25, 0.75]
+
+
+def test_scores_near_zero_are_spread_over_all_tasks_of_the_join(spark, scattered):
+    group = ("'m' AS model", "'a' AS class_name")
+    cells = spark.range(9_000).selectExpr("id AS sample_id", *group, "if(id % 10 = 0, id / 9000, 0D) AS score")
+    steps = spark.range(50).selectExpr(*group, "id / 50 AS low", "id / 50 AS high", "50L AS rows", "id AS hits")
+    joined = calibration.with_line_segments(cells, steps)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9_000 and max(sizes) < 2 * 9_000 / 8
+    assert joined.where("score < line.x OR score >= line.end").isEmpty()
