@@ -52,6 +52,16 @@ class BoxedTree(NamedTuple):
     def empty(cls, tree: Trees, width: int) -> Self:
         return cls(tree, np.full((len(tree.levels), width), np.inf), np.full((len(tree.levels), width), -np.inf))
 
+    @classmethod
+    def of_regions(cls, tree: Trees, width: int) -> Self:
+        """The boxes that the splits alone mark out. They hold any point that the tree sends there."""
+        lows, highs = np.full((len(tree.levels), width), -np.inf), np.full((len(tree.levels), width), np.inf)
+        for node in np.flatnonzero(tree.is_split):
+            (below, above), feature = tree.children[node], tree.features[node]
+            lows[[below, above]], highs[[below, above]] = lows[node], highs[node]
+            highs[below, feature] = lows[above, feature] = tree.thresholds[node]
+        return cls(tree, lows, highs)
+
     def add(self, points: np.ndarray, leaves: np.ndarray) -> None:
         """Widen the leaves' boxes to hold their points."""
         order = np.argsort(leaves)

@@ -5,11 +5,12 @@ neighbours can be, and then visits only the cells whose bounding box lies within
 sample and only decide how work is shared; the boxes come from all rows, so the result is exact.
 
 Crowded cells are tamed twice. Of identical flows only the few with the smallest ids can be anyone's neighbours, so
-the others are not searched (they still search). What remains is cut into shards of bounded size.
+the others are not searched (they still search). What remains is cut into further levels of cells; see
+``crowded_cells``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +23,16 @@ from flowsift.functions.arrays import to_matrix, to_vectors
 from flowsift.functions.kd_tree import BoxedTree, nearest_points, split_space
 from flowsift.functions.randomness import random_fraction
 from flowsift.functions.trees import Trees
-from flowsift.operators.bounded import collect_bounded
+from flowsift.operators.bounded import collect_bounded, join_lookup
+from flowsift.operators.crowded_cells import POINT, QUERY, split_crowded
+from flowsift.operators.labels import label_code
 from flowsift.operators.ordering import top
 from flowsift.schema import FLOW_ID, LABEL
-from flowsift.session import checkpointed
+from flowsift.session import checkpointed, stored
 from flowsift.sources.tables import small_table
 
-_MAX_CELLS = 8_192
+# The boxes of the first level travel with every task. Larger tables get further levels instead of more of them.
+_FIRST_LEVEL_CELLS = 8_192
 _SAMPLE_ROWS_PER_CELL = 32
 _SEARCH_RESULT = f"""
     {FLOW_ID} long, {LABEL} string, features array<double>, reach double, other_cells array<long>,
@@ -49,6 +53,10 @@ class NeighbourSearch:
     cell_rows: int = 8_000
     shard_rows: int = 100_000
 
+    def __post_init__(self):
+        if self.shard_rows < 4 * (self.count + 1):
+            raise ValueError("a shard must hold several times the neighbours that are wanted")
+
 
 def nearest_neighbours(flows: DataFrame, is_query: Column, search: NeighbourSearch) -> DataFrame:
     """The nearest other flows of every flow that ``is_query``, by Euclidean distance; ties go to the smaller id.
@@ -62,24 +70,63 @@ def nearest_neighbours(flows: DataFrame, is_query: Column, search: NeighbourSear
     def cell_of(features: pa.Array) -> pa.Array:
         return pa.array(tree.leaves(to_matrix(features))[0])
 
-    located = checkpointed(
-        flows.select(FLOW_ID, LABEL, "features", is_query.alias("is_query"), cell_of("features").alias("cell"))
-    )
-    cells, point_counts, query_counts = _measure_cells(located, tree)
+    located = _located(flows, is_query, cell_of("features"))
+    return _search(located, search, *_measure_cells(located, tree))
+
+
+def nearest_of_same_label(
+    flows: DataFrame, is_query: Column, labels: Sequence[str], search: NeighbourSearch
+) -> DataFrame:
+    """Like ``nearest_neighbours``, within each of the given labels. A label is a cell that no query leaves."""
+    located = _located(flows.where(F.col(LABEL).isin(list(labels))), is_query, label_code(labels).cast("long"))
+    counts = located.groupBy("cell").agg(F.count("*"), F.count_if("is_query")).collect()
+    return _search(located, search, None, *({row.cell: row[index] for row in counts} for index in (1, 2)))
+
+
+def _located(flows: DataFrame, is_query: Column, cell: Column) -> DataFrame:
+    return stored(flows.select(FLOW_ID, LABEL, "features", is_query.alias("is_query"), cell.alias("cell")), "located")
+
+
+def _search(
+    located: DataFrame,
+    search: NeighbourSearch,
+    cells: BoxedTree | None,
+    point_counts: dict[int, int],
+    query_counts: dict[int, int],
+) -> DataFrame:
+    """A query bounds its reach in its own cell, or in a random part of it if that is crowded, and then travels."""
     points, point_counts = _without_surplus_copies(located.drop("is_query"), point_counts, search)
+    crowded = max(point_counts.values(), default=0) > search.shard_rows
+    points = points.withColumns({"role": F.lit(POINT), "reach": F.lit(0.0)})
+
+    def with_points(queries: DataFrame) -> DataFrame:
+        return points.unionByName(queries.withColumn("role", F.lit(QUERY)).select(points.columns))
+
+    def sizes(queries: dict[int, int]) -> DataFrame:
+        rows = [(cell, point_counts[cell], count) for cell, count in queries.items() if count]
+        return F.broadcast(small_table(located.sparkSession, rows, "cell long, points long, queries long"))
+
+    home = with_points(located.where("is_query").withColumn("reach", F.lit(math.inf))).join(sizes(query_counts), "cell")
+    is_drawn = random_fraction("home", FLOW_ID) * F.col("points") < search.shard_rows
+    at_home = checkpointed(_search_cells(home.where((F.col("role") == QUERY) | is_drawn), search, cells))
 
-    queries = located.where("is_query").withColumn("reach", F.lit(math.inf))
-    at_home = checkpointed(_search_cells(points, point_counts, queries, query_counts, search, cells))
     visits = at_home.withColumn("cell", F.explode("other_cells"))
-    abroad = _search_cells(points, point_counts, visits, _cell_counts(visits), search, None)
-    found = at_home.unionByName(abroad).select(FLOW_ID, LABEL, F.inline("neighbours"))
-    return top(found, search.count, ["distance", "neighbour_flow_id"], within=[FLOW_ID])
+    if crowded:
+        rows = split_crowded(with_points(visits), search.shard_rows)
+        counts = (
+            F.count_if(F.col("role") == role).alias(name) for role, name in ((POINT, "points"), (QUERY, "queries"))
+        )
+        rows = join_lookup(rows, rows.groupBy("cell").agg(*counts).where("queries > 0"), ["cell"], FLOW_ID)
+    else:
+        rows = with_points(visits).join(sizes(_cell_counts(visits)), "cell")
+    found = at_home.unionByName(_search_cells(rows, search, None)).select(FLOW_ID, LABEL, F.inline("neighbours"))
+    return top(found.distinct() if crowded else found, search.count, ["distance", "neighbour_flow_id"], [FLOW_ID])
 
 
 def _cell_tree(flows: DataFrame, search: NeighbourSearch) -> Trees:
     total = max(flows.count(), 1)
     leaf_size = max(_SAMPLE_ROWS_PER_CELL, 2 * (search.count + 1))
-    wanted = leaf_size * min(math.ceil(total / search.cell_rows), _MAX_CELLS)
+    wanted = leaf_size * min(math.ceil(total / search.cell_rows), _FIRST_LEVEL_CELLS)
     drawn = flows.where(random_fraction("cells", FLOW_ID) < wanted / total).select("features")
     sample = to_matrix(collect_bounded(drawn, 2 * wanted + 1_000, "sampled flows")["features"])
     # Every cell holds enough sampled flows to give its queries a finite reach.
@@ -132,48 +179,24 @@ def _without_surplus_copies(
     return points.where(~is_crowded).unionByName(kept), counts | _cell_counts(kept)
 
 
-def _search_cells(
-    points: DataFrame,
-    point_counts: dict[int, int],
-    queries: DataFrame,
-    query_counts: dict[int, int],
-    search: NeighbourSearch,
-    onward: BoxedTree | None,
-) -> DataFrame:
-    """Bring each shard of a cell's queries together with each shard of its points, and search there."""
-    shard_counts = []
-    for cell, count in query_counts.items():
-        # Points are copied to every query shard, so those are small only where the points are few.
-        queries_per_shard = min(max(point_counts[cell], search.cell_rows), search.shard_rows)
-        if count:
-            point_shards = math.ceil(point_counts[cell] / search.shard_rows)
-            shard_counts.append((cell, point_shards, math.ceil(count / queries_per_shard)))
-    shards = small_table(points.sparkSession, shard_counts, "cell long, point_shards int, query_shards int")
-
-    def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Both sides of the cogroup stem from one table; the aliases keep their columns apart.
-        return rows.join(F.broadcast(shards), "cell").selectExpr(
-            *[f"{name} AS {name}" for name in rows.columns],
-            f"pmod(hash({FLOW_ID}), {own}_shards) AS {own}_shard",
-            f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard",
-        )
+def _search_cells(rows: DataFrame, search: NeighbourSearch, onward: BoxedTree | None) -> DataFrame:
+    """Bring each shard of a cell's queries together with a copy of its points, and search there."""
+    # Points are copied to every shard, so shards are small only where the points are few.
+    shard_rows = F.least(F.greatest("points", F.lit(search.cell_rows)), F.lit(search.shard_rows))
+    shards = F.ceil(F.col("queries") / shard_rows)
+    own_shard, all_shards = F.array(F.pmod(F.xxhash64(FLOW_ID), shards)), F.sequence(F.lit(0), shards - 1)
+    dealt = rows.withColumn("shard", F.explode(F.when(F.col("role") == QUERY, own_shard).otherwise(all_shards)))
 
-    def search_shard(key: tuple[pa.Scalar, ...], shard_points: pa.Table, shard_queries: pa.Table) -> pa.Table:
-        cell, point_shard, _ = (part.as_py() for part in key)
-        # Any shard's neighbours bound the reach, and only one may send the query on, or it would arrive twice.
-        return _search_shard(cell, shard_points, shard_queries, search, None if point_shard else onward)
+    def search_shard(shard: pa.Table) -> pa.Table:
+        return _search_shard(shard, search, onward)
 
-    block = ("cell", "point_shard", "query_shard")
-    askers = sharded(queries.select(FLOW_ID, LABEL, "features", "cell", "reach"), "query", "point").groupBy(*block)
-    return sharded(points, "point", "query").groupBy(*block).cogroup(askers).applyInArrow(search_shard, _SEARCH_RESULT)
+    return dealt.groupBy("cell", "shard").applyInArrow(search_shard, _SEARCH_RESULT)
 
 
-def _search_shard(
-    own_cell: int, points: pa.Table, queries: pa.Table, search: NeighbourSearch, onward: BoxedTree | None
-) -> pa.Table:
-    """Each query's neighbours among these points and, given the ``onward`` cells, where else it must look."""
-    points = points.sort_by(FLOW_ID)
-    asking = to_matrix(queries["features"])
+def _search_shard(shard: pa.Table, search: NeighbourSearch, onward: BoxedTree | None) -> pa.Table:
+    """Each query's neighbours among a shard's points, and the cells where it must still look."""
+    points, queries = (shard.filter(pc.equal(shard["role"], role)) for role in (POINT, QUERY))
+    points, asking, own_cell = points.sort_by(FLOW_ID), to_matrix(queries["features"]), shard["cell"][0].as_py()
     own_rows = pc.index_in(queries[FLOW_ID], points[FLOW_ID]).fill_null(-1).to_numpy()
     rows, squares = nearest_points(
         to_matrix(points["features"]), asking, own_rows, search.count, queries["reach"].to_numpy(), search.slack
@@ -185,7 +208,10 @@ def _search_shard(
     )
 
     reach = squares[:, -1].copy()
-    travellers, destinations = _trips(onward, own_cell, asking, reach, search.slack)
+    trips = _trips(onward, own_cell, asking, reach, search.slack)
+    if shard["points"][0].as_py() > search.shard_rows:
+        trips = np.hstack([trips, [np.arange(len(asking)), np.full(len(asking), own_cell)]])
+    travellers, destinations = trips
     trip_counts = np.bincount(travellers, minlength=len(asking))
     return pa.table(
         {
@@ -202,7 +228,7 @@ def _search_shard(
 def _trips(cells: BoxedTree | None, own_cell: int, queries: np.ndarray, reach: np.ndarray, slack: float) -> np.ndarray:
     """A column of (query, cell) for every other cell within a query's reach."""
     trips = [np.empty((2, 0), dtype=np.int64)]
-    if cells is not None:
+    if cells is not None and len(queries):
         for cell, visitors in cells.leaves_in_reach(queries, reach, slack):
             if cell != own_cell:
                 trips.append(np.stack([visitors, np.full(len(visitors), cell)]))

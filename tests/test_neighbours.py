@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.arrays import to_vectors
 from flowsift.functions.kd_tree import nearest_points
-from flowsift.operators.neighbours import NeighbourSearch, nearest_neighbours
+from flowsift.operators.crowded_cells import POINT, QUERY, split_crowded
+from flowsift.operators.neighbours import NeighbourSearch, nearest_neighbours, nearest_of_same_label
 from flowsift.operators.oversampling import Oversampling, oversampling_plan, synthetic_flows
 from flowsift.queries import balancing
 from flowsift.schema import FEATURES
@@ -47,7 +48,7 @@ def test_a_heap_of_copies_within_a_cell_is_not_compared_pair_by_pair():
     assert rows[:2].tolist() == [[1, 2], [0, 2]] and (rows[2:] == [0, 1]).all()
 
 
-@pytest.mark.parametrize("shard_rows", [10_000, 60], ids=["whole cells", "sharded cells"])
+@pytest.mark.parametrize("shard_rows", [10_000, 60], ids=["whole cells", "split cells"])
 def test_the_distributed_search_is_exact_when_a_third_of_the_flows_are_copies(spark, scattered, shard_rows):
     random = np.random.default_rng(8)
     points = np.floor(random.exponential([3, 10, 100], (1_500, 3)))
@@ -59,6 +60,28 @@ def test_the_distributed_search_is_exact_when_a_third_of_the_flows_are_copies(sp
     assert neighbours == brute_force(points, range(0, 1_500, 2), 5).ravel().tolist()
 
 
+def test_a_label_too_large_for_one_task_is_searched_exactly_over_several_levels(spark):
+    points = np.floor(np.random.default_rng(9).exponential([30, 100], (1_500, 2)))
+    labels = ["large"] * 1_490 + ["small"] * 10
+    flows = frame(spark, flow_id=np.arange(1_500), label=labels, features=to_vectors(points))
+    found = nearest_of_same_label(flows, F.lit(True), ["large", "small"], NeighbourSearch(3, shard_rows=80))
+    expected = [*brute_force(points[:1_490], range(1_490), 3), *brute_force(points[1_490:], range(10), 3) + 1_490]
+    assert [row[2] for row in rows_of(found, "flow_id", "place", "neighbour_flow_id")] == np.ravel(expected).tolist()
+
+
+@pytest.mark.parametrize("count", [1_000, 16_000])
+def test_splitting_a_crowded_cell_moves_rows_in_proportion_to_its_size(spark, count):
+    points = to_vectors(np.random.default_rng(10).random((count, 2)))
+    rows = frame(
+        spark, flow_id=np.arange(count), features=points
+    ).withColumns({"cell": F.lit(0), "reach": F.lit(2 / count)})
+    cells = split_crowded(
+        rows.withColumn("role", F.explode(F.lit([POINT, QUERY]))), 400
+    ).groupBy("role", "cell").count()
+    sizes = cells.toPandas().groupby("role")["count"]
+    assert sizes.max()[POINT] <= 400 and sizes.sum()[POINT] == count <= sizes.sum()[QUERY] < 2 * count
+
+
 def test_fewer_flows_than_neighbours(spark):
     flows = frame(spark, flow_id=[1, 2, 3], label=["a", "b", "a"], features=[[0.0], [3.0], [0.0]])
     found = nearest_neighbours(flows, F.col("flow_id") == 1, NeighbourSearch())
