@@ -31,8 +31,8 @@ from flowsift.operators.sampling import PartSizes, holdout_division, stratified_
 from flowsift.plans import outputs
 from flowsift.plans.presets import Preset
 from flowsift.schema import FLOW_ID, LABEL
-from flowsift.session import checkpointed, run_concurrently
-from flowsift.sources.tables import small_table
+from flowsift.session import run_concurrently, stored
+from flowsift.sources.tables import parquet_options, small_table
 from flowsift.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def prepare(workspace: Workspace, flows: DataFrame, preset: Preset) -> DataFrame
     parsing = ParseNumbers(feature_columns(distinct, StringType))
     imputer = Imputer.fit(parsing.transform(distinct.where(is_fitted_on)), raw_features)
     deriving = [Align(raw_features), parsing, imputer, *([Ratios(), DegreeTwo()] if preset.engineered else [])]
-    derived = checkpointed(apply_steps(distinct, deriving))
+    derived = _stored_flows(apply_steps(distinct, deriving))
     features, capping = feature_columns(derived), []
     if features and preset.engineered:
         features = useful_columns(derived.where(is_fitted_on), features)
@@ -72,8 +72,9 @@ def prepare(workspace: Workspace, flows: DataFrame, preset: Preset) -> DataFrame
     workspace.save(outputs.IMPUTER, imputer)
     workspace.save(outputs.PREPARATION_STEPS, deriving + finishing)
     workspace.save(outputs.CLASSES, classes)
+    (last_id,) = flows.agg(F.max(FLOW_ID)).first()
     jobs = [
-        lambda: _save_training_table(workspace, prepared.where(~is_test), division.sizes, preset),
+        lambda: _save_training_table(workspace, prepared.where(~is_test), division.sizes, preset, last_id),
         lambda: workspace.save_table(outputs.TEST, _with_code(prepared.where(is_test), classes)),
     ]
     if preset.engineered:
@@ -122,24 +123,30 @@ def build_feature_table(workspace: Workspace, flows: DataFrame) -> DataFrame:
 
 
 def _distinct_labelled(flows: DataFrame) -> DataFrame:
-    return checkpointed(deduplicate(labelled(flows)).drop("copies"))
+    return _stored_flows(deduplicate(labelled(flows)).drop("copies"))
+
+
+def _stored_flows(flows: DataFrame) -> DataFrame:
+    return stored(flows, "flows", parquet_options(flows))
 
 
 def _with_code(flows: DataFrame, classes: list[str]) -> DataFrame:
     return flows.withColumn("label_code", label_code(classes))
 
 
-def _save_training_table(workspace: Workspace, train: DataFrame, sizes: PartSizes, preset: Preset) -> DataFrame:
-    """Oversample, thin out for a trial run, and save. Returns the class counts before thinning."""
+def _save_training_table(
+    workspace: Workspace, train: DataFrame, sizes: PartSizes, preset: Preset, last_id: int
+) -> DataFrame:
+    """Oversample with ids above ``last_id``, thin out for a trial run, and save. Returns the counts before thinning."""
     targets = {label: train_rows for label, (_, train_rows) in sizes.items()}
     if preset.oversampling:
-        train, features = checkpointed(train), feature_columns(train)
+        features = feature_columns(train)
         targets |= dict(oversampling_plan(train, preset.oversampling).select(LABEL, "target_rows").collect())
-        synthetic = SinglePrecision(features).transform(synthetic_flows(train, features, preset.oversampling))
+        synthetic = SinglePrecision(features).transform(synthetic_flows(train, features, preset.oversampling, last_id))
         train = train.unionByName(synthetic.selectExpr(*map(quoted, train.columns)))
     train = _with_code(train, list(sizes))
     if preset.train_share < 1:
-        train = checkpointed(train)
+        train = _stored_flows(train)
         workspace.save_table(outputs.TRAIN, stratified_sample(train, preset.train_share))
     else:
         train = workspace.save_table(outputs.TRAIN, train)
