@@ -1,7 +1,8 @@
 """What all fitted classifiers share, and how they are applied to a DataFrame."""
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import Protocol
+from dataclasses import field
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -73,12 +74,16 @@ class SoftVote:
 
 @artifact
 class Detector:
-    """All that scoring needs, saved as one unit, so that new flows are prepared exactly as the training flows were."""
+    """All that scoring needs, saved as one unit, so that new flows are prepared exactly as the training flows were.
+
+    ``settings`` says how the classifier was fitted.
+    """
 
     classifier: Classifier
     feature_names: list[str]
     classes: list[str]
     steps: Sequence[Step] = ()
+    settings: dict[str, Any] = field(default_factory=dict)
 
     def score(self, flows: DataFrame) -> DataFrame:
         """The flows, unchanged, with ``predicted_attack_type`` and ``confidence``. Works on streams too."""

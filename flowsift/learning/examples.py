@@ -48,7 +48,9 @@ class Examples:
             FLOW_ID, LABEL, label_code(classes).alias("label_code"), feature_vector(flows, names).alias("features")
         )
         counts = [sizes.get(label, 0) for label in classes]
-        return cls(checkpointed(rows), rows.select(FLOW_ID, LABEL), names, classes, counts)
+        # MLlib draws its bootstrap samples by row position. Pinning the layout here makes every later fit repeatable.
+        laid_out = rows.repartition(task_count(flows.sparkSession, sum(counts)), FLOW_ID).sortWithinPartitions(FLOW_ID)
+        return cls(checkpointed(laid_out), rows.select(FLOW_ID, LABEL), names, classes, counts)
 
     @property
     def spark(self) -> SparkSession:

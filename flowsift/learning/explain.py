@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsift.functions.arrays import to_matrix, to_vectors
 from flowsift.functions.numeric import name_at_position
@@ -18,6 +19,7 @@ from flowsift.learning.examples import Examples, task_count
 from flowsift.learning.screening import Screened, by_importance, named_importances
 from flowsift.operators.labels import class_at
 from flowsift.operators.metrics import SMALLEST_PROBABILITY
+from flowsift.operators.ordering import with_row_index
 from flowsift.operators.profile import covering, per_column
 from flowsift.schema import FLOW_ID, LABEL, SEED
 from flowsift.sources.tables import small_table
@@ -25,7 +27,11 @@ from flowsift.sources.tables import small_table
 TOP_FEATURES = 20
 EXPLAINED_FLOWS = 1_000
 BACKGROUND_FLOWS = 100
-_EXPLAINED_PER_STEP = 1_000
+_EXPLAINED_PER_STEP = 2_500
+_SHAPLEY_SUMS = pa.schema(
+    {"position": pa.int32(), "code": pa.int32(), "rows": pa.int64()}
+    | dict.fromkeys(("absolute", "signed", "base", "output"), pa.float64())
+)
 
 
 def top_importances(
@@ -43,8 +49,8 @@ def top_importances(
 def permutation_importance(model: Classifier, test: Examples, seed: int = SEED) -> DataFrame:
     """Per feature, the log loss on all test rows before and after its values alone are permuted at random.
 
-    One shuffle puts the rows in random order. Permuting a feature within a batch then gives each row the value of a
-    random row of the whole set, so all features share that shuffle.
+    The rows are numbered in a seeded random order, and each takes its values from the next, the last from the first.
+    That permutes a feature over the whole set, whatever the partitions and batches, and one join serves all features.
     """
 
     def losses(features: np.ndarray, codes: np.ndarray) -> float:
@@ -54,20 +60,21 @@ def permutation_importance(model: Classifier, test: Examples, seed: int = SEED)
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features, codes = to_matrix(batch["features"]).copy(), batch["label_code"].to_numpy()
-            random = np.random.default_rng([seed, abs(batch["key"][0].as_py())])
             shuffled = []
-            for column in features.T:
+            for column, donated in zip(features.T, to_matrix(batch["donated"]).T):
                 original = column.copy()
-                random.shuffle(column)
+                column[:] = donated
                 shuffled.append(losses(features, codes))
                 column[:] = original
             yield pa.record_batch({"rows": [len(codes)], "baseline": [losses(features, codes)], "shuffled": [shuffled]})
 
+    keyed = test.rows.select("features", "label_code", random_key("permutation", FLOW_ID, seed=seed).alias("key"))
+    numbered, count = with_row_index(keyed, ["key"])
+    donors = numbered.selectExpr(f"pmod(row_index - 1, {max(count, 1)}) AS row_index", "features AS donated")
     tasks = task_count(test.spark, test.size * len(test.feature_names))
     sums = (
-        test.rows.select("features", "label_code", random_key("permutation", FLOW_ID, seed=seed).alias("key"))
-        .repartition(tasks, "key")
-        .sortWithinPartitions("key")
+        numbered.repartition(tasks, "row_index")
+        .join(donors.repartition(tasks, "row_index"), "row_index")
         .mapInArrow(rescore, "rows long, baseline double, shuffled array<double>")
         .select("rows", "baseline", F.posexplode("shuffled").alias("position", "loss"))
     )
@@ -92,8 +99,42 @@ def explain_sample(
 ) -> DataFrame:
     """``shapley_values`` for a random sample of the test rows, against another."""
     rows = draw_rows(test, explained, "explained").repartition(test.spark.sparkContext.defaultParallelism, FLOW_ID)
-    typical = draw_rows(test, background, "background").toArrow().sort_by(FLOW_ID)
-    return shapley_values(model, rows, to_matrix(typical["features"]), test.feature_names, test.classes)
+    return shapley_values(model, rows, _background(test, background), test.feature_names, test.classes)
+
+
+def shapley_summary(model: Classifier, test: Examples, background: int = BACKGROUND_FLOWS) -> DataFrame:
+    """Per ``label`` and feature, the mean absolute and signed ``shapley_values`` of all test rows.
+
+    The signed means of a label add up to ``mean_output - base_value``. Tasks return sums, never per-flow values.
+    """
+    typical, names = _background(test, background), test.feature_names
+    position, code = np.indices((len(names), len(test.classes)), np.int32).reshape(2, -1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _EXPLAINED_PER_STEP):
+                flows = to_matrix(batch["features"].slice(start, _EXPLAINED_PER_STEP))
+                values, base = _attributions(model, flows, typical)
+                output = len(flows) * base + values.sum(axis=(0, 1))
+                sums = [np.abs(values).sum(axis=1).ravel(), values.sum(axis=1).ravel(), base[code], output[code]]
+                yield pa.record_batch([position, code, np.full(len(code), len(flows)), *sums], _SHAPLEY_SUMS)
+
+    rows = test.rows.select(FLOW_ID, "features").repartition(task_count(test.spark, test.size * background), FLOW_ID)
+    count = F.sum("rows")
+    return (
+        rows.mapInArrow(add_up, from_arrow_schema(_SHAPLEY_SUMS))
+        .groupBy(class_at(test.classes, "code").alias(LABEL), name_at_position(names))
+        .agg(
+            (F.sum("absolute") / count).alias("mean_abs_shapley"),
+            (F.sum("signed") / count).alias("mean_shapley"),
+            F.max("base").alias("base_value"),
+            (F.sum("output") / count).alias("mean_output"),
+        )
+    )
+
+
+def _background(test: Examples, count: int) -> np.ndarray:
+    return to_matrix(draw_rows(test, count, "background").toArrow().sort_by(FLOW_ID)["features"])
 
 
 def shapley_values(
@@ -170,18 +211,23 @@ def _tree_attributions(
     """
     sizes = range(trees.levels.max() + 1)
     order_share = np.array([[1 / (a * math.comb(a + b, a)) if a else 0.0 for b in sizes] for a in sizes])
-    values, base = np.zeros((rows.shape[1], len(rows), outputs.shape[1])), np.zeros(outputs.shape[1])
+    values, base = np.zeros((outputs.shape[1], rows.shape[1], len(rows))), np.zeros(outputs.shape[1])
     for leaf, limits in _leaf_limits(trees):
         features, (lows, highs) = list(limits), np.array(list(limits.values())).reshape(-1, 2).T
         row_fails = (rows[:, features] <= lows) | (rows[:, features] > highs)
+        # Rows that fail the same features get the same values, and there are few such patterns.
+        _, firsts, pattern = np.unique(row_fails @ (1 << np.arange(len(features))), True, True)
+        row_fails = row_fails[firsts]
         background_fails = (background[:, features] <= lows) | (background[:, features] > highs)
         reachable = (row_fails.astype(float) @ background_fails.T == 0) / len(background)
         a, b = background_fails.sum(axis=1), row_fails.sum(axis=1, keepdims=True)
         gained = (reachable * order_share[a, b]) @ background_fails
         lost = (reachable * order_share[b, a]).sum(axis=1, keepdims=True) * row_fails
-        values[features] += (gained - lost).T[:, :, None] * outputs[leaf]
+        shares = (gained - lost).T[:, pattern]
+        for code in np.flatnonzero(outputs[leaf]):
+            values[code, features] += shares * outputs[leaf, code]
         base += np.mean(a == 0) * outputs[leaf]
-    return values, base
+    return values.transpose(1, 2, 0), base
 
 
 def _leaf_limits(trees: Trees) -> Iterator[tuple[int, dict[int, tuple[float, float]]]]:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from flowsift.functions.arrays import run_starts, to_matrix
 from flowsift.functions.numeric import double_array
 from flowsift.functions.trees import TreeBuilder, Trees
-from flowsift.learning.examples import Examples, Fit, task_count
-from flowsift.schema import FLOW_ID, SEED
+from flowsift.learning.examples import Examples, Fit
+from flowsift.schema import SEED
 from flowsift.session import map_concurrently, scratch_path
 from flowsift.sources.artifacts import artifact
 
@@ -90,10 +90,8 @@ def _grow(examples: Examples, settings: ForestSettings) -> Forest:
         log.warning("no rows or no features to grow a forest on; all classes get the same probability")
         return Forest(TreeBuilder().build(), np.ones((1, class_count)) / max(class_count, 1), np.zeros(1), np.zeros(1))
 
-    # MLlib draws its bootstrap samples by row position, so the layout is pinned to make a fit repeatable.
-    rows = examples.rows.repartition(task_count(examples.spark, examples.size), FLOW_ID).sortWithinPartitions(FLOW_ID)
     known_classes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
-    training = rows.select(
+    training = examples.rows.select(
         array_to_vector(F.col("features")).alias("features"),
         F.col("label_code").cast("double").alias("label", metadata=known_classes),
         double_array(examples.class_weights(settings.balanced))[F.col("label_code")].alias("weight"),

@@ -1,17 +1,18 @@
 """Jobs that train, tune and explain single models on the labelled flows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowsift.functions.numeric import feature_columns
+from flowsift.functions.numeric import feature_columns, union_all
 from flowsift.functions.verdicts import most_probable_code
 from flowsift.learning import explain
 from flowsift.learning.boosting import BoostingSettings, fit_boosted, fit_boosted_models
-from flowsift.learning.classifier import probabilities_of
+from flowsift.learning.classifier import Classifier, probabilities_of
 from flowsift.learning.examples import Examples
 from flowsift.learning.forest import ForestSettings, fit_forest, fit_forests
 from flowsift.learning.search import draw
 from flowsift.operators.labels import class_at
-from flowsift.plans import modeling, preparation
+from flowsift.plans import modeling, outputs, preparation
 from flowsift.plans.presets import ModelPlan, Preset, boosting_grid, forest_grid
 from flowsift.schema import FLOW_ID, LABEL
 from flowsift.session import run_concurrently
@@ -94,6 +95,24 @@ def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.explain_sample(fit_forest(train, ForestSettings()), test)
 
 
+def mean_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's mean Shapley value per class over all test rows, for a forest and a boosted model, as saved."""
+    workspace = Workspace.fresh(spark, "mean_shapley_importance")
+    train, test, _ = _examples(spark, data_dir).split()
+
+    def summarise(name: str, model: Classifier) -> DataFrame:
+        summary = explain.shapley_summary(model, test).select(F.lit(name).alias("model"), "*")
+        return workspace.save_table(outputs.report(f"shapley/{name}"), summary)
+
+    return union_all(
+        run_concurrently(
+            spark,
+            lambda: summarise("forest", fit_forest(train, ForestSettings(max_depth=5))),
+            lambda: summarise("boosted", fit_boosted(train, BoostingSettings())),
+        )
+    )
+
+
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
     return Examples.from_flows(read_table(spark, data_dir, "flows", spread=True))
 

@@ -1,8 +1,11 @@
 """The learners and explainers against brute-force versions, on small made-up data."""
 
+import gc
 import itertools
 import math
+import weakref
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,9 +13,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from flowsift.errors import UnusableData
+from flowsift.errors import TooLarge, UnusableData
 from flowsift.functions.arrays import to_matrix
-from flowsift.learning import boosting, explain, forest, histograms
+from flowsift.learning import boosting, calibration, explain, forest, histograms
 from flowsift.learning.boosting import BoostingSettings, fit_boosted
 from flowsift.learning.calibration import fit_calibrated
 from flowsift.learning.classifier import Detector
@@ -22,7 +25,7 @@ from flowsift.learning.isolation import fit_outlier_detector
 from flowsift.learning.screening import FeatureSelection, Screened, fit_screen, screened
 from flowsift.learning.search import draw, grid, search
 from flowsift.operators.features import Align, Caps
-from tests.helpers import NAN, frame
+from tests.helpers import NAN, frame, rows_of
 
 _RANDOM = np.random.default_rng(9)
 POINTS = np.column_stack([_RANDOM.integers(0, 8, (900, 3)), np.full(900, 4)]).astype(float)
@@ -96,7 +99,7 @@ def test_cutting_back_stops_at_the_depth_and_at_small_nodes(small_forest):
 
 @pytest.mark.parametrize("balanced", [False, True])
 def test_boosting_from_histograms_equals_boosting_on_rows(examples, scattered, monkeypatch, balanced):
-    monkeypatch.setattr(boosting, "_NODES_PER_SCAN", 2)
+    monkeypatch.setattr(boosting, "_SCAN_BYTES", 1_200)
     model = fit_boosted(examples, BoostingSettings(iterations=3, max_depth=3, balanced=balanced))
     expected = boost_by_brute_force(examples.class_weights(balanced)[CODES], 3, 3)
     np.testing.assert_allclose(model.probabilities(POINTS), expected, atol=1e-6)
@@ -107,6 +110,7 @@ def test_subsampled_boosting_does_not_depend_on_partitions_and_frees_its_cache(s
     alone = fit_boosted(examples, settings).probabilities(POINTS)
     assert (alone != fit_boosted(examples, replace(settings, row_share=1.0)).probabilities(POINTS)).any()
     monkeypatch.setattr(histograms, "task_count", lambda *_: 8)
+    monkeypatch.setattr("flowsift.learning.examples.task_count", lambda *_: 8)
     monkeypatch.setattr(histograms, "_SUMS_PER_MERGE", 3)
     monkeypatch.setattr(histograms, "_CHECKPOINT_INTERVAL", 1)
     assert (alone == fit_boosted(Examples.from_flows(flows.repartition(8)), settings).probabilities(POINTS)).all()
@@ -128,12 +132,17 @@ def test_boosting_recovers_when_all_cached_blocks_are_lost(spark, examples, monk
     assert (fit_boosted(examples, settings).probabilities(POINTS) == undisturbed).all()
 
 
-def test_models_that_share_their_scans_equal_models_fitted_alone(examples):
+def test_models_that_share_their_scans_and_bins_equal_models_fitted_alone(examples, monkeypatch):
     fits = [
         Fit(examples, BoostingSettings(iterations=1, max_depth=3)),
         Fit(examples.split().train, BoostingSettings(iterations=3, max_depth=1, balanced=True)),
+        Fit(examples, BoostingSettings(iterations=2, max_depth=2, row_share=0.7)),
     ]
-    for fit, model in zip(fits, boosting.fit_boosted_models(fits), strict=True):
+    packed = Mock(wraps=histograms._packed)
+    monkeypatch.setattr(histograms, "_packed", packed)
+    together = boosting.fit_boosted_models(fits)
+    assert packed.call_count == 2
+    for fit, model in zip(fits, together, strict=True):
         assert (model.probabilities(POINTS) == fit_boosted(*fit).probabilities(POINTS)).all()
 
 
@@ -169,6 +178,32 @@ def test_cross_validation_scores_each_candidate_on_the_other_fold(examples):
     assert (refitted.probabilities(POINTS) == fit_forest(examples, candidates[1]).probabilities(POINTS)).all()
 
 
+def test_trial_models_are_released_once_they_are_scored(examples, small_forest, monkeypatch):
+    alive, held = weakref.WeakSet(), []
+
+    def trainer(fits):
+        gc.collect()
+        held.append(len(alive))
+        models = [small_forest.cut_back(settings.max_depth, 2) for _, settings in fits]
+        alive.update(models)
+        return models
+
+    monkeypatch.setattr("flowsift.learning.search._CANDIDATES_AT_ONCE", 1)
+    results, _ = search(trainer, grid(ForestSettings(), max_depth=(0, 4)), examples, examples.folds(2))
+    assert held == [0, 0, 0] and [row.max_depth for row in results.collect()] == [4, 0]
+
+
+def test_calibration_does_not_depend_on_size_limits(examples, small_forest, monkeypatch):
+    def calibrated() -> np.ndarray:
+        (model,) = fit_calibrated(lambda fits: [small_forest] * len(fits), 2, [Fit(examples, None)])
+        return model.probabilities(POINTS)
+
+    expected = calibrated()
+    monkeypatch.setattr(calibration, "collect_bounded", Mock(side_effect=TooLarge))
+    monkeypatch.setattr(calibration, "_MODELS_PER_JOB", 1)
+    assert (calibrated() == expected).all()
+
+
 def test_drawn_settings_are_different_and_repeatable():
     candidates = grid(BoostingSettings(), max_depth=(3, 5), learning_rate=(0.1, 0.2))
     assert draw(candidates, 3) == draw(candidates, 3) and len(set(draw(candidates, 3))) == 3
@@ -190,6 +225,29 @@ def test_shuffling_hurts_only_the_features_that_matter(examples, small_forest):
     assert losses["constant"].loss_increase == 0
 
 
+def test_features_are_permuted_among_all_rows_whatever_the_batches(spark, examples, small_forest, scattered):
+    def increases(test: Examples) -> list[float]:
+        return [
+            row[1]
+            for row in rows_of(explain.permutation_importance(small_forest, test), "column_name", "loss_increase")
+        ]
+
+    expected = increases(examples)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    assert increases(replace(examples, rows=examples.rows.repartition(5))) == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_shapley_summary_averages_the_values_of_all_rows(examples, small_forest):
+    values = explain.explain_sample(small_forest, examples).toPandas().assign(
+        size=lambda rows: rows.shapley_value.abs()
+    )
+    expected = values.groupby(["class_name", "column_name"])[
+        ["size", "shapley_value", "base_value", "model_output"]
+    ].mean()
+    summary = explain.shapley_summary(small_forest, examples).toPandas().set_index(["label", "column_name"])
+    np.testing.assert_allclose(summary.sort_index(), expected, atol=1e-12)
+
+
 @pytest.mark.parametrize("kind", ["forest", "screened boosting"])
 def test_shapley_values_match_the_definition(examples, small_forest, kind):
     if kind == "forest":
