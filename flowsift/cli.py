@@ -1,18 +1,19 @@
-"""The command line: train on capture files, score uploaded files, and rebuild the dashboard's tables."""
+"""The command line: train on capture files, score uploaded files, and summarise, page and export the results."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
 from flowsift.errors import MissingOutput, PhaseFailed
 from flowsift.functions.verdicts import CONFIDENCE_THRESHOLD
-from flowsift.operators.dashboard import TOP_ADDRESSES
-from flowsift.plans import outputs
+from flowsift.operators.dashboard import PAGE_SIZES, TOP_ADDRESSES
+from flowsift.plans import outputs, review
 from flowsift.plans.dashboard import refresh_dashboard
 from flowsift.plans.evaluation import recommended_model
+from flowsift.plans.modeling import load_model
 from flowsift.plans.presets import PRESETS
-from flowsift.plans.scoring import score_uploads
 from flowsift.plans.training_run import PHASES, TrainingRun
 from flowsift.session import build_session
 from flowsift.sources.csv_files import CsvFiles
@@ -43,37 +44,74 @@ def _train(workspace: Workspace, options: argparse.Namespace) -> None:
 
 
 def _score(workspace: Workspace, options: argparse.Namespace) -> None:
-    model = options.model or recommended_model(workspace.load_table(outputs.PERFORMANCE))
-    predictions = score_uploads(workspace, model, CsvFiles.from_paths(workspace.spark, options.uploads))
-    log.info("'%s' scored %d flows into %s", model, predictions.count(), workspace.location(outputs.PREDICTIONS))
+    model = _chosen_model(workspace, options)
+    uploads = review.as_new_runs(workspace, CsvFiles.from_paths(workspace.spark, options.uploads))
+    review.review_uploads(workspace, model, uploads, time_formats=options.time_formats)
+    scored = workspace.load_table(outputs.PREDICTIONS).groupBy("file_id").count().join(uploads.files, "file_id")
+    for run in scored.sort("file_id").collect():
+        log.info("run %d: '%s' scored %d flows of %s", run.file_id, model, run["count"], run.file_name)
 
 
 def _dashboard(workspace: Workspace, options: argparse.Namespace) -> None:
-    for name in refresh_dashboard(workspace, options.threshold, options.top_addresses):
+    for name in refresh_dashboard(workspace, options.threshold, options.top_addresses, options.run):
         log.info("saved %s", workspace.location(name))
 
 
+def _page(workspace: Workspace, options: argparse.Namespace) -> None:
+    lines = review.run_page(workspace, options.run, options.page, options.page_size, options.threshold)
+    lines.sort("line_no").show(options.page_size, truncate=40)
+
+
+def _export(workspace: Workspace, options: argparse.Namespace) -> None:
+    log.info("wrote %s", review.export_output(workspace, options.output))
+
+
+def _settings(workspace: Workspace, options: argparse.Namespace) -> None:
+    print(json.dumps(load_model(workspace, _chosen_model(workspace, options)).settings, indent=2))
+
+
+def _chosen_model(workspace: Workspace, options: argparse.Namespace) -> str:
+    return options.model or recommended_model(workspace.load_table(outputs.PERFORMANCE))
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--workspace", required=True, help="the folder that holds all saved outputs")
+    by_model = argparse.ArgumentParser(add_help=False, parents=[shared])
+    by_model.add_argument("--model", help="a saved model; by default the one that the evaluation recommends")
     parser = argparse.ArgumentParser(prog="flowsift", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     train = commands.add_parser("train", parents=[shared], help="run phases from capture files to models and report")
     train.add_argument("--captures", nargs="+", metavar="CSV", help="labelled capture files, in loading order")
     train.add_argument("--phases", nargs="+", choices=PHASES, default=PHASES, help="others are loaded, not run")
-    train.add_argument("--preset", choices=PRESETS, default="test")
+    train.add_argument("--preset", choices=PRESETS, default="baseline")
     train.add_argument("--whole-grid", action="store_true", help="try every setting instead of drawing some")
     train.add_argument("--skip-report", action="store_true")
     train.set_defaults(command=_train)
 
-    score = commands.add_parser("score", parents=[shared], help="classify the flows in CSV files")
+    score = commands.add_parser("score", parents=[by_model], help="classify CSV files and store each as a run")
     score.add_argument("--uploads", nargs="+", metavar="CSV", required=True)
-    score.add_argument("--model", help="a saved model; by default the one that the evaluation recommends")
+    score.add_argument("--time-formats", nargs="+", default=(), help="further patterns, such as 'd/M/yyyy H:mm'")
     score.set_defaults(command=_score)
 
     dashboard = commands.add_parser("dashboard", parents=[shared], help="summarise the saved predictions")
     dashboard.add_argument("--threshold", type=float, default=CONFIDENCE_THRESHOLD)
     dashboard.add_argument("--top-addresses", type=int, default=TOP_ADDRESSES)
+    dashboard.add_argument("--run", type=int, help="one run instead of all")
     dashboard.set_defaults(command=_dashboard)
+
+    page = commands.add_parser("page", parents=[shared], help="show a page of a stored run")
+    page.add_argument("--run", type=int, required=True)
+    page.add_argument("--page", type=int, default=1)
+    page.add_argument("--page-size", type=int, choices=PAGE_SIZES, default=25)
+    page.add_argument("--threshold", type=float, default=CONFIDENCE_THRESHOLD)
+    page.set_defaults(command=_page)
+
+    export = commands.add_parser("export", parents=[shared], help="write a saved table as CSV")
+    export.add_argument("--output", default=outputs.PREDICTION_STORE, help=f"such as {outputs.PERFORMANCE}")
+    export.set_defaults(command=_export)
+
+    settings = commands.add_parser("settings", parents=[by_model], help="show how a saved model was fitted")
+    settings.set_defaults(command=_settings)
     return parser

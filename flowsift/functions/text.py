@@ -1,5 +1,7 @@
 """Reading fields, numbers and times out of text, strictly and without ever raising."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,9 +10,12 @@ _FIELD_AND_COMMA = rf'\G("{_QUOTED_BODY}"[^,]*+|".*(?=,\z)|[^,]*+),'
 _QUOTED_FIELD = rf'^"({_QUOTED_BODY})"?'
 
 _DECIMAL = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 _INFINITY = r"(?i)^ *[+-]?inf(?:inity)? *\z"
 _NO_VALUE = r"(?i)^ *(?:nan)? *\z"
 
+VALUE_TYPES = ("bigint", "double", "string")
+
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?\z"
 _MONTH_FIRST_TIME = r"^(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:\d\d)\z"
 
@@ -78,6 +83,27 @@ def measurement(text: Column) -> Column:
     )
 
 
+def stated_value(text: Column) -> Column:
+    """A field without its padding; null if it says nothing (empty, absent, 'NaN')."""
+    return F.when(~text.rlike(_NO_VALUE), F.trim(text))
+
+
+def narrowest_type(value: Column) -> Column:
+    """The place in ``VALUE_TYPES`` of the first type that can hold a ``stated_value``; null for null."""
+    is_integer = value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull()
+    return F.when(is_integer, 0).when(value.rlike(_DECIMAL) | value.rlike(_INFINITY), 1).when(value.isNotNull(), 2)
+
+
+def in_standard_time_format(text: Column, formats: Sequence[str]) -> Column:
+    """A time in one of these Spark patterns, such as 'd/M/yyyy H:mm', rewritten for ``flow_start``. Others stay."""
+    # Reading the time as UTC keeps the session's zone and its clock changes out of it.
+    as_utc = F.concat(F.trim(text), F.lit(" Z"))
+    moments = (F.try_to_timestamp(as_utc, F.lit(f"{pattern} X")) for pattern in formats)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    rewritten = (F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch).cast("string") for moment in moments)
+    return F.coalesce(*rewritten, text)
+
+
 def flow_start(text: Column) -> Column:
     """A ``timestamp_ntz`` from 'yyyy-MM-dd HH:mm:ss' (T and a fraction allowed) or 'MM/dd/yyyy HH:mm', else null."""
     trimmed = F.trim(text)

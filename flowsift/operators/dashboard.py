@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.numeric import double_array, with_computed_once
+from flowsift.functions.numeric import double_array, quoted, with_computed_once
 from flowsift.functions.text import flow_start
 from flowsift.functions.verdicts import CONFIDENCE_THRESHOLD, is_attack, severity
+from flowsift.operators.bounded import join_lookup
 from flowsift.operators.ordering import top, with_place, with_row_index
 from flowsift.operators.percentiles import exact_percentiles
 from flowsift.schema import BENIGN
@@ -232,6 +233,25 @@ def paginate(
     )
 
 
+def with_run_pages(predictions: DataFrame, page_size: int = 25, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """All predictions with their ``page_no`` and ``line_no`` within their run, which are null below the threshold.
+
+    Rows are paged by ``detection_id``. ``total_pages`` is the run's, and at least 1.
+    """
+    _check_page_size(page_size)
+    marked = predictions.withColumn("_hidden", F.col("confidence") < threshold)
+    numbered, _ = with_row_index(marked, ["run_id", "_hidden", "detection_id"])
+    runs = numbered.groupBy("run_id").agg(
+        F.min("row_index").alias("_first"), F.count_if(~F.col("_hidden")).alias("_shown")
+    )
+    return join_lookup(numbered, runs, ["run_id"], "detection_id").selectExpr(
+        *map(quoted, predictions.columns),
+        f"if(_hidden, NULL, (row_index - _first) DIV {page_size} + 1) AS page_no",
+        f"if(_hidden, NULL, int((row_index - _first) % {page_size}) + 1) AS line_no",
+        f"greatest((_shown + {page_size - 1}) DIV {page_size}, 1) AS total_pages",
+    )
+
+
 def page(
     predictions: DataFrame,
     page_no: int,

@@ -5,14 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.numeric import finite, quoted, string_array, with_computed_once
-from flowsift.functions.text import flow_start, measurement, non_empty, whole_number
+from flowsift.functions.numeric import finite, name_at_position, quoted, string_array, with_computed_once
+from flowsift.functions.text import (
+    VALUE_TYPES,
+    flow_start,
+    measurement,
+    narrowest_type,
+    non_empty,
+    stated_value,
+    whole_number,
+)
 from flowsift.schema import CONNECTION_ALIASES, LABEL, ExpectedColumn
 from flowsift.session import checkpointed
 from flowsift.sources.csv_files import CsvFiles, field_at, positions_of
 
 # The row number that a data frame library writes in front of the data when it saves a file.
 _INDEX_COLUMN = "Unnamed: 0"
+PREVIEW_ROWS = 5
 
 
 def numeric_columns(expected: Sequence[ExpectedColumn]) -> list[ExpectedColumn]:
@@ -78,11 +87,14 @@ def read_connections(files: CsvFiles) -> DataFrame:
     return connections.select("line_id", "file_id", *CONNECTION_ALIASES)
 
 
+def uploaded_names() -> Column:
+    """A header's ``names`` without the index column."""
+    return F.array_remove(F.array_distinct("names"), _INDEX_COLUMN)
+
+
 def read_uploads(files: CsvFiles, headers: DataFrame, expected: Sequence[ExpectedColumn]) -> DataFrame:
     """The lines of the files in ``headers``, to be scored: connection columns, features and the ``uploaded`` fields."""
-    layouts = with_connection_positions(headers).withColumn(
-        "kept_names", F.array_remove(F.array_distinct("names"), _INDEX_COLUMN)
-    )
+    layouts = with_connection_positions(headers).withColumn("kept_names", uploaded_names())
     layouts = layouts.withColumn(
         "kept_positions", F.transform("kept_names", lambda name: F.array_position("names", name).cast("int"))
     )
@@ -91,6 +103,34 @@ def read_uploads(files: CsvFiles, headers: DataFrame, expected: Sequence[Expecte
     return records.selectExpr("line_id", "file_id", *CONNECTION_ALIASES, "uploaded", *measurement_columns(expected))
 
 
+def stated_records(files: CsvFiles, expected: Sequence[ExpectedColumn]) -> DataFrame:
+    """The lines of the readable files with their ``values`` as text in expected order. A lacking feature is '0'."""
+    positions = positions_of([column.header_name for column in expected])
+    records = files.records(files.readable_headers().select("file_id", positions.alias("positions")))
+    defaults = string_array("" if column.kind == "text" else "0" for column in expected)
+    written = F.zip_with("positions", defaults, lambda at, default: F.when(at == 0, default).otherwise(field_at(at)))
+    return records.select("file_id", "line_id", F.transform(written, stated_value).alias("values"))
+
+
+def column_overview(
+    records: DataFrame, expected: Sequence[ExpectedColumn], preview_rows: int = PREVIEW_ROWS
+) -> DataFrame:
+    """Per column of ``stated_records``: its rows, gaps, first values, and the type that all its values fit."""
+    first_rows = records.orderBy("file_id", "line_id").limit(preview_rows).collect()
+    values = (F.lit(row["values"]).cast("array<string>")[F.col("position")] for row in first_rows)
+    cells = records.select(F.posexplode("values").alias("position", "value"))
+    widest = F.coalesce(F.max(narrowest_type(F.col("value"))), F.lit(VALUE_TYPES.index("double")))
+    summary = cells.groupBy("position").agg(
+        name_at_position(column.column_name for column in expected),
+        (F.col("position") + 1).cast("long").alias("ordinal"),
+        F.count("*").alias("row_count"),
+        string_array(VALUE_TYPES)[widest].alias("data_type"),
+        F.array(*values).cast("array<string>").alias("preview"),
+        F.count_if(F.col("value").isNull()).alias("missing_count"),
+    )
+    return summary.drop("position")
+
+
 def load_report(files: CsvFiles) -> DataFrame:
     """Per file: 'absent', 'empty', 'broken' or 'loaded', its odd lines, and how its columns differ from the first's."""
     width, field_count = F.size("names"), F.col("field_count")

@@ -5,17 +5,28 @@ from pyspark.sql import DataFrame
 from flowsift.functions.verdicts import CONFIDENCE_THRESHOLD
 from flowsift.operators import dashboard
 from flowsift.plans import outputs
+from flowsift.plans.review import stored_runs
 from flowsift.schema import RECORD_ID
+from flowsift.session import stored
 from flowsift.sources.workspace import Workspace
 
 _ROW_IDS = ("detection_id", "run_id", RECORD_ID, "line_id")
 
 
 def refresh_dashboard(
-    workspace: Workspace, threshold: float = CONFIDENCE_THRESHOLD, top_addresses: int = dashboard.TOP_ADDRESSES
+    workspace: Workspace,
+    threshold: float = CONFIDENCE_THRESHOLD,
+    top_addresses: int = dashboard.TOP_ADDRESSES,
+    run_id: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Save the dashboard's tables and return them by name. The timeline is skipped if the flows have no time."""
-    predictions = workspace.load_table(outputs.PREDICTIONS)
+    """Save the dashboard's tables and return them by name. The timeline is skipped if the flows have no time.
+
+    They cover the prediction store, or one run of it. A workspace without a store shows its last saved predictions.
+    """
+    if workspace.has(outputs.PREDICTION_STORE):
+        predictions = stored(stored_runs(workspace, run_id), "runs")
+    else:
+        predictions = workspace.load_table(outputs.PREDICTIONS)
     row_ids = [name for name in _ROW_IDS if name in predictions.columns]
     tables = {
         "overview": dashboard.overview(predictions, threshold),

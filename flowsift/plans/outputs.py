@@ -5,6 +5,7 @@ TRAIN = "data/train"
 TEST = "data/test"
 TEST_SCORES = "data/test_scores"
 PREDICTIONS = "data/predictions"
+PREDICTION_STORE = "data/prediction_store"
 
 CLASSES = "fitted/classes"
 FEATURE_NAMES = "fitted/feature_names"
@@ -25,3 +26,12 @@ def model(name: str) -> str:
 
 def report(name: str) -> str:
     return f"reports/{name}"
+
+
+def run_results(run_id: int) -> str:
+    return f"data/runs/{run_id}"
+
+
+def export(name: str) -> str:
+    """The CSV form of another output."""
+    return f"exports/{name}"

@@ -1,6 +1,7 @@
 """Scoring new flows with a saved model, and keeping the predictions for the dashboard."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from flowsift.operators.imputation import Imputer
 from flowsift.operators.ingest import numeric_columns, read_uploads
 from flowsift.operators.labels import labelled
 from flowsift.plans import outputs
-from flowsift.plans.modeling import load_model, save_model
+from flowsift.plans.modeling import Fitted, load_model, save_model
 from flowsift.schema import CAPTURE_COLUMNS, ExpectedColumn
 from flowsift.session import checkpointed
 from flowsift.sources.csv_files import CsvFiles
@@ -38,8 +39,8 @@ def train_forest_detector(
         prepared = checkpointed(Ratios().transform(prepared))
         caps = Caps.fit(prepared, feature_columns(prepared))
         steps, prepared = [*steps, Ratios(), caps], caps.transform(prepared)
-    examples = Examples.from_flows(prepared)
-    save_model(workspace, name, fit_forest(examples, ForestSettings()), examples, steps)
+    examples, settings = Examples.from_flows(prepared), ForestSettings()
+    save_model(workspace, name, Fitted(fit_forest(examples, settings), {"learner": asdict(settings)}), examples, steps)
 
 
 def score_flows(workspace: Workspace, model_name: str, flows: DataFrame) -> DataFrame:
@@ -67,11 +68,14 @@ def score_uploads(
 
 def prediction_store(workspace: Workspace) -> MergedTable:
     """The current prediction of every flow: that of its latest scoring run, in whatever order runs are delivered."""
-    return MergedTable(workspace, "data/prediction_store", keep_latest(["detection_id"], ["scored_at", "run_id"]))
+    return MergedTable(workspace, outputs.PREDICTION_STORE, keep_latest(["detection_id"], ["scored_at", "run_id"]))
 
 
 def backfill(store: MergedTable, history: DataFrame, batches: int) -> None:
-    """Deliver the results of earlier runs in several batches of whole runs, so that a stop costs one batch at most."""
+    """Deliver the results of earlier runs in several batches of whole runs, so that a stop loses one batch at most.
+
+    Any history may be delivered at any time, also again: the store keeps only the latest result of each flow.
+    """
     batch_of_run = F.floor(random_fraction("backfill", "run_id") * batches)
     for batch in range(batches):
-        store.deliver(history.where(batch_of_run == batch), f"backfill_{batch + 1}_of_{batches}")
+        store.deliver(history.where(batch_of_run == batch))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.numeric import INFINITY, as_doubles, melt, quoted, with_expressions
 from flowsift.operators.correlation import pairwise_correlations, redundant_features
-from flowsift.operators.ingest import is_misfit, measured_records, measurement_columns, numeric_columns
+from flowsift.operators.ingest import (
+    column_overview,
+    is_misfit,
+    measured_records,
+    measurement_columns,
+    numeric_columns,
+    stated_records,
+)
 from flowsift.operators.labels import label_distribution
 from flowsift.operators.narrowing import cast_to, narrow_types
 from flowsift.operators.profile import covering, per_column
@@ -52,6 +59,17 @@ def understand(workspace: Workspace, captures: CsvFiles, expected: Sequence[Expe
     return Findings(columns, objection)
 
 
+def first_look(workspace: Workspace, captures: CsvFiles, expected: Sequence[ExpectedColumn]) -> DataFrame:
+    """Save the label counts of the capture files, and save and return each column's type, gaps and first values."""
+    records = stated_records(captures, expected)
+    label = F.col("values")[[column.column_name for column in expected].index(LABEL)]
+    reports = {
+        outputs.report("overview"): column_overview(records, expected),
+        outputs.report("labels"): label_distribution(records.select(label.alias(LABEL))),
+    }
+    return workspace.save_tables(reports)[outputs.report("overview")]
+
+
 def _objection(columns: DataFrame) -> str | None:
     findings = columns.collect()
     if not any(column.row_count for column in findings):

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.operators import ingest
+from flowsift.plans import understanding
 from flowsift.sources.csv_files import CsvFiles, expected_columns
+from flowsift.sources.workspace import Workspace
 
 
 def capture_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +13,13 @@ def capture_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_report(CsvFiles.from_tables(spark, data_dir).in_folder("capture"))
 
 
+def raw_data_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and first five values of each capture column. Its missing values and the label counts are saved too."""
+    captures = CsvFiles.from_tables(spark, data_dir).in_folder("capture")
+    workspace = Workspace.fresh(spark, "raw_data_overview")
+    return understanding.first_look(workspace, captures, expected_columns(spark, data_dir)).drop("missing_count")
+
+
 def validate_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, mismatched and unexpected columns of every readable file, and whether the file passes."""
     return ingest.schema_report(CsvFiles.from_tables(spark, data_dir), expected_columns(spark, data_dir))

@@ -72,3 +72,18 @@ WITH {ALIGNED_CSV_TABLES}
 SELECT line_id, file_id, list(number ORDER BY ordinal) AS features
 FROM aligned SEMI JOIN readable USING (file_id) WHERE folder = 'upload' AND kind <> 'text' GROUP BY ALL
 """
+
+COLUMN_TYPES_AND_PREVIEW = rf"""
+WITH {ALIGNED_CSV_TABLES},
+    stated AS (
+        SELECT *, CASE WHEN is_lacking AND kind <> 'text' THEN '0' WHEN NOT is_void THEN trim(field) END AS value
+        FROM aligned SEMI JOIN readable USING (file_id) WHERE folder = 'capture'
+    )
+SELECT column_name, ordinal, count(*) AS row_count,
+       CASE WHEN bool_and(regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS BIGINT) IS NOT NULL)
+                     FILTER (value IS NOT NULL) THEN 'bigint'
+            WHEN bool_or(NOT regexp_full_match(value, '{DECIMAL_PATTERN}') AND NOT is_infinite) THEN 'string'
+            ELSE 'double' END AS data_type,
+       list(value ORDER BY file_id, line_id)[:5] AS preview
+FROM stated GROUP BY column_name, ordinal
+"""

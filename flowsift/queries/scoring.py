@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.numeric import feature_columns
+from flowsift.functions.text import flow_start
 from flowsift.operators import dashboard
-from flowsift.plans import outputs, preparation, scoring
-from flowsift.schema import RECORD_ID
+from flowsift.plans import outputs, preparation, review, scoring
+from flowsift.schema import CONNECTION_ALIASES, RECORD_ID
 from flowsift.sources.csv_files import CsvFiles, expected_columns
 from flowsift.sources.tables import read_table
 from flowsift.sources.workspace import Workspace
@@ -31,6 +32,25 @@ def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("line_id", "file_id", "predicted_attack_type", "confidence")
 
 
+def upload_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded line's prediction and place on its run's pages, read back from the store. Runs are exported."""
+    workspace, flows = Workspace.fresh(spark, "upload_review_run"), read_table(spark, data_dir, "flows", spread=True)
+    scoring.train_forest_detector(workspace, _MODEL, flows, imputed=True)
+    uploads = CsvFiles.from_tables(spark, data_dir).in_folder("upload")
+    review.review_uploads(workspace, _MODEL, uploads, expected_columns(spark, data_dir))
+
+    runs = review.stored_runs(Workspace(spark, workspace.root)).withColumn("flow_time", flow_start(F.col("flow_time")))
+    shown = runs.select("detection_id", "run_id", *CONNECTION_ALIASES, "predicted_attack_type", "confidence")
+    return dashboard.with_run_pages(shown)
+
+
+def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ``detections``, written as ordinary CSV for other tools and loaded from those files again."""
+    workspace, detections = Workspace.fresh(spark, "export_predictions_csv"), read_table(spark, data_dir, "detections")
+    workspace.save_csv(outputs.export(outputs.PREDICTIONS), detections)
+    return workspace.load_csv(outputs.export(outputs.PREDICTIONS), detections.schema)
+
+
 def score_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """From uploaded flows straight to benign, attack and uncertain counts per target. The scored flows are saved."""
     workspace = Workspace.fresh(spark, "score_and_summarize")

@@ -1,13 +1,11 @@
 """The streaming jobs, each run until it has caught up with its tables. The result is the table that it stored."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.functions.numeric import array_of, as_doubles, feature_columns
 from flowsift.plans import modeling, scoring
 from flowsift.schema import FLOW_ID, LABEL, RECORD_ID
-from flowsift.sources.csv_files import CsvFiles, expected_columns
+from flowsift.sources.csv_files import expected_columns
 from flowsift.sources.tables import read_table, stream_table
 from flowsift.sources.workspace import Workspace
 from flowsift.streaming import detections, flows
@@ -15,10 +13,13 @@ from flowsift.streaming import detections, flows
 
 def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capture line as it was loaded: its features and label, or the mark that it is in quarantine."""
-    captures = CsvFiles.from_tables(spark, data_dir).in_folder("capture")
-    arriving = replace(captures, lines=stream_table(spark, data_dir, "csv_lines"))
-    job = flows.ingest_captures(Workspace.fresh(spark, "capture_ingest"), arriving, expected_columns(spark, data_dir))
-    return job.catch_up().select("line_id", "file_id", "is_quarantined", "features", LABEL)
+    job = flows.ingest_captures(
+        Workspace.fresh(spark, "capture_ingest"),
+        stream_table(spark, data_dir, "csv_lines"),
+        lambda: read_table(spark, data_dir, "csv_files"),
+        expected_columns(spark, data_dir),
+    )
+    return job.catch_up().where("is_listed").select("line_id", "file_id", "is_quarantined", "features", LABEL)
 
 
 def stream_deduplicate_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ def build_session(app_name: str = "flowsift", settings: dict[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.checkpoint.compress": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return tune(SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate())

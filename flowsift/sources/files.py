@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``root``. It lists, reads and creates; it never deletes or overwrites."""
+    """The Hadoop file system that holds ``root``. It lists, reads and writes; it never deletes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -27,8 +27,8 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
 
-    def create(self, path: str, content: bytes = b"") -> None:
-        stream = self._hadoop.create(self._path(path), False)
+    def create(self, path: str, content: bytes = b"", overwrite: bool = False) -> None:
+        stream = self._hadoop.create(self._path(path), overwrite)
         try:
             stream.write(content)
         finally:

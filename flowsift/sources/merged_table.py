@@ -1,5 +1,6 @@
 """A stored table that is kept current batch by batch."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,6 @@ from flowsift.sources.workspace import Workspace
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-
 
 def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Merge:
     """Of the rows that share ``keys``, keep the whole row that is greatest in ``order``."""
@@ -36,41 +34,51 @@ def add_up(keys: Sequence[str]) -> Merge:
 class MergedTable:
     """Batches are appended as they are and merged on reading, so a delivery costs its own size, not the table's.
 
-    Once ``max_parts`` parts have piled up, the next delivery folds them into one snapshot.
+    Whenever ``max_parts`` parts hold equally many batches, they are folded into one. Older and larger parts are left
+    alone, so a row is rewritten once per level, and few parts are ever current. Each part notes those before it.
     """
 
-    def __init__(self, workspace: Workspace, name: str, merge: Merge, max_parts: int = 16):
+    def __init__(self, workspace: Workspace, name: str, merge: Merge = lambda rows: rows, max_parts: int = 16):
         self._workspace = workspace
         self._name = name
         self._merge = merge
-        self._max_parts = max_parts
+        self._max_parts = max(max_parts, 2)
+
+    def deliver(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Store a batch. Fits ``foreachBatch``: an id that is not above the last one marks a replay, which is skipped.
 
-    def deliver(self, batch: DataFrame, batch_id: int | str) -> None:
-        """Store a batch, unless one with this id was stored before. Fits ``foreachBatch``."""
-        ending = f"-batch-{batch_id}"
-        if any(self._workspace.versions(self._name, ending)):
+        A batch without an id is always stored. That suits merges such as ``keep_latest``, which repeats cannot harm.
+        """
+        parts, last_id = self._state()
+        if None not in (batch_id, last_id) and batch_id <= last_id:
             # A replayed batch must still be computed, or the stream that sent it cannot commit its state.
             batch.write.format("noop").mode("append").save()
             return
-        parts = self._current_parts()
-        if len(parts) < self._max_parts:
-            self._workspace.save_table(self._name, batch, _CHANGES + ending)
-        else:
-            stored = batch.sparkSession.read.schema(batch.schema).parquet(*parts)
-            self._workspace.save_table(self._name, self._merge(batch.unionByName(stored)), _SNAPSHOT + ending)
+        level, folded = 0, []
+        while len(peers := [part for part in parts if parts[part] == level]) + 1 >= self._max_parts:
+            level, folded = level + 1, folded + peers
+        if folded:
+            batch = self._merge(batch.unionByName(self._load(folded, batch.schema)))
+        earlier = {part: parts[part] for part in parts if part not in folded}
+        note = {"earlier": earlier, "level": level, "last_id": last_id if batch_id is None else batch_id}
+        self._workspace.save_table(self._name, batch, json.dumps(note).encode())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current content. With the ``schema`` of its batches, a table that has had none reads as empty."""
-        parts = self._current_parts()
+        parts, _ = self._state()
         if not parts and schema is None:
             raise MissingOutput(f"{self._workspace.root} holds no saved '{self._name}'")
+        return self._merge(self._load(list(parts), schema))
+
+    def _state(self) -> tuple[dict[str, int], int | None]:
+        """The level of each current part, and the id of the last numbered batch."""
+        version = self._workspace.current_version(self._name)
+        if version is None:
+            return {}, None
+        note = json.loads(self._workspace.note(self._name, version))
+        return note["earlier"] | {version: note["level"]}, note["last_id"]
+
+    def _load(self, parts: list[str], schema: StructType | None) -> DataFrame:
         reader = self._workspace.spark.read
-        return self._merge((reader if schema is None else reader.schema(schema)).parquet(*parts))
-
-    def _current_parts(self) -> list[str]:
-        parts = []
-        for version in self._workspace.versions(self._name):
-            parts.append(self._workspace.path(self._name, version))
-            if version.split("-")[1] == _SNAPSHOT:
-                break
-        return parts
+        paths = [self._workspace.path(self._name, part) for part in parts]
+        return (reader if schema is None else reader.schema(schema)).parquet(*paths)

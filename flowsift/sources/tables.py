@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowsift.session import tune
 from flowsift.sources.files import FileSystem
 
 # Spark does not cut a file into splits smaller than this.
@@ -21,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     first column. Larger tables are never shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
-    table = tune(spark).read.parquet(path)
+    table = spark.read.parquet(path)
     if not spread:
         return table
     cores = spark.sparkContext.defaultParallelism

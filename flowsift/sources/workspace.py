@@ -2,20 +2,24 @@
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowsift.errors import MissingOutput
 from flowsift.session import map_concurrently, scratch_path
-from flowsift.sources import artifacts
+from flowsift.sources import artifacts, csv_export
 from flowsift.sources.files import FileSystem
 from flowsift.sources.tables import parquet_options
 
 log = logging.getLogger(__name__)
 
 _COMMITTED = "_COMMITTED"
+_LATEST = "_LATEST"
+_NOTE = "_NOTE"
 _DOCUMENT = "value.json"
 _ARCHIVE = "arrays.npz"
 
@@ -25,7 +29,8 @@ class Workspace:
 
     Saving under a used name replaces the output by adding a version. A job that dies half-way therefore leaves the
     previous output intact, and nothing is ever deleted: old versions are for the storage's retention rules.
-    Each name has one writer at a time.
+    A pointer to the newest version keeps the cost of saving and loading independent of their number. Each name has one
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,26 +48,31 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def versions(self, name: str, ending: str = "") -> Iterator[str]:
-        """The finished versions of an output whose names have this ending, newest first."""
-        for version in reversed(self._files.names_in(self.path(name))):
-            if version.endswith(ending) and self._files.exists(self.path(name, version, _COMMITTED)):
-                yield version
+    def current_version(self, name: str) -> str | None:
+        """The name of an output's newest finished version."""
+        versions = (f"{number:08d}" for number in range(self._last_number(name), 0, -1))
+        return next((version for version in versions if self._files.exists(self.path(name, version, _COMMITTED))), None)
 
     def has(self, name: str) -> bool:
-        return any(self.versions(name))
+        return self.current_version(name) is not None
 
     def location(self, name: str) -> str:
         """The folder with the current version of an output."""
-        version = next(self.versions(name), None)
+        version = self.current_version(name)
         if version is None:
             raise MissingOutput(f"{self.root} holds no saved '{name}'")
         return self.path(name, version)
 
-    def save_table(self, name: str, table: DataFrame, tag: str = "") -> DataFrame:
-        """Write a table as Parquet and return the stored copy. ``tag`` is appended to the version's name."""
-        with self._new_version(name, tag) as folder:
+    def note(self, name: str, version: str) -> bytes:
+        """The note that a version of a table was saved with."""
+        return self._files.read(self.path(name, version, _NOTE))
+
+    def save_table(self, name: str, table: DataFrame, note: bytes = b"") -> DataFrame:
+        """Write a table as Parquet and return the stored copy."""
+        with self._new_version(name) as folder:
             table.write.options(**parquet_options(table)).parquet(folder)
+            if note:
+                self._files.create(f"{folder}/{_NOTE}", note)
         return self.spark.read.schema(table.schema).parquet(folder)
 
     def save_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -72,6 +82,15 @@ class Workspace:
     def load_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
+    def save_csv(self, name: str, table: DataFrame) -> str:
+        """Write a table as CSV files for other tools, and return their folder."""
+        with self._new_version(name) as folder:
+            csv_export.write_csv(table, folder)
+        return folder
+
+    def load_csv(self, name: str, schema: StructType | str) -> DataFrame:
+        return csv_export.read_csv(self.spark, self.location(name), schema)
+
     def save(self, name: str, value: Any) -> None:
         """Save a fitted object, or anything else that JSON can hold."""
         document, archive = artifacts.encode(value)
@@ -93,8 +112,21 @@ class Workspace:
 
     @contextmanager
     def _new_version(self, name: str, tag: str = "") -> Iterator[str]:
-        numbers = [entry.partition("-")[0] for entry in self._files.names_in(self.path(name))]
-        number = max((int(number) for number in numbers if number.isdigit()), default=0) + 1
-        folder = self.path(name, f"{number:08d}-{tag}" if tag else f"{number:08d}")
+        number = self._last_number(name) + 1
+        folder = self.path(name, f"{number:08d}")
         yield folder
         self._files.create(f"{folder}/{_COMMITTED}")
+        if number > 1:
+            self._files.create(self.path(name, _LATEST), str(number).encode(), overwrite=True)
+
+    def _last_number(self, name: str) -> int:
+        """The pointer is only a hint: if it lags, later versions are probed, and if it is damaged, all are listed."""
+        pointer, number = self.path(name, _LATEST), None
+        if self._files.exists(pointer):
+            with suppress(ValueError, Py4JJavaError):
+                number = int(self._files.read(pointer))
+        if number is None:
+            return max(map(int, filter(str.isdigit, self._files.names_in(self.path(name)))), default=0)
+        while self._files.exists(self.path(name, f"{number + 1:08d}")):
+            number += 1
+        return number

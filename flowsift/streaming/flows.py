@@ -1,10 +1,10 @@
 """Streams of flows: loading, deduplicating, watching and scoring them as they arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import FractionalType, StructType
 
 from flowsift.functions.numeric import (
     INFINITY,
@@ -19,29 +19,54 @@ from flowsift.functions.numeric import (
 from flowsift.functions.text import flow_start
 from flowsift.functions.verdicts import severity
 from flowsift.learning.classifier import Detector
+from flowsift.operators.bounded import join_lookup
 from flowsift.operators.ingest import finite_measurements, measured_records
 from flowsift.schema import FLOW_ID, LABEL, ExpectedColumn
 from flowsift.sources.csv_files import CsvFiles
+from flowsift.sources.merged_table import MergedTable
 from flowsift.sources.workspace import Workspace
 from flowsift.streaming.job import StreamJob, appending, first_arrivals, updating
 
+_INGESTED = f"""
+    line_id long, file_id long, features array<double>, {LABEL} string, line_text string, is_quarantined boolean,
+    is_listed boolean
+"""
 
-def ingest_captures(workspace: Workspace, captures: CsvFiles, expected: Sequence[ExpectedColumn]) -> StreamJob:
-    """Load a stream of capture lines. One with more fields than its header is set aside with its text.
 
-    The flow table and the quarantine are the two ``is_quarantined`` partitions of one sink, so a batch lands in both
-    or in neither. Headers are read when the job is built.
+def ingest_captures(
+    workspace: Workspace,
+    lines: DataFrame,
+    list_files: Callable[[], DataFrame],
+    expected: Sequence[ExpectedColumn],
+    folder: str = "capture",
+) -> StreamJob:
+    """Load the lines of one folder's files from a stream. ``list_files`` is asked for the headers in every batch.
+
+    A line with more fields than its header is quarantined with its text. So is one whose file is not listed yet, with
+    ``is_listed`` false. Flows and quarantine are one stored table, so a batch lands in both or in neither.
     """
-    is_damaged = F.size("fields") > F.col("header_width")
-    rows = measured_records(captures, captures.headers(), expected).select(
-        "line_id",
-        "file_id",
-        F.when(~is_damaged, finite_measurements()).alias("features"),
-        F.when(~is_damaged, F.col(LABEL)).alias(LABEL),
-        F.when(is_damaged, F.col("line_text")).alias("line_text"),
-        is_damaged.alias("is_quarantined"),
-    )
-    return appending(workspace, "captures", rows, partition_by=["is_quarantined"])
+    table, is_damaged = MergedTable(workspace, "live/captures"), F.size("fields") > F.col("header_width")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = list_files()
+        captures = CsvFiles(files, batch).in_folder(folder)
+        parsed = measured_records(captures, captures.headers(), expected).select(
+            "line_id",
+            "file_id",
+            F.when(~is_damaged, finite_measurements()).alias("features"),
+            F.when(~is_damaged, F.col(LABEL)).alias(LABEL),
+            F.when(is_damaged, F.col("line_text")).alias("line_text"),
+            is_damaged.alias("is_quarantined"),
+            F.lit(True).alias("is_listed"),
+        )
+        looked_up = join_lookup(batch, files.select("file_id", "present"), ["file_id"], "line_id", how="left")
+        unlisted = looked_up.where("present IS NULL").selectExpr(
+            "line_id", "file_id", "line_text", "true AS is_quarantined", "false AS is_listed"
+        )
+        table.deliver(parsed.unionByName(unlisted, allowMissingColumns=True), batch_id)
+
+    writer = lines.writeStream.foreachBatch(load)
+    return StreamJob(workspace, "captures", writer, lambda: table.read(StructType.fromDDL(_INGESTED)))
 
 
 def deduplicate_flows(workspace: Workspace, flows: DataFrame) -> StreamJob:

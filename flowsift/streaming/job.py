@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowsift.session import tune
 from flowsift.sources.merged_table import MergedTable, keep_latest
 from flowsift.sources.tables import parquet_options
 from flowsift.sources.workspace import Workspace
@@ -35,6 +36,7 @@ class StreamJob:
         return self.read()
 
     def _resuming(self) -> DataStreamWriter:
+        tune(self.workspace.spark)
         return self.writer.option("checkpointLocation", self.workspace.path("progress", self.name))
 
 
@@ -52,10 +54,10 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(drop_repeats, rows.schema).dropDuplicates([key])
 
 
-def appending(workspace: Workspace, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamJob:
+def appending(workspace: Workspace, name: str, rows: DataFrame) -> StreamJob:
     """Append a stream's rows to a Parquet table, each exactly once."""
     folder = workspace.path("live", name)
-    writer = rows.writeStream.format("parquet").options(path=folder, **parquet_options(rows)).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").options(path=folder, **parquet_options(rows))
     return StreamJob(workspace, name, writer, lambda: workspace.spark.read.schema(rows.schema).parquet(folder))
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from flowsift.plans import modeling, outputs, review
 from flowsift.queries import files, runs, scoring, streams, training
 from flowsift.schema import FEATURES
 from tests.helpers import load, zero_filled
@@ -86,6 +87,31 @@ def test_searches_rank_their_settings(spark, typical_dir, query, settings):
     assert results["fold_f1"].map(len).eq(2).all()
 
 
+def test_saved_models_tell_the_settings_that_their_search_chose(spark, tiny_dir, job_workspace):
+    rows = {row.model: row for row in runs.tuned_model_settings(spark, tiny_dir).collect()}
+    ensemble = rows.pop("ensemble")
+    assert ensemble.members == sorted(rows) and set(ensemble[1:-1]) == {None}
+    for name, row in rows.items():
+        report = outputs.report(f"search/{name}")
+        (searched,) = spark.read.csv(review.export_output(job_workspace, report), header=True, escape='"').collect()
+        assert (row.trees, row.max_depth, row.mean_f1) == (20, int(searched.max_depth), float(searched.mean_f1))
+        assert row.is_balanced == row.is_calibrated == (name != "boosted")
+        assert (row.min_split is None) != (row.learning_rate is None) == (name == "forest")
+    settings = modeling.load_model(job_workspace, "forest").settings
+    assert settings["calibration"] == {"method": "isotonic", "folds": 2} and settings["selection"]["features"]
+
+
+def test_mean_shapley_values_add_up_to_the_mean_output(spark, tiny_dir, job_workspace):
+    summary = training.mean_shapley_importance(spark, tiny_dir).toPandas()
+    per_label = summary.groupby(["model", "label"])
+    levels = per_label[["base_value", "mean_output"]].first()
+    assert (per_label.size() == len(FEATURES)).all()
+    np.testing.assert_allclose(per_label["mean_shapley"].sum(), levels.mean_output - levels.base_value, atol=1e-9)
+    assert levels.mean_output["forest"].sum() == pytest.approx(1)
+    assert (per_label["mean_abs_shapley"].max()[:, "BENIGN"] > 0).all()
+    assert job_workspace.load_table(outputs.report("shapley/boosted")).count() == len(summary) / 2
+
+
 def test_selection_drops_constant_features(spark, typical_dir, constant_features):
     report = training.select_features(spark, typical_dir).toPandas().set_index("column_name").sort_values("place")
     assert report["importance"].sum() == pytest.approx(1) and report["importance"].is_monotonic_decreasing

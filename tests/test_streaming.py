@@ -2,7 +2,6 @@
 
 import shutil
 from collections.abc import Callable
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from flowsift.queries import streams, streams_sql
 from flowsift.queries.shared_sql import DISTINCT_FLOWS, cells_of
-from flowsift.sources.csv_files import CsvFiles, expected_columns
-from flowsift.sources.tables import stream_table
+from flowsift.schema import ExpectedColumn
+from flowsift.sources.csv_files import expected_columns
+from flowsift.sources.tables import read_table, stream_table
 from flowsift.streaming import detections, flows
 from flowsift.streaming.job import StreamJob
-from tests.helpers import assert_same_rows, load, run_sql
+from tests.helpers import assert_same_rows, frame, load, rows_of, run_sql
 
 
 @pytest.fixture
@@ -51,10 +51,10 @@ def test_running_aggregates_survive_restarts(deliver, workspace, awkward_dir, jo
 
 
 def test_capture_lines_load_once_and_damaged_ones_keep_their_text(spark, deliver, workspace, awkward_dir):
-    captures = CsvFiles.from_tables(spark, awkward_dir).in_folder("capture")
+    files, expected = read_table(spark, awkward_dir, "csv_files"), expected_columns(spark, awkward_dir)
 
     def ingest(lines: DataFrame) -> StreamJob:
-        return flows.ingest_captures(workspace, replace(captures, lines=lines), expected_columns(spark, awkward_dir))
+        return flows.ingest_captures(workspace, lines, lambda: files, expected)
 
     stored = deliver(ingest, "csv_lines")
     wanted = run_sql(streams_sql.INGESTED_CAPTURES, awkward_dir)
@@ -63,6 +63,28 @@ def test_capture_lines_load_once_and_damaged_ones_keep_their_text(spark, deliver
     assert quarantine and all(row.line_text == texts[row.line_id] for row in quarantine)
 
 
+def test_lines_of_files_listed_after_the_start_load_and_unlisted_ones_are_kept(spark, workspace, tmp_path):
+    def arrive(file_id: int, *lines_of: int) -> None:
+        listed = frame(spark, file_id=[file_id], folder=["capture"], present=[True], header_line=["X,Label"])
+        lines = frame(spark, line_id=lines_of, file_id=lines_of, line_text=[f"{number},a" for number in lines_of])
+        listed.write.mode("append").parquet(f"{tmp_path}/csv_files.parquet")
+        lines.write.mode("append").parquet(f"{tmp_path}/csv_lines.parquet")
+
+    arrive(1, 1)
+    expected = [ExpectedColumn(header_name="X", column_name="x", kind="int")]
+    arriving = stream_table(spark, str(tmp_path), "csv_lines")
+    job = flows.ingest_captures(workspace, arriving, lambda: read_table(spark, str(tmp_path), "csv_files"), expected)
+    query = job.start("0 seconds")
+    try:
+        query.processAllAvailable()
+        arrive(2, 2, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = rows_of(job.read(), "line_id", "features", "line_text", "is_listed")
+    assert found == [(1, [1.0], None, True), (2, [2.0], None, True), (3, None, "3,a", False)]
+
+
 def test_copies_are_recognised_across_restarts(deliver, workspace, awkward_dir):
     stored = deliver(lambda arriving: flows.deduplicate_flows(workspace, arriving), "flows")
     all_flows = load(awkward_dir, "flows")

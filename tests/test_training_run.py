@@ -9,7 +9,8 @@ from flowsift.errors import MissingOutput
 from flowsift.learning.examples import Examples
 from flowsift.learning.forest import ForestSettings, fit_forests
 from flowsift.operators.oversampling import Oversampling
-from flowsift.plans import modeling, outputs, presets
+from flowsift.operators.sampling import stratified_split
+from flowsift.plans import modeling, outputs, presets, review
 from flowsift.plans.preparation import prepare
 from flowsift.plans.presets import ModelPlan, Preset
 from flowsift.plans.reporting import write_report
@@ -69,6 +70,20 @@ def test_prepared_tables_match_their_counts_and_the_saved_steps(spark, awkward_d
     assert (replayed.to_numpy() == test[features].to_numpy()).all()
 
 
+def test_synthetic_ids_lie_above_a_test_flow_with_the_largest_id(spark, workspace):
+    def with_last_id(last_id: int):
+        ids = [*range(59), last_id]
+        return frame(spark, flow_id=ids, x=np.arange(60.0), label=["rare", "common", "common"] * 20)
+
+    def ends_in_test_flow(flows) -> bool:
+        return stratified_split(flows).orderBy("flow_id").collect()[-1].side == "test"
+
+    flows = next(filter(ends_in_test_flow, map(with_last_id, range(60, 100))))
+    prepare(workspace, flows, replace(presets.BASELINE, oversampling=Oversampling(target_rows=100)))
+    train, test = (rows_of(workspace.load_table(name), "flow_id") for name in (outputs.TRAIN, outputs.TEST))
+    assert len(train) > 100 and len({*train, *test}) == len(train) + len(test)
+
+
 def test_preparation_of_the_sample_flows(spark, typical_dir):
     counts = runs.data_preparation_run(spark, typical_dir).toPandas().set_index("label").sort_index()
     sizes = load(typical_dir, "flows").drop_duplicates()["label"].value_counts().sort_index()
@@ -118,6 +133,7 @@ def test_modeling_goes_on_when_one_model_fails(spark, workspace, working, saved)
     plans += [ModelPlan(name, fit_forests, [ForestSettings(2)]) for name in working]
     modeling.train_models(workspace, examples, Preset(plans, tuned=False))
     assert workspace.load(outputs.MODEL_NAMES) == saved
+    assert list(workspace.load(outputs.report("model_failures"))) == ["broken"]
     assert all(workspace.has(outputs.model(name)) for name in saved)
 
 
@@ -129,7 +145,7 @@ def test_the_report_rounds_metrics_and_marks_what_is_missing(spark, workspace):
     assert report_text(workspace).count("Unavailable") == 2
 
 
-def test_the_command_line_trains_scores_and_summarises_real_files(typical_dir, workspace, tmp_path):
+def test_the_command_line_trains_scores_and_summarises_real_files(typical_dir, workspace, tmp_path, capsys):
     captures, uploads = (write_csv_files(typical_dir, folder, tmp_path) for folder in ("capture", "upload"))
 
     def run(*arguments: str) -> int:
@@ -146,6 +162,14 @@ def test_the_command_line_trains_scores_and_summarises_real_files(typical_dir, w
     assert workspace.load_table(outputs.report("rejected_uploads")).count() == 2
     assert run("score", "--model", "forest", "--uploads", uploads[0]) == 0
     predictions = workspace.load_table(outputs.PREDICTIONS)
-    assert rows_of(predictions.select("file_id").distinct()) == [(1,)]
-    assert run("dashboard", "--threshold", "0.5") == 0
+    ((last_run,),) = rows_of(predictions.select("file_id").distinct())
+    assert run("dashboard", "--threshold", "0.5", "--run", str(last_run)) == 0
     assert workspace.load_table("dashboard/overview").first().total_records == predictions.count()
+
+    stored = review.stored_runs(workspace)
+    assert stored.where("run_id = 1").count() == predictions.count() and last_run > 1
+    assert run("export") == run("export", "--output", outputs.PERFORMANCE) == 0
+    assert workspace.load_csv(outputs.export(outputs.PREDICTION_STORE), stored.schema).count() == stored.count()
+    assert run("page", "--run", "1", "--page-size", "10") == run("settings") == 0
+    printed = capsys.readouterr().out
+    assert "predicted_attack_type" in printed and '"max_depth": 10' in printed

@@ -1,3 +1,4 @@
+import csv
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from flowsift.errors import MissingOutput
 from flowsift.learning.calibration import IsotonicMap
 from flowsift.operators.features import Caps
+from flowsift.plans.scoring import backfill, prediction_store
 from flowsift.session import CHECKPOINT_SETTING, checkpointed, shared_folder
+from flowsift.sources.files import FileSystem
 from flowsift.sources.merged_table import MergedTable, add_up, keep_latest
 from flowsift.sources.workspace import Workspace
 from tests.helpers import frame, rows_of
@@ -60,8 +63,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_merged_table_keeps_whole_latest_rows(spark, workspace):
     table = MergedTable(workspace, "latest", keep_latest(["key"], ["time"]))
-    table.deliver(frame(spark, key=[1, 2], time=[5, 5], note=["kept", "old"]), "first")
-    table.deliver(frame(spark, key=[1, 2, 3], time=[4, 6, 1], note=["late", None, "new"]), "second")
+    table.deliver(frame(spark, key=[1, 2], time=[5, 5], note=["kept", "old"]))
+    table.deliver(frame(spark, key=[1, 2, 3], time=[4, 6, 1], note=["late", None, "new"]))
     assert rows_of(table.read()) == [(1, 5, "kept"), (2, 6, None), (3, 1, "new")]
 
 
@@ -73,3 +76,63 @@ def test_a_merged_table_counts_each_batch_once_across_snapshots(spark, workspace
         table.deliver(batch, batch_id)
     assert rows_of(table.read()) == [("a", 5)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+
+
+def test_folding_leaves_older_and_larger_parts_alone(spark, workspace):
+    table = MergedTable(workspace, "rows", max_parts=3)
+    for number in range(7):
+        table.deliver(spark.range(number, number + 1, numPartitions=1), number)
+    assert rows_of(table.read()) == [(number,) for number in range(7)]
+    assert {int(Path(file).parent.name) for file in table.read().inputFiles()} == {3, 6, 7}
+
+
+def test_a_delivery_never_lists_the_earlier_versions(spark, workspace, monkeypatch):
+    table, batch = MergedTable(workspace, "sums", add_up(["key"])), frame(spark, key=["a"], amount=[1])
+    for batch_id in range(4):
+        table.deliver(batch, batch_id)
+        if batch_id == 1:
+            monkeypatch.delattr(FileSystem, "names_in")
+    assert rows_of(table.read()) == [("a", 4)]
+
+
+@pytest.mark.parametrize("pointer", [b"1", b""], ids=["lagging", "damaged"])
+def test_the_newest_version_is_found_despite_its_pointer(spark, workspace, pointer):
+    for value in "abc":
+        workspace.save("letter", value)
+    FileSystem(spark, workspace.root).create(workspace.path("letter", "_LATEST"), pointer, overwrite=True)
+    assert workspace.load("letter") == "c"
+
+
+def test_every_backfill_counts_and_a_repeated_one_changes_nothing(spark, workspace):
+    history = spark.range(40).selectExpr("id AS detection_id", "id % 7 AS run_id", "1 AS scored_at")
+    store = prediction_store(workspace)
+    for half in ("detection_id < 20", "detection_id >= 20", "detection_id < 20"):
+        backfill(store, history.where(half), 2)
+    assert rows_of(store.read()) == rows_of(history)
+
+
+def test_csv_exports_are_ordinary_and_come_back_exactly(spark, workspace):
+    texts = [
+        " padded ",
+        'say "hi"',
+        '"',
+        "a,b",
+        "back\\slash\\",
+        '\\"',
+        "two\nlines",
+        "cr\r\nlf",
+        "cr\r",
+        "NaN",
+        "null",
+        "#é",
+    ]
+    table = frame(spark, text=[*texts, "", None]).selectExpr(
+        "text", "TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS moment", "1 / 3 AS third", "9007199254740993 AS whole"
+    )
+    workspace.save_csv("export", table.limit(1))
+    written = []
+    for path in Path(workspace.save_csv("export", table)).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            written += [row["text"] for row in csv.DictReader(file)]
+    assert sorted(written) == sorted([*texts, "", ""])
+    assert rows_of(workspace.load_csv("export", table.schema)) == rows_of(table.replace("", None))
