@@ -53,6 +53,8 @@ FEATURES = (
 )
 STEM_LETTERS = (4, 6)
 TERM_REPEATS = 4
+# Longer words are known by their stems only, which bounds the size of a lexicon.
+_LONGEST_TERM = 64
 _TERM_LIST = pa.list_(pa.string())
 _NEAR_WORDS = 5
 _PEAK_WORDS = 50
@@ -131,7 +133,8 @@ def _plain(token: str) -> str:
 
 
 def _terms(word: str) -> list[str]:
-    return [word] + [word[:size] + "*" for size in STEM_LETTERS if len(word) >= size]
+    stems = [word[:size] + "*" for size in STEM_LETTERS if len(word) >= size]
+    return [word, *stems] if len(word) <= _LONGEST_TERM else stems
 
 
 def _marks(lexicon: frozenset[str], token: str) -> int:
