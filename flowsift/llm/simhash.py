@@ -14,6 +14,7 @@ from flowsift.llm.hamming import BUCKET_ROWS, hamming_links
 from flowsift.llm.joins import join_salted
 from flowsift.session import stored
 
+BROADCAST_IDS = 1_000_000
 _HASH_SEED = 42
 _HASHES_PER_STEP = 1 << 15
 
@@ -67,9 +68,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows, with all their columns, of the smallest id in each group. Rows without an id stay."""
+    """The rows, with all their columns, of the smallest id in each group. Rows without an id stay.
+
+    The texts are shuffled only if there are more than ``BROADCAST_IDS`` documents to drop.
+    """
     groups = near_duplicate_groups(docs, settings, doc_id, text)
     copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)), "near-copies")
+    if copies.count() <= BROADCAST_IDS:
+        copies = F.broadcast(copies)
     return docs.join(copies, docs[doc_id] == copies[doc_id], "left_anti")
 
 
