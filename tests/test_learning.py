@@ -241,9 +241,8 @@ def test_the_shapley_summary_averages_the_values_of_all_rows(examples, small_for
     values = explain.explain_sample(small_forest, examples).toPandas().assign(
         size=lambda rows: rows.shapley_value.abs()
     )
-    expected = values.groupby(["class_name", "column_name"])[
-        ["size", "shapley_value", "base_value", "model_output"]
-    ].mean()
+    figures = ["size", "shapley_value", "base_value", "model_output"]
+    expected = values.groupby(["class_name", "column_name"])[figures].mean()
     summary = explain.shapley_summary(small_forest, examples).toPandas().set_index(["label", "column_name"])
     np.testing.assert_allclose(summary.sort_index(), expected, atol=1e-12)
 

@@ -72,13 +72,9 @@ def test_a_label_too_large_for_one_task_is_searched_exactly_over_several_levels(
 @pytest.mark.parametrize("count", [1_000, 16_000])
 def test_splitting_a_crowded_cell_moves_rows_in_proportion_to_its_size(spark, count):
     points = to_vectors(np.random.default_rng(10).random((count, 2)))
-    rows = frame(
-        spark, flow_id=np.arange(count), features=points
-    ).withColumns({"cell": F.lit(0), "reach": F.lit(2 / count)})
-    cells = split_crowded(
-        rows.withColumn("role", F.explode(F.lit([POINT, QUERY]))), 400
-    ).groupBy("role", "cell").count()
-    sizes = cells.toPandas().groupby("role")["count"]
+    rows = frame(spark, flow_id=np.arange(count), features=points, cell=[0] * count, reach=[2 / count] * count)
+    moved = split_crowded(rows.withColumn("role", F.explode(F.lit([POINT, QUERY]))), 400)
+    sizes = moved.groupBy("role", "cell").count().toPandas().groupby("role")["count"]
     assert sizes.max()[POINT] <= 400 and sizes.sum()[POINT] == count <= sizes.sum()[QUERY] < 2 * count
 
 

@@ -23,12 +23,10 @@ def test_a_split_saves_both_sides_whole(spark, tiny_dir, job_workspace):
 
 def test_folds_and_the_trial_sample_keep_the_class_shares(spark, typical_dir):
     sizes = load(typical_dir, "flows")["label"].value_counts()
-    folds = balancing.stratified_folds(
-        spark, typical_dir
-    ).toPandas().value_counts(["label", "fold"]).unstack(fill_value=0)
-    assert folds.shape[1] == 5 and folds.sum(axis=1).to_dict() == sizes.to_dict() and np.ptp(
-        folds.values, axis=1
-    ).max() <= 1
+    folds = balancing.stratified_folds(spark, typical_dir).toPandas()
+    counts = folds.value_counts(["label", "fold"]).unstack(fill_value=0)
+    assert counts.sum(axis=1).to_dict() == sizes.to_dict()
+    assert counts.shape[1] == 5 and np.ptp(counts.values, axis=1).max() <= 1
     sample = balancing.stratified_sample(spark, typical_dir).toPandas()
     assert sample["flow_id"].is_unique
     assert (sample["label"].value_counts().reindex(sizes.index, fill_value=0) - 0.005 * sizes).abs().max() <= 1
