@@ -9,18 +9,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions.randomness import random_fraction
 from flowsift.llm.joins import join_numbers, join_salted, unused_name
-from flowsift.operators.bounded import BROADCAST_ROWS
 from flowsift.schema import SEED
 from flowsift.session import stored
 
 log = logging.getLogger(__name__)
 
-_CELLS_PER_TASK = 1_000_000
+# Up to this many cells are raked by windows in one task, which saves a shuffle per step and changes no result.
+SINGLE_TASK_CELLS = 200_000
+_SWEEPS_PER_CHECK = 5
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def sample_documents(docs: DataFrame, mix: Mix, doc_id: str = "doc_id") -> DataF
     return _with_chance(docs, mix, doc_id, chance).where(mix.lot(doc_id) < F.col(chance)).drop(chance)
 
 
-def rake(docs: DataFrame, mix: Mix, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def rake(docs: DataFrame, mix: Mix, single_task_cells: int = SINGLE_TASK_CELLS) -> DataFrame:
     """One row per cell: its key ``cell``, the ``values`` of the marginals, ``tokens`` and the raked ``probability``."""
     tokens = F.greatest(_column(mix.tokens).cast("double"), F.lit(0.0))
     summed = docs.groupBy(mix.values().alias("values")).agg(F.sum(tokens).alias("tokens"))
@@ -89,17 +90,22 @@ def rake(docs: DataFrame, mix: Mix, broadcast_rows: int = BROADCAST_ROWS) -> Dat
     if not all_tokens:
         return cells
     targets = [_targets(cells, axis, marginal, mix.budget * all_tokens) for axis, marginal in enumerate(mix.marginals)]
+    for axis, wanted in enumerate(targets):
+        margin = _key(F.array(F.col("values")[axis]))
+        cells = join_numbers(cells.withColumn(f"margin_{axis}", margin), wanted, f"margin_{axis}", "cell", "left")
 
-    for _ in range(mix.max_sweeps):
+    scale = _scale_by_window if count <= single_task_cells else _scale_by_join
+    for sweep in range(1, mix.max_sweeps + 1):
         cells = cells.withColumn("before", F.col("probability"))
-        for axis, wanted in enumerate(targets):
-            cells = _scale_to(cells, axis, wanted, broadcast=count <= broadcast_rows)
-        cells = stored(cells.coalesce(count // _CELLS_PER_TASK + 1), "mix-cells")
-        if cells.where(F.abs(F.col("probability") - F.col("before")) > mix.tolerance).isEmpty():
-            break
+        for axis in range(len(targets)):
+            cells = scale(cells, f"margin_{axis}", F.col(f"wanted_{axis}"))
+        if sweep % _SWEEPS_PER_CHECK == 0 or sweep == mix.max_sweeps:
+            cells = stored(cells, "mix-cells")
+            if cells.where(F.abs(F.col("probability") - F.col("before")) > mix.tolerance).isEmpty():
+                break
     else:
         log.warning("raking had not settled after %d sweeps", mix.max_sweeps)
-    return cells.drop("before")
+    return cells.select("cell", "values", "tokens", "probability")
 
 
 def _with_chance(docs: DataFrame, mix: Mix, doc_id: str, chance: str) -> DataFrame:
@@ -109,7 +115,7 @@ def _with_chance(docs: DataFrame, mix: Mix, doc_id: str, chance: str) -> DataFra
 
 
 def _targets(cells: DataFrame, axis: int, marginal: Marginal, budget_tokens: float) -> DataFrame:
-    """The tokens ``wanted`` for each ``margin``, which is the key of one value."""
+    """The key of each value of a marginal, and the tokens wanted for it."""
     value = F.col("values")[axis]
     stated = F.coalesce(
         *(F.when(F.col("value") == name, float(share)) for name, share in marginal.shares.items()),
@@ -117,29 +123,26 @@ def _targets(cells: DataFrame, axis: int, marginal: Marginal, budget_tokens: flo
     )
     sizes = cells.where("tokens > 0").groupBy(value.alias("value")).agg(F.sum("tokens").alias("tokens"))
     sizes = sizes.withColumns({"stated": stated, "size": F.when(stated.isNull(), F.pow("tokens", marginal.exponent))})
-    count, stated_total, size_total = sizes.agg(F.count("*"), F.sum("stated"), F.sum("size")).first()
+    stated_total, size_total = sizes.agg(F.sum("stated"), F.sum("size")).first()
     rest = max(1 - sum(marginal.shares.values()), 0.0) if size_total else 0.0
     share = F.coalesce("stated", rest * F.col("size") / (size_total or 1.0)) / ((stated_total or 0.0) + rest or 1.0)
-    wanted = sizes.select(_key(F.array("value")).alias("margin"), (share * budget_tokens).alias("wanted"))
-    return stored(wanted.coalesce(count // _CELLS_PER_TASK + 1), "mix-targets")
-
-
-def _scale_to(cells: DataFrame, axis: int, targets: DataFrame, broadcast: bool) -> DataFrame:
-    """One step of raking. There are no more factors than cells, so few cells prove the factors small."""
-    keyed = cells.withColumn("margin", _key(F.array(F.col("values")[axis])))
-    expected = keyed.select("margin", (F.col("tokens") * F.col("probability")).alias("expected"))
-    factors = (
-        expected.unionByName(targets, allowMissingColumns=True)
-        .groupBy("margin")
-        .agg(F.try_divide(F.sum("wanted"), F.sum("expected")).alias("factor"))
-    )
-    if broadcast:
-        joined = keyed.join(F.broadcast(factors), "margin", "left")
-    else:
-        joined = join_salted(keyed, factors, "margin", "cell", "left")
-    scaled = F.least(F.col("probability") * F.coalesce("factor", F.lit(1.0)), F.lit(1.0))
-    step = joined.withColumn("probability", scaled).drop("margin", "factor")
-    return step if broadcast else stored(step, "mix-cells")
+    wanted = sizes.select(_key(F.array("value")), share * budget_tokens)
+    return stored(wanted.toDF(f"margin_{axis}", f"wanted_{axis}"), "mix-targets")
+
+
+def _scale_by_window(cells: DataFrame, margin: str, wanted: Column) -> DataFrame:
+    expected = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(margin))
+    return cells.coalesce(1).withColumn("probability", _scaled(wanted, expected))
+
+
+def _scale_by_join(cells: DataFrame, margin: str, wanted: Column) -> DataFrame:
+    sums = cells.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("probability")).alias("expected"))
+    scaled = join_salted(cells, sums, margin, "cell").withColumn("probability", _scaled(wanted, F.col("expected")))
+    return stored(scaled.drop("expected"), "mix-cells")
+
+
+def _scaled(wanted: Column, expected: Column) -> Column:
+    return F.least(F.col("probability") * F.coalesce(F.try_divide(wanted, expected), F.lit(1.0)), F.lit(1.0))
 
 
 def _key(values: Column) -> Column:

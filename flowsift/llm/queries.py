@@ -52,10 +52,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its raked probability under ``training_mix``, and say whether it is drawn."""
-    text = F.col("text")
-    mixed = mix_documents(read_table(spark, data_dir, "documents", spread=True), training_mix())
-    described = mixed.withColumns({"topic": keyword_topic(text), "n_tokens": word_count(text)})
-    return described.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    text, docs = F.col("text"), read_table(spark, data_dir, "documents", spread=True)
+    topic, tokens = keyword_topic(text).alias("topic"), word_count(text).alias("n_tokens")
+    return mix_documents(docs.select("doc_id", "source", "lang", topic, tokens), training_mix("topic", "n_tokens"))
 
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +88,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", *terms)
 
 
-def training_mix() -> Mix:
-    """Keep 60% of the words: large sources damped, half of it English, and rare topics lifted a little."""
-    text = F.col("text")
+def training_mix(topic: Column | str, tokens: Column | str) -> Mix:
+    """Keep 60% of the tokens: large sources damped, half of it English, and rare topics lifted a little."""
     marginals = [
-        Marginal(keyword_topic(text), exponent=0.95),
+        Marginal(topic, exponent=0.95),
         Marginal("source", exponent=0.5),
         Marginal("lang", shares={"en": 0.5}, exponent=0.7),
     ]
-    return Mix(marginals, tokens=word_count(text), budget=0.6)
+    return Mix(marginals, tokens, budget=0.6)
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
