@@ -7,7 +7,7 @@ columns of their input. ``sf_dir`` is the data folder, which holds the ``documen
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm import mixing, piece_codec, queries, secret_scan, simhash
+from flowsift.llm import mixing, piece_codec, queries, secret_scan, simhash, topics
 from flowsift.session import stored
 from flowsift.sources.tables import read_table
 
@@ -29,7 +29,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents drawn for the training mix. A null source or language is a value of its own."""
-    return mixing.sample_documents(docs, queries.training_mix())
+    text = F.col("text")
+    return mixing.sample_documents(docs, queries.training_mix(topics.keyword_topic(text), topics.word_count(text)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
