@@ -1,11 +1,13 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.randomness import random_key
@@ -14,6 +16,7 @@ from flowsift.llm.joins import unused_name
 from flowsift.llm.toxicity_features import TERM_REPEATS, text_features, text_terms
 from flowsift.schema import SEED
 from flowsift.session import stored
+from flowsift.sources.files import FileSystem
 
 REJECT_FROM = 0.7
 _CALIBRATION_FOLD = 0
@@ -71,6 +74,24 @@ class ToxicityModel:
         score = unused_name("toxicity", docs)
         return self.score(docs, text, score).where(F.col(score) < reject_from).drop(score)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, to score other corpora without fitting again."""
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+        terms = {"base_rate": self.base_rate, "lexicon": sorted(self.lexicon)}
+        FileSystem(spark, folder).create(f"{folder}/terms.json", json.dumps(terms, ensure_ascii=False).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        files = FileSystem(spark, folder)
+        terms = json.loads(files.read(f"{folder}/terms.json"))
+        model = cls(terms["base_rate"], frozenset(terms["lexicon"]))
+        if not files.exists(f"{folder}/trees"):
+            return model
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return replace(model, trees=trees, calibration=IsotonicRegressionModel.load(f"{folder}/calibration"))
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
@@ -105,10 +126,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     ).fit(measured.where(~held_back))
     # Two anchors keep the map sensible where few examples, or those of one kind only, were held back.
     anchors = docs.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) as raw", "double(id) as label")
-    outcomes = _with_raw_score(
-        measured.where(held_back), trees, "features", "raw"
-    ).select("raw", "label").union(anchors)
-    return ToxicityModel(base_rate, lexicon, trees, IsotonicRegression(featuresCol="raw").fit(outcomes))
+    outcomes = _with_raw_score(measured.where(held_back), trees, "features", "raw").select("raw", "label")
+    calibration = IsotonicRegression(featuresCol="raw").fit(outcomes.union(anchors))
+    return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
 def _learn_lexicons(examples: DataFrame, toxic_share: float, settings: ToxicitySettings) -> list[frozenset[str]]:

@@ -72,9 +72,8 @@ def test_no_text_can_pose_as_a_turn(spark):
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 8))) for _ in range(2000)]
     text = F.col("text")
     written = F.repeat(template.render(text, text), 2)
-    for original, escaped, turns in frame(spark, text=texts).select(
-        text, template.escape(text), template.parse(written)
-    ).collect():
+    rows = frame(spark, text=texts).select(text, template.escape(text), template.parse(written))
+    for original, escaped, turns in rows.collect():
         assert not any(control in escaped for control in template.controls)
         assert turns == [(original, original)] * 2
 

@@ -40,9 +40,8 @@ def shares(spark, pairs: list[tuple]) -> list[float]:
 @pytest.mark.parametrize("content", [b"", b"a", b"a" * 1000, random.Random(0).randbytes(200_000)], ids=len)
 @pytest.mark.parametrize("sizes", [ChunkSizes(), ChunkSizes(64, 8, 1024, 2)], ids=["small", "large"])
 def test_boundaries_are_those_of_the_rolling_hash(content, sizes):
-    assert list(chunk_ends(content, sizes)) == np.cumsum(
-        [len(chunk) for chunk in plain_chunks(content, sizes)]
-    ).tolist()
+    lengths = [len(chunk) for chunk in plain_chunks(content, sizes)]
+    assert list(chunk_ends(content, sizes)) == np.cumsum(lengths).tolist()
 
 
 def test_normalisation_narrows_the_spread_of_sizes():

@@ -75,9 +75,8 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
     rows = [*enumerate(odd), (20, [1.0, 1.0]), (20, [1.0, 1.0])]
     rows += [(21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (None, [1.0, 1.0])]
-    table = spark.createDataFrame(
-        rows, "vec_id long, embedding array<double>"
-    ).withColumns({"id": F.lit(0), "kept": F.lit(0)})
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    table = table.withColumns({"id": F.lit(0), "kept": F.lit(0)})
     assert rows_of(near_duplicate_vectors(table).drop("audited_recall")) == [
         *[(number, 0, number, True) for number in range(len(odd))],
         *[(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (22, 3, 20, False)],

@@ -57,9 +57,8 @@ def test_scarce_null_absent_and_unwanted_values(spark):
     docs = docs.withColumns({name: F.lit("mine") for name in ("cell", "chance", "probability", "values")})
     mix = Mix([Marginal("source", {"rare": 0.2, "big": 0.2, "absent": 0.2, "banned": 0.0})], "tokens", budget=0.25)
     mixed = mix_documents(docs, mix)
-    assert [
-        p for _, p in rows_of(mixed, "doc_id", "probability")
-    ] == pytest.approx([1, 0.25, 0.25, 500 / 990, 0.25, 0, 0])
+    probabilities = [row[1] for row in rows_of(mixed, "doc_id", "probability")]
+    assert probabilities == pytest.approx([1, 0.25, 0.25, 500 / 990, 0.25, 0, 0])
     sample = sample_documents(docs.repartition(3), mix)
     assert sample.columns == docs.columns and {row.probability for row in sample.collect()} == {"mine"}
     assert rows_of(sample, "doc_id") == rows_of(mixed.where("sampled"), "doc_id")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsift.llm import queries
-from flowsift.llm.toxicity import ToxicitySettings, fit_toxicity
+from flowsift.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity
 from flowsift.llm.toxicity_features import FEATURES, text_features
 from tests.helpers import frame, load, rows_of
 from tests.llm.helpers import prose
@@ -68,6 +68,12 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    docs = frame(spark, text=[prose(50, 1), *ABUSE])
+    assert rows_of(ToxicityModel.load(spark, f"{tmp_path}/model").score(docs)) == rows_of(model.score(docs))
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 0), (2, None)], 0.0), ([(1, 1), (2, 1)], 1.0)])
 def test_without_both_kinds_of_label_every_text_gets_the_base_rate(spark, labels, score):
     docs = frame(spark, doc_id=[1, 2], text=["a", "b"])
