@@ -48,8 +48,8 @@ def near_duplicate_groups(
     """One row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Texts are read once and never shuffled, and copies enter the search as one fingerprint. Null and empty texts have
-    fingerprint zero and so form a group. Rows with the same id are one document, and rows without an id are left out.
-    Other columns are ignored, and an empty table gives an empty result.
+    fingerprint zero and so form a group. Repeated rows get equal results, and rows without an id are left out. Other
+    columns are ignored, and an empty table gives an empty result. One id must not stand for two different texts.
     """
     ids = F.col(doc_id).cast("long")
     hashed = docs.where(ids.isNotNull()).select(
@@ -68,15 +68,22 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows, with all their columns, of the smallest id in each group. Rows without an id stay.
+    """The row, with all its columns, of the smallest id in each group; a repeated row once. Rows without an id stay.
 
     The texts are shuffled only if there are more than ``BROADCAST_IDS`` documents to drop.
     """
     groups = near_duplicate_groups(docs, settings, doc_id, text)
-    copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)), "near-copies")
-    if copies.count() <= BROADCAST_IDS:
-        copies = F.broadcast(copies)
-    return docs.join(copies, docs[doc_id] == copies[doc_id], "left_anti")
+    counted = groups.groupBy("doc_id", F.expr("doc_id = component_id").alias("is_first")).count()
+    surplus = stored(counted.where("NOT is_first OR count > 1"), "near-copies")
+    size, repeated_firsts = surplus.agg(F.count("*"), F.count_if("is_first")).first()
+
+    def matching(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(F.broadcast(ids) if size <= BROADCAST_IDS else ids, docs[doc_id] == ids.doc_id, how)
+
+    kept = matching(surplus, "left_anti")
+    if not repeated_firsts:
+        return kept
+    return kept.union(matching(surplus.where("is_first"), "left_semi").dropDuplicates([doc_id]))
 
 
 def _fingerprint(content: bytes, shingle_words: int) -> int:

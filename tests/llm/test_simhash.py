@@ -66,7 +66,7 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, scattered):
     assert found == sorted([*wanted, wanted[3]])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 0, 3, 3, 5, 7, 8, 9, 10, 12]
+    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 0, 3, 5, 7, 8, 9, 10, 12]
 
 
 def test_an_empty_table_has_no_groups(spark):
