@@ -89,11 +89,11 @@ def expand_replies(
         F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
         F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text")).alias("said"),
     )
-    parts = _ordered_parts(rows, "said").withColumns(
-        {"written": F.transform("said", lambda said: template.render(said.role, said.text))}
-    )
-    parts = parts.withColumns(
-        {"text": F.array_join("written", ""), "offsets": offsets(F.transform("written", lambda turn: F.length(turn)))}
+    written = F.transform("said", lambda said: template.render(said.role, said.text))
+    parts = (
+        _ordered_parts(rows, "said")
+        .withColumn("written", written)
+        .withColumns({"text": F.array_join("written", ""), "offsets": offsets(F.transform("written", F.length))})
     )
 
     # Only conversations with more than one part appear in these two tables.

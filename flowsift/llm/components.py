@@ -16,7 +16,7 @@ LINKS_PER_BLOCK = 1 << 20
 def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """For links between the bigint ids in two columns: each ``node`` with the smallest id it reaches, its ``root``.
 
-    Roots themselves get no row. In each round, tasks contract blocks of links into stars, and every node then jumps to
+    Roots themselves get no row. In each pass, tasks contract blocks of links into stars, and every node then jumps to
     its parent's parent, so paths at least halve. Links are grouped by their larger end, never by the root, which keeps
     a huge component spread over all tasks.
     """

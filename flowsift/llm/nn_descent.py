@@ -36,7 +36,7 @@ _WORTHWHILE_GAIN = 0.002
 class DescentSettings:
     """Lists start with ``neighbours`` places and double whenever links fill them, up to ``max_neighbours``.
 
-    A descent ends when a round finds nothing new near any vector, or after ``max_rounds``. Then ``audit_queries``
+    A descent ends when a pass finds nothing new near any vector, or after ``max_passes``. Then ``audit_queries``
     sampled vectors are compared with all others. Short of ``target_recall``, further trees seed another descent, up to
     ``max_descents`` in all.
     """
@@ -45,7 +45,7 @@ class DescentSettings:
     neighbours: int = 8
     max_neighbours: int = 64
     leaf_size: int = 512
-    max_rounds: int = 8
+    max_passes: int = 8
     audit_queries: int = 2000
     target_recall: float = 0.98
     max_descents: int = 3
@@ -93,14 +93,14 @@ def build_graph(points: DataFrame, settings: DescentSettings) -> tuple[Neighbour
 
 
 def descend(points: DataFrame, graph: NeighbourGraph) -> NeighbourGraph:
-    """Introduce the neighbours of each vector to one another, round after round.
+    """Introduce the neighbours of each vector to one another, pass after pass.
 
-    Rounds cover all vectors for as long as they give many a first link. After that they cover those with a new
+    Passes cover all vectors for as long as they give many a first link. After that they cover those with a new
     neighbour within twice the threshold's angle, since only such a neighbour can be linked to one of their links.
     """
     settings, cosine, linked_before = graph.settings, F.col("cosine"), -1
     is_near = cosine >= 2 * settings.threshold**2 - 1
-    for _ in range(settings.max_rounds):
+    for _ in range(settings.max_passes):
         with_link = F.count_distinct(F.when(cosine >= settings.threshold, F.col("id")))
         linked, near_news = graph.rows.where(is_near).agg(with_link, F.count_if("fresh")).first()
         covers_all = linked > (1 + _WORTHWHILE_GAIN) * linked_before
@@ -134,10 +134,11 @@ def compare_blocks(
 
 
 def audit_recall(points: DataFrame, graph: NeighbourGraph) -> float:
-    """The mean share of its true links that a sampled vector has in the graph; 1 if none of them has any.
+    """The mean share of its true links that a sampled vector has in the graph.
 
     Every linked vector weighs the same, so that large groups cannot hide missed pairs. Links beyond
-    ``max_neighbours`` are not asked for: they are counted exactly afterwards.
+    ``max_neighbours`` are not asked for: they are counted exactly afterwards. If no sampled vector has a link, the
+    result is 1, so a table with very few near duplicates needs more ``audit_queries``.
     """
     settings = graph.settings
     drawn = points.select("id", "vector").orderBy(random_key("audit", "id", seed=settings.seed))
