@@ -134,6 +134,12 @@ def test_only_classes_at_a_boundary_are_filled_and_get_fresh_ids(spark):
     assert synthetic["flow_id"].is_unique and synthetic["flow_id"].min() >= len(labels)
 
 
+@pytest.mark.parametrize("labels", ["aaaa", "aaabb"], ids=["no minority", "no boundary"])
+def test_nothing_is_made_up_without_seeds(spark, labels):
+    flows = frame(spark, flow_id=range(len(labels)), x=[100 * ord(label) for label in labels], label=list(labels))
+    assert synthetic_flows(flows, ["x"], Oversampling(boundary_neighbours=1)).isEmpty()
+
+
 def test_the_plan_says_why_a_class_is_left_alone(spark):
     flows = frame(spark, label=list("aaaaabbbbbccccdde"))
     assert rows_of(oversampling_plan(flows, Oversampling(target_rows=4))) == [
