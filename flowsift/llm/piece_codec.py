@@ -17,7 +17,7 @@ from flowsift.llm.prefix_table import PrefixTable
 from flowsift.sources.files import FileSystem
 
 # A task works on about this much at a time, whatever the size of the Arrow batches.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 5 << 20
 _SLICE_TOKENS = 1 << 20
 _EACH_BAD_BYTE = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 

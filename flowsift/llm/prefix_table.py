@@ -12,7 +12,7 @@ from itertools import pairwise
 
 from flowsift.llm.piece_model import PieceModel
 
-_REMEMBERED_ANSWERS = 1 << 19
+_REMEMBERED_ANSWERS = 1 << 17
 
 
 class PrefixTable:

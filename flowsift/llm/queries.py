@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.llm import piece_codec
+from flowsift.llm.batches import use_small_batches
 from flowsift.llm.embedding_dedup import near_duplicate_vectors
 from flowsift.llm.mixing import Marginal, Mix, mix_documents
 from flowsift.llm.piece_model import PieceModel
@@ -27,6 +28,7 @@ SITE_RULES = (
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near duplicates."""
+    use_small_batches(spark)
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents", spread=True))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -59,6 +61,7 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of its ids and of the decoded text."""
+    use_small_batches(spark)
     model, ids = piece_model(spark), F.col("token_ids")
     return piece_codec.encode_documents(read_table(spark, data_dir, "documents", spread=True), model).select(
         "doc_id",
@@ -75,6 +78,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark the third whose labels the model has not seen."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents", spread=True)
     scored = toxicity_model(spark, docs, data_dir).score(docs)
     predicted = (F.col("score") >= REJECT_FROM).cast("int")
