@@ -1,26 +1,18 @@
-"""WARC records (ISO 28500) as values of a binary ``record`` column, and the archive files that hold them."""
+"""WARC records (ISO 28500) as values of a binary ``record`` column."""
 
 import base64
-import gzip
 import hashlib
-import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import BinaryIO, Self
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from typing import Self
 
 Headers = Sequence[tuple[str, str]]
 
+RECORD_END = b"\r\n\r\n"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _LINE_END = re.compile(r"\r?\n(?![ \t])")
 _FOLD = re.compile(r"[\r\n]+[ \t]*")
-_RECORD_END = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
-_BATCH_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -49,7 +41,7 @@ class Message:
 def parse_record(content: bytes) -> Message:
     """A record whose body is exactly its block. Raises ``ValueError`` if the bytes are no whole record."""
     message = Message.parse(content)
-    length = _block_length(message)
+    length = block_length(message)
     if len(message.body) < length:
         raise ValueError("the block is shorter than its Content-Length")
     return Message(message.first_line, message.headers, message.body[:length])
@@ -59,7 +51,7 @@ def format_record(headers: Sequence[tuple[str, str | None]], block: bytes) -> by
     """A WARC 1.1 record with the digest and length of its block. Fields without a value are left out."""
     fields = [*headers, ("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
     head = "".join(f"{name}: {_one_line(value)}\r\n" for name, value in fields if value is not None)
-    return b"".join((b"WARC/1.1\r\n", head.encode(), b"\r\n", block, _RECORD_END))
+    return b"".join((b"WARC/1.1\r\n", head.encode(), b"\r\n", block, RECORD_END))
 
 
 def digest(content: bytes) -> str:
@@ -76,57 +68,8 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The ``warc_file``, ``position`` (from 0) and ``record`` of every record in plain or gzipped archives.
-
-    A task holds one stored file, which Spark limits to 2 GB, and unpacks it a few records at a time. A file that is
-    no sequence of records fails the job; a last record that is cut off is passed on as it is.
-    """
-    schema = pa.schema([("warc_file", pa.string()), ("position", pa.int64()), ("record", pa.binary())])
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                zipped = stream.peek(2).startswith(_GZIP_MAGIC)
-                for position, record in enumerate(_records(gzip.GzipFile(fileobj=stream) if zipped else stream)):
-                    rows.append({"warc_file": name, "position": position, "record": record})
-                    size += len(record)
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(unpack, "warc_file string, position long, record binary")
-
-
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the non-null values of ``record`` to a new folder, as one archive per task.
-
-    Spark's text writer passes bytes through unchanged, ends each record, and commits only the files of finished tasks.
-    """
-    unended = F.substring("record", F.lit(1), F.length("record") - len(_RECORD_END)).cast("string")
-    whole = records.where(F.col("record").isNotNull()).select(unended)
-    whole.write.text(path, compression=compression, lineSep=_RECORD_END.decode())
-
-
-def _records(stream: BinaryIO) -> Iterator[bytes]:
-    lines = []
-    for line in stream:
-        if line.strip():
-            lines.append(line)
-        elif lines:
-            head, lines = b"".join([*lines, line]), []
-            length = _block_length(Message.parse(head))
-            block = stream.read(length)
-            yield head + block + (_RECORD_END if len(block) == length else b"")
-    if lines:
-        yield b"".join(lines)
-
-
-def _block_length(message: Message) -> int:
+def block_length(message: Message) -> int:
+    """The length that a record's head announces. Raises ``ValueError`` if it is no such head."""
     length = message.get("Content-Length") or ""
     if not message.first_line.startswith("WARC/") or not length.isdecimal():
         raise ValueError("no WARC header with a Content-Length")

@@ -4,11 +4,14 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import zlib
 
 import pytest
 
 from flowsift.llm.html_text import read_page
-from flowsift.llm.warc import format_record, parse_record, read_warc, write_warc
+from flowsift.llm.warc import format_record, parse_record
+from flowsift.llm.warc_archives import read_warc, write_warc
 from flowsift.llm.warc_derivatives import derive_records
 from tests.helpers import plan_of
 
@@ -102,18 +105,58 @@ def test_odd_records_have_defined_results(spark):
     assert derived(spark) == []
 
 
-@pytest.mark.parametrize("compression", ["gzip", "none"])
-def test_archives_survive_reading_and_writing(spark, tmp_path, compression):
+@pytest.mark.parametrize("compressed", [True, False])
+def test_archives_survive_reading_and_writing(spark, tmp_path, compressed):
     records = [response(PAGE.encode()), response(bytes(range(256)) + b"\r\n\r\nWARC/1.1\r\n"), response(b"")]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "b.warc").write_bytes(b"".join(records))
     archives = read_warc(spark, f"{tmp_path}/*.warc*")
     assert [row.record for row in archives.orderBy("warc_file", "position").collect()] == records * 2
     assert "Exchange" not in plan_of(derive_records(archives))
-    write_warc(archives, f"{tmp_path}/out", compression)
+    write_warc(archives, f"{tmp_path}/out", compressed)
     assert sorted(row.record for row in read_warc(spark, f"{tmp_path}/out").collect()) == sorted(records * 2)
 
 
+def test_every_record_is_written_as_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response(PAGE.encode()), response(b"x" * 2**24), response(b"")]
+    table = spark.createDataFrame([(record,) for record in (*records, None)], "record binary")
+    write_warc(table.coalesce(1), f"{tmp_path}/out")
+    (archive,) = (tmp_path / "out").glob("part-*")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert [member for member in members if member] == records
+    assert [row.record for row in read_warc(spark, f"{tmp_path}/out").collect()] == records
+
+
+def test_reading_goes_on_after_damage_and_reports_it(spark, tmp_path):
+    first, second, third = (response(random.Random(size).randbytes(size)) for size in (10, 50_000, 30))
+    packed = [gzip.compress(record) for record in (first, second, third)]
+    impossible = b"WARC/1.1\r\nContent-Length: 99999999999999999999\r\n\r\n"
+    archives = {
+        "junk": (first + b"junk\n" + third, [first, third]),
+        "length": (first + impossible + third, [first, third]),
+        "cut": (first + second[:900], [first]),
+        "cut.gz": (packed[0] + packed[1][:900], [first]),
+        "gap.gz": (packed[0] + packed[1][:12] + bytes(200) + packed[2], [first, third]),
+        "junk.gz": (packed[0] + b"junk" + packed[1] + packed[2], [first, second, third]),
+        "single.gz": (gzip.compress(first + second + third)[:-4], [first, second, third]),
+    }
+    for name, (content, _) in archives.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "empty").touch()
+    rows = read_warc(spark, str(tmp_path)).orderBy("position").collect()
+    damage = []
+    for name, (_, survivors) in archives.items():
+        found = [row.record for row in rows if row.warc_file.endswith(f"/{name}")]
+        assert [record for record in found if record in survivors] == survivors and len(found) > len(survivors), name
+        damage += [record for record in found if record not in survivors]
+    assert [row.warc_type for row in derived(spark, *damage)] == ["invalid"] * len(damage)
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a href="', "<a b=", "<title></title"])
 def test_markup_that_never_closes_ends_the_page(opening):
     assert read_page("text" + opening * 100_000).text == "text"
