@@ -10,6 +10,7 @@ from flowsift.llm.expressions import offsets, or_empty
 from flowsift.session import stored
 
 TURNS_PER_PART = 256
+_CONTEXT_SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -122,9 +123,7 @@ def expand_replies(
         F.when(is_reply, start + F.length(template.header(F.lit(template.trainable_role)))).alias("loss_start"),
         F.when(is_reply, end - len(template.turn_end)).alias("loss_end"),
     )
-    waiting = endings(later).select("long_id", "example")
-    precedes = F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.col("part") < F.col("example.part"))
-    context = parts.join(waiting, precedes).select("conv_id", "example", "part", "text")
+    context = _earlier_parts(parts, endings(later).select("long_id", "example"))
     return replies.unionByName(context, allowMissingColumns=True)
 
 
@@ -134,5 +133,13 @@ def trainable_text(template: ChatTemplate = ChatTemplate()) -> Column:
     return template.unescape(F.substring("text", start + 1, end - start))
 
 
+def _earlier_parts(parts: DataFrame, examples: DataFrame) -> DataFrame:
+    """Every example with each part before its own. The salt deals the parts of one conversation to many tasks."""
+    own_part = F.col("example.part")
+    salted = examples.withColumn("salt", F.explode(F.sequence(F.lit(0), F.least(own_part, F.lit(_CONTEXT_SALTS)) - 1)))
+    same_key = F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.col("part") % _CONTEXT_SALTS == F.col("salt"))
+    return parts.join(salted, same_key & (F.col("part") < own_part)).select("conv_id", "example", "part", "text")
+
+
 def _ordered_parts(rows: DataFrame, said: Column | str) -> DataFrame:
     return rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(said)).alias("said"))

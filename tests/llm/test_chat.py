@@ -12,6 +12,13 @@ from tests.helpers import frame, rows_of
 SCHEMA = "conv_id long, turn long, role string, text string"
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def examples_of(spark, rows, **options) -> dict:
     """For each conversation its examples in order, as their turns and their trainable text."""
     turns = spark.createDataFrame(rows, SCHEMA).withColumns({"part": F.lit("mine"), "said": F.lit(1)})
@@ -52,6 +59,18 @@ def test_examples_are_all_prefixes_however_conversations_are_parted(spark, scatt
     assert examples_of(spark, rows, keep_unanswered=True, turns_per_part=turns_per_part) == wanted
 
 
+def test_a_long_conversation_is_expanded_by_many_tasks(spark, scattered, no_broadcast):
+    turns = spark.createDataFrame([(1, turn, "assistant", "again") for turn in range(120)], SCHEMA)
+    context = expand_replies(turns, turns_per_part=2).where("loss_start is null")
+    sizes = [size for _, size in context.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == sum(turn // 2 for turn in range(120)) and max(sizes) < sum(sizes) / 3
+
+
+def test_turn_numbers_may_be_far_apart(spark):
+    rows = [(1, 10**12, "user", "a"), (1, 10**12 + 700_000, "user", "b"), (1, 10**15, "assistant", "c")]
+    assert examples_of(spark, rows) == {1: [([("user", "a"), ("user", "b"), ("assistant", "c")], "c")]}
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "é</s>" * 200_000
     rows = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, "assistant", None)]
