@@ -81,14 +81,17 @@ def sample_documents(docs: DataFrame, mix: Mix, doc_id: str = "doc_id") -> DataF
 
 
 def rake(docs: DataFrame, mix: Mix, single_task_cells: int = SINGLE_TASK_CELLS) -> DataFrame:
-    """One row per cell: its key ``cell``, the ``values`` of the marginals, ``tokens`` and the raked ``probability``."""
+    """One row per cell: its key ``cell``, its ``tokens`` and its raked ``probability``.
+
+    ``values`` lists the cell's value for each marginal, and ``wanted`` the tokens wanted for that value in all cells.
+    """
     tokens = F.greatest(_column(mix.tokens).cast("double"), F.lit(0.0))
     summed = docs.groupBy(mix.values().alias("values")).agg(F.sum(tokens).alias("tokens"))
     start = {"cell": _key(F.col("values")), "probability": F.lit(min(float(mix.budget), 1.0))}
     cells = stored(summed.withColumns(start), "mix-cells")
     count, all_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
     if not all_tokens:
-        return cells
+        return cells.withColumn("wanted", F.array_repeat(F.lit(0.0), len(mix.marginals)))
     targets = [_targets(cells, axis, marginal, mix.budget * all_tokens) for axis, marginal in enumerate(mix.marginals)]
     for axis, wanted in enumerate(targets):
         margin = _key(F.array(F.col("values")[axis]))
@@ -105,7 +108,22 @@ def rake(docs: DataFrame, mix: Mix, single_task_cells: int = SINGLE_TASK_CELLS)
                 break
     else:
         log.warning("raking had not settled after %d sweeps", mix.max_sweeps)
-    return cells.select("cell", "values", "tokens", "probability")
+    wanted = F.array(*(F.coalesce(f"wanted_{axis}", F.lit(0.0)) for axis in range(len(targets))))
+    return cells.select("cell", "values", "tokens", "probability", wanted.alias("wanted"))
+
+
+def marginal_fit(cells: DataFrame) -> DataFrame:
+    """How well the cells of ``rake`` meet the targets, which shows scarce values and contradicting marginals.
+
+    One row per ``marginal`` (its place in the mix) and ``value``, null included: the ``tokens`` that the corpus has,
+    the ``wanted_tokens``, and the ``expected_tokens`` of a draw.
+    """
+    by_value = cells.select("*", F.posexplode("values").alias("marginal", "value")).groupBy("marginal", "value")
+    return by_value.agg(
+        F.sum("tokens").alias("tokens"),
+        F.max(F.col("wanted")[F.col("marginal")]).alias("wanted_tokens"),
+        F.sum(F.col("tokens") * F.col("probability")).alias("expected_tokens"),
+    )
 
 
 def _with_chance(docs: DataFrame, mix: Mix, doc_id: str, chance: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsift.llm import queries
-from flowsift.llm.mixing import Marginal, Mix, mix_documents, rake, sample_documents
+from flowsift.llm.mixing import Marginal, Mix, marginal_fit, mix_documents, rake, sample_documents
 from flowsift.llm.topics import keyword_topic, word_count
 from tests.helpers import frame, plan_of, rows_of
 
@@ -64,8 +64,16 @@ def test_scarce_null_absent_and_unwanted_values(spark):
     assert rows_of(sample, "doc_id") == rows_of(mixed.where("sampled"), "doc_id")
 
 
+def test_the_fit_shows_which_values_fall_short(spark):
+    docs = frame(spark, source=["big", "rare", "void", None], tokens=[1000, 10, 0, 990])
+    fit = marginal_fit(rake(docs, Mix([Marginal("source", {"big": 0.3, "rare": 0.2})], "tokens", budget=0.5)))
+    found = {row.value: (row.tokens, round(row.wanted_tokens), round(row.expected_tokens)) for row in fit.collect()}
+    assert found == {"big": (1000, 300, 300), "rare": (10, 200, 10), "void": (0, 0, 0), None: (990, 500, 500)}
+
+
 def test_an_empty_table_stays_empty(spark, corpus):
-    assert mix_documents(spark.createDataFrame(corpus).limit(0), MIX).count() == 0
+    empty = spark.createDataFrame(corpus).limit(0)
+    assert mix_documents(empty, MIX).count() == marginal_fit(rake(empty, MIX)).count() == 0
 
 
 def test_topics_and_word_counts(spark):
