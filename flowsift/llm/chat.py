@@ -101,9 +101,10 @@ def expand_replies(
     later = _ordered_parts(rows.where("part > 0"), F.struct("said.turn", "said.role"))
     later = stored(later, "later-chat-parts")
     last_parts = later.groupBy(F.col("conv_id").alias("long_id")).agg(F.max("part").alias("last_part"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    parts, later = (table.join(last_parts, is_long, "left") for table in (parts, later))
 
     def endings(table: DataFrame) -> DataFrame:
-        table = table.join(last_parts, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
         is_last = F.lit(keep_unanswered) & (F.col("part") == F.coalesce("last_part", F.lit(0)))
         marks = F.transform(
             "said",
@@ -123,7 +124,8 @@ def expand_replies(
         F.when(is_reply, start + F.length(template.header(F.lit(template.trainable_role)))).alias("loss_start"),
         F.when(is_reply, end - len(template.turn_end)).alias("loss_end"),
     )
-    context = _earlier_parts(parts, endings(later).select("long_id", "example"))
+    continued = parts.where("part < last_part").select("conv_id", "part", "text")
+    context = _earlier_parts(continued, endings(later).select("long_id", "example"))
     return replies.unionByName(context, allowMissingColumns=True)
 
 
