@@ -31,7 +31,7 @@ from flowsift.operators.sampling import PartSizes, holdout_division, stratified_
 from flowsift.plans import outputs
 from flowsift.plans.presets import Preset
 from flowsift.schema import FLOW_ID, LABEL
-from flowsift.session import run_concurrently, stored
+from flowsift.session import checkpointed, run_concurrently, stored
 from flowsift.sources.tables import parquet_options, small_table
 from flowsift.sources.workspace import Workspace
 
@@ -48,7 +48,7 @@ def prepare(workspace: Workspace, flows: DataFrame, preset: Preset) -> DataFrame
 
     Copies are dropped before the split, so none lands on both sides, and only the training side is oversampled.
     """
-    distinct = _distinct_labelled(flows)
+    distinct = _stored_flows(_distinct_labelled(flows))
     division = holdout_division(distinct)
     classes, is_test = list(division.sizes), division.part == 0
     if not classes:
@@ -106,7 +106,8 @@ def select_features(workspace: Workspace, flows: DataFrame) -> DataFrame:
 
 def build_feature_table(workspace: Workspace, flows: DataFrame) -> DataFrame:
     """Preparation by fixed rules alone: deduplicate, add ratios, prune, cap, fill with 0 and encode the label."""
-    derived = apply_steps(_distinct_labelled(flows), [MarkMissing(feature_columns(flows)), Ratios()])
+    # Every later pass reads all columns, so encoding them as Parquet would not pay.
+    derived = apply_steps(checkpointed(_distinct_labelled(flows)), [MarkMissing(feature_columns(flows)), Ratios()])
     candidates = feature_columns(derived)
     features, all_caps, sizes = run_concurrently(
         workspace.spark,
@@ -123,7 +124,7 @@ def build_feature_table(workspace: Workspace, flows: DataFrame) -> DataFrame:
 
 
 def _distinct_labelled(flows: DataFrame) -> DataFrame:
-    return _stored_flows(deduplicate(labelled(flows)).drop("copies"))
+    return deduplicate(labelled(flows)).drop("copies")
 
 
 def _stored_flows(flows: DataFrame) -> DataFrame:
