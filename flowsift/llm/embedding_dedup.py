@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from flowsift.llm.components import connected_components
 from flowsift.llm.expressions import let, total
 from flowsift.llm.joins import join_numbers, join_salted
-from flowsift.llm.nn_descent import DescentSettings, build_graph
+from flowsift.llm.nn_descent import TILE_ROWS, DescentSettings, build_graph
 from flowsift.llm.vectors import unit_rows
 from flowsift.session import stored
 
-TILE_ROWS = 8192
 _ROWS_AT_ONCE = 256
 # Keeps rounding from putting a vector into the core that lies just outside.
 _CORE_MARGIN = 1e-9
@@ -33,6 +32,7 @@ def near_duplicate_vectors(
     Vectors link if their cosine, in double precision, reaches the threshold. The search may miss a link but never
     invents one. ``component_id`` is the smallest id that links lead to, and only that vector is kept. Equal vectors are
     searched as one and are all linked. In a group so dense that a list stays saturated, links are counted exactly.
+    Crowded branches of the search trees are compared in full, and so is the whole table if the audit keeps failing.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Rows without an id are left out, a repeated row counts as one more equal vector, other
@@ -45,7 +45,7 @@ def near_duplicate_vectors(
     )
     points = stored(distinct.withColumn("digest", _digest(vector)), "distinct-vectors")
 
-    graph, recall = build_graph(points, settings)
+    graph, recall = build_graph(points, settings, tile_rows)
     roots = connected_components(graph.ties()).withColumnRenamed("node", "id")
 
     def with_component(table: DataFrame) -> DataFrame:

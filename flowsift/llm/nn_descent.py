@@ -19,14 +19,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsift.functions.arrays import group_indices, run_starts
 from flowsift.functions.randomness import random_key
-from flowsift.llm.components import smallest_reachable
-from flowsift.llm.projection_trees import leaves, tree_count
+from flowsift.llm.components import connected_components, smallest_reachable
+from flowsift.llm.joins import join_numbers
+from flowsift.llm.projection_trees import crowded_branches, leaves, tree_count
 from flowsift.llm.vectors import by_dimension, unit_rows
 from flowsift.schema import SEED
 from flowsift.session import stored
 
 log = logging.getLogger(__name__)
 
+TILE_ROWS = 8192
 _PROPOSALS = pa.schema([("id", pa.int64()), ("other", pa.int64()), ("cosine", pa.float64())])
 _COSINES_AT_ONCE = 1 << 21
 _WORTHWHILE_GAIN = 0.002
@@ -38,7 +40,7 @@ class DescentSettings:
 
     A descent ends when a pass finds nothing new near any vector, or after ``max_passes``. Then ``audit_queries``
     sampled vectors are compared with all others. Short of ``target_recall``, further trees seed another descent, up to
-    ``max_descents`` in all.
+    ``max_descents`` in all. If the last one falls short too, all vectors are compared exactly.
     """
 
     threshold: float = 0.95
@@ -76,20 +78,23 @@ class NeighbourGraph:
         return self.rows.where(F.col("bar") == math.inf).select("id")
 
 
-def build_graph(points: DataFrame, settings: DescentSettings) -> tuple[NeighbourGraph, float]:
+def build_graph(
+    points: DataFrame, settings: DescentSettings, tile_rows: int = TILE_ROWS
+) -> tuple[NeighbourGraph, float]:
     """The refined graph and its audited recall."""
     count, graph = points.count(), None
     trees = tree_count(count, settings.leaf_size, settings.threshold, settings.target_recall)
     for descent in range(settings.max_descents):
-        blocks = leaves(points, count, range(descent * trees, (descent + 1) * trees), settings.leaf_size, settings.seed)
-        graph = descend(points, compare_blocks(points, blocks, graph, settings))
+        forest = points, count, range(descent * trees, (descent + 1) * trees), settings.leaf_size, settings.seed
+        graph = compare_blocks(points, leaves(*forest), graph, settings)
+        graph = descend(points, compare_crowds(points, crowded_branches(*forest), graph, tile_rows))
         recall = audit_recall(points, graph)
         log.info("descent %d reached a recall of %.3f", descent + 1, recall)
         if recall >= settings.target_recall:
-            break
-    else:
-        log.warning("the recall of %.3f is short of the target %.3f", recall, settings.target_recall)
-    return graph, recall
+            return graph, recall
+    log.warning("the recall of %.3f is short of the target %.3f; comparing all pairs", recall, settings.target_recall)
+    graph = compare_crowds(points, points.select(F.size("vector").alias("crowd"), "id"), graph, tile_rows)
+    return graph, audit_recall(points, graph)
 
 
 def descend(points: DataFrame, graph: NeighbourGraph) -> NeighbourGraph:
@@ -133,6 +138,33 @@ def compare_blocks(
     return NeighbourGraph(stored(_best_entries(entries, settings), "neighbour-graph"), settings)
 
 
+def compare_crowds(
+    points: DataFrame, crowds: DataFrame, graph: NeighbourGraph, tile_rows: int = TILE_ROWS
+) -> NeighbourGraph:
+    """Find every link within each ``crowd`` of ids, however large, in tiles of about ``tile_rows`` rows a side.
+
+    Two saturated vectors that ties already connect can add nothing to the graph. The largest such heap of a crowd is
+    therefore only compared with the rest, so that near copies do not cost the square of their number.
+    """
+    if crowds.isEmpty():
+        return graph
+    settings = graph.settings
+
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        askers, targets = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
+        return pa.Table.from_batches(_links_between(askers, targets, settings), _PROPOSALS)
+
+    roots = connected_components(graph.ties()).withColumnRenamed("node", "id")
+    known = points.join(roots, "id", "left").join(graph.saturated().withColumn("saturated", F.lit(True)), "id", "left")
+    members = known.join(crowds, "id").selectExpr(
+        "crowd", "id", "vector", "nvl(root, id) AS root", "nvl(saturated, false) AS saturated"
+    )
+    tiles = _tiles(stored(members, "crowd-members"), tile_rows).groupBy("crowd", "asker_shards", "shards")
+    entries = tiles.applyInArrow(compare_tile, from_arrow_schema(_PROPOSALS)).withColumn("fresh", F.lit(True))
+    entries = entries.union(graph.rows.select("id", "other", "cosine", "fresh"))
+    return NeighbourGraph(stored(_best_entries(entries, settings), "neighbour-graph"), settings)
+
+
 def audit_recall(points: DataFrame, graph: NeighbourGraph) -> float:
     """The mean share of its true links that a sampled vector has in the graph.
 
@@ -194,6 +226,49 @@ def _best_entries(entries: DataFrame, settings: DescentSettings) -> DataFrame:
     return ranked.where(F.col("is_tie") | (place <= capacity)).select("id", "other", cosine, "fresh", bar.alias("bar"))
 
 
+def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Every shard of the members outside a crowd's largest heap, which ask, beside every shard of the whole crowd."""
+    heap = F.when(F.col("saturated"), F.col("root"))
+    heaps = members.groupBy("crowd", heap.alias("heap")).agg(F.count("*").alias("rows"), F.count(heap).alias("heaped"))
+    sizes = heaps.groupBy("crowd").agg(
+        F.max_by("heap", "heaped").alias("largest_heap"),
+        F.ceil((F.sum("rows") - F.max("heaped")) / tile_rows).alias("asker_shards"),
+        F.ceil(F.sum("rows") / tile_rows).alias("shards"),
+    )
+    placed = join_numbers(members, stored(sizes.where("asker_shards > 0"), "crowd-sizes"), "crowd", "id")
+
+    def side(table: DataFrame, own: str, others: str, asks: bool) -> DataFrame:
+        return table.select(
+            *members.columns,
+            F.lit(asks).alias("asks"),
+            F.pmod(F.xxhash64("id"), F.col(own)).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others),
+        )
+
+    askers = placed.where(heap.isNull() | (heap != F.col("largest_heap")))
+    return side(askers, "asker_shards", "shards", True).unionByName(side(placed, "shards", "asker_shards", False))
+
+
+def _links_between(askers: pa.Table, targets: pa.Table, settings: DescentSettings) -> Iterator[pa.RecordBatch]:
+    """As many of each asker's links as a list can take, and ties for all links between groups that were apart."""
+    if not (len(askers) and len(targets)):
+        return
+    ids, roots, saturated = (askers[name].to_numpy() for name in ("id", "root", "saturated"))
+    target_ids, target_roots = (targets[name].to_numpy() for name in ("id", "root"))
+    units, target_units = unit_rows(askers["vector"]), unit_rows(targets["vector"])
+    for rows in np.array_split(np.arange(len(ids)), len(ids) * len(target_ids) // _COSINES_AT_ONCE + 1):
+        cosines = units[rows] @ target_units.T
+        row, other = np.divmod(np.flatnonzero(cosines >= settings.threshold), len(target_ids))
+        distinct = ids[rows[row]] != target_ids[other]
+        row, other = row[distinct], other[distinct]
+        own, place = rows[row], np.arange(len(row)) - np.searchsorted(row, np.arange(len(rows)))[row]
+        fits = (place < settings.max_neighbours) & ~saturated[own]
+        yield pa.record_batch([ids[own[fits]], target_ids[other[fits]], cosines[row[fits], other[fits]]], _PROPOSALS)
+
+        apart = roots[own] != target_roots[other]
+        yield _ties(roots[own[apart]], target_roots[other[apart]])
+
+
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches sorted by block, cut anew so that no block lies in two of them."""
     rest = None
@@ -233,6 +308,11 @@ def _proposals(members: pa.RecordBatch, shape: tuple[int, int], settings: Descen
     yield pa.record_batch([ids[block, own], ids[block, other], cosines[block, own, other]], _PROPOSALS)
 
     block, own, other = np.nonzero(np.triu(linked | linked.transpose(0, 2, 1)))
-    nodes, roots = smallest_reachable(ids[block, own], ids[block, other])
+    yield _ties(ids[block, own], ids[block, other])
+
+
+def _ties(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """A tie from each end of some links to the smallest end that it reaches."""
+    nodes, roots = smallest_reachable(left, right)
     tied = nodes != roots
-    yield pa.record_batch([nodes[tied], roots[tied], pa.nulls(tied.sum(), pa.float64())], _PROPOSALS)
+    return pa.record_batch([nodes[tied], roots[tied], pa.nulls(tied.sum(), pa.float64())], _PROPOSALS)

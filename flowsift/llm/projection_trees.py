@@ -5,11 +5,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.llm.joins import join_salted
+from flowsift.llm.joins import join_numbers, join_salted
 from flowsift.llm.vectors import by_dimension
+from flowsift.session import stored
 
 # Levels below the depth that evenly spread vectors need, for the branches that hold more than their share.
 _SPARE_LEVELS = 8
@@ -17,7 +18,7 @@ _MOST_TREES = 256
 
 
 def tree_count(points: int, leaf_size: int, threshold: float, chance: float) -> int:
-    """How many trees give two vectors at the threshold this chance to share a leaf."""
+    """How many trees give two vectors at the threshold this chance to share a branch."""
     together = (1 - math.acos(threshold) / math.pi) ** _depth(points, leaf_size)
     return 1 if together == 1 else min(math.ceil(math.log(1 - chance) / math.log1p(-together)), _MOST_TREES)
 
@@ -26,8 +27,28 @@ def leaves(points: DataFrame, count: int, trees: range, leaf_size: int, seed: in
     """The ``block`` of every ``id`` in each tree: a leaf with at most about twice ``leaf_size`` equally long vectors.
 
     A level splits by the side of a random plane. Large branches are cut up in the order of their twigs, and a twig
-    that is still too large, such as a heap of near copies, is dealt out at random, anew in every tree.
+    that is still too large, such as a heap of near copies, is dealt out at random, anew in every tree. The pairs that
+    this separates are still to be compared: ``crowded_branches`` tells where they are.
     """
+    placed, branch = _placed(points, count, trees, leaf_size, seed), _branch()
+    size = F.col("count")
+    earlier = F.sum(size).over(Window.partitionBy(*branch).orderBy("twig.path")) - size
+    twigs = placed.groupBy("twig").count()
+    twigs = twigs.select("twig", F.floor(earlier / leaf_size).alias("leaf"), F.ceil(size / leaf_size).alias("hands"))
+    hand = F.pmod(F.xxhash64("id", "twig.tree"), F.col("hands"))
+    return join_salted(placed, twigs, "twig", "id").select(F.xxhash64(*branch, "leaf", hand).alias("block"), "id")
+
+
+def crowded_branches(points: DataFrame, count: int, trees: range, leaf_size: int, seed: int) -> DataFrame:
+    """Every ``id`` in a branch that is too large for one leaf, with that branch as its ``crowd``."""
+    placed = _placed(points, count, trees, leaf_size, seed).select(F.xxhash64(*_branch()).alias("crowd"), "id")
+    placed = stored(placed, "branches")
+    crowded = placed.groupBy("crowd").count().where(F.col("count") > leaf_size).select("crowd")
+    return join_numbers(placed, stored(crowded, "crowded-branches"), "crowd", "id")
+
+
+def _placed(points: DataFrame, count: int, trees: range, leaf_size: int, seed: int) -> DataFrame:
+    """The ``twig`` of every ``id`` in each tree."""
     levels = _depth(count, leaf_size) + _SPARE_LEVELS
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,14 +61,11 @@ def leaves(points: DataFrame, count: int, trees: range, leaf_size: int, seed: in
                     yield pa.record_batch([batch["id"].take(rows), kinds, paths], names=["id", "tree", "path"])
 
     placed = points.select("id", "vector").mapInArrow(descend, "id long, tree long, path long")
-    placed = placed.select("id", F.struct("tree", "path").alias("twig"))
-    branch = [F.col("twig.tree"), F.shiftright("twig.path", _SPARE_LEVELS)]
-    size = F.col("count")
-    earlier = F.sum(size).over(Window.partitionBy(*branch).orderBy("twig.path")) - size
-    twigs = placed.groupBy("twig").count()
-    twigs = twigs.select("twig", F.floor(earlier / leaf_size).alias("leaf"), F.ceil(size / leaf_size).alias("hands"))
-    hand = F.pmod(F.xxhash64("id", "twig.tree"), F.col("hands"))
-    return join_salted(placed, twigs, "twig", "id").select(F.xxhash64(*branch, "leaf", hand).alias("block"), "id")
+    return placed.select("id", F.struct("tree", "path").alias("twig"))
+
+
+def _branch() -> list[Column]:
+    return [F.col("twig.tree"), F.shiftright("twig.path", _SPARE_LEVELS)]
 
 
 def _depth(points: int, leaf_size: int) -> int:

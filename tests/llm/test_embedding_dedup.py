@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowsift.llm import queries
+from flowsift.llm import nn_descent, queries
 from flowsift.llm.embedding_dedup import near_duplicate_vectors
 from flowsift.llm.nn_descent import DescentSettings, audit_recall, compare_blocks, descend
 from flowsift.llm.projection_trees import leaves
@@ -25,6 +25,22 @@ def plain_groups(vectors: np.ndarray) -> list[tuple]:
     return [(number, linked[number].sum(), root, number == root) for number, root in roots.items()]
 
 
+def turned(random: np.random.Generator, vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors at this cosine to the given ones, each in a direction of its own."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = random.standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    return cosine * units + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+def cluster_with_pairs(random: np.random.Generator, size: int, pairs: int) -> np.ndarray:
+    """Vectors at a cosine of about 0.9 to one another, among them some pairs at 0.955."""
+    offsets = random.standard_normal((size - pairs, 63))
+    offsets /= np.linalg.norm(offsets, axis=1, keepdims=True)
+    offsets = np.concatenate([offsets, turned(random, offsets[:pairs], 0.55)])
+    return random.permutation(np.column_stack([np.full(size, 3.0), offsets]))
+
+
 def test_pairs_copies_and_dense_groups_agree_with_comparing_all_pairs(spark):
     random = np.random.default_rng(0)
     centre = random.standard_normal(32)
@@ -69,6 +85,33 @@ def test_a_heap_of_near_copies_fills_no_large_leaf(spark):
     assert sum(sizes) == 6000 and max(sizes) <= 100
 
 
+def test_pairs_in_a_large_cluster_just_under_the_threshold_are_found_without_the_audit(spark):
+    vectors = cluster_with_pairs(np.random.default_rng(3), 4000, 200)
+    table = frame(spark, vec_id=np.arange(len(vectors)), embedding=vectors.tolist())
+    settings = DescentSettings(leaf_size=32, max_passes=1, audit_queries=1)
+    found = near_duplicate_vectors(table, settings, tile_rows=500).toPandas().sort_values("vec_id")
+    wanted = true_links(vectors).sum(axis=1)
+    assert (found["n_links"] <= wanted).all()
+    assert found["n_links"].sum() / wanted.sum() >= settings.target_recall
+
+
+def test_all_pairs_are_compared_when_the_last_descent_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "tree_count", lambda *_: 1)
+    vectors = cluster_with_pairs(np.random.default_rng(4), 1000, 100)
+    table = frame(spark, vec_id=np.arange(len(vectors)), embedding=vectors.tolist())
+    found = near_duplicate_vectors(table, DescentSettings(leaf_size=8, max_passes=0, max_descents=1), tile_rows=300)
+    assert rows_of(found) == [(*row, 1.0) for row in plain_groups(vectors)]
+
+
+def test_saturated_heaps_that_share_a_crowd_but_no_leaf_are_joined(spark):
+    vectors = cloud(np.random.default_rng(5), 60, 0.01)
+    points, settings = frame(spark, id=np.arange(60), vector=vectors.tolist()), DescentSettings(max_neighbours=8)
+    apart = compare_blocks(points, points.selectExpr("id % 3 AS block", "id"), None, settings)
+    joined = nn_descent.compare_crowds(points, points.selectExpr("0 AS crowd", "id"), apart, tile_rows=16)
+    assert apart.saturated().count() == 60
+    assert set(smallest_connected(range(60), joined.ties().collect()).values()) == {0}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [
         None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, NAN], [INF, 1.0], [1.0, 1.0, 0.0], [-1.0, -1.0]
