@@ -93,7 +93,11 @@ def test_saved_models_tell_the_settings_that_their_search_chose(spark, tiny_dir,
     assert ensemble.members == sorted(rows) and set(ensemble[1:-1]) == {None}
     for name, row in rows.items():
         report = outputs.report(f"search/{name}")
-        (searched,) = spark.read.csv(review.export_output(job_workspace, report), header=True, escape='"').collect()
+        tried = spark.read.csv(review.export_output(job_workspace, report), header=True, escape='"').collect()
+        assert len(tried) == 3
+        searched = max(tried, key=lambda result: (float(result.mean_f1), -int(result.draw_no)))
+        for setting in ["min_split"] if name == "forest" else ["learning_rate", "row_share", "column_share"]:
+            assert row[setting] == float(searched[setting])
         assert (row.trees, row.max_depth, row.mean_f1) == (20, int(searched.max_depth), float(searched.mean_f1))
         assert row.is_balanced == row.is_calibrated == (name != "boosted")
         assert (row.min_split is None) != (row.learning_rate is None) == (name == "forest")
