@@ -69,11 +69,12 @@ def redact_secrets(docs: DataFrame, settings: ScanSettings = ScanSettings(), tex
 
 
 def secret_spans(text: Column, settings: ScanSettings = ScanSettings()) -> Column:
-    """The secrets in a text as structs of ``kind``, ``start``, ``end``, ``encoding`` and ``p_value``.
+    """The secrets in a text as structs of ``kind``, ``start``, ``end``, ``encoding``, ``p_value`` and ``match_start``.
 
     Positions count code points from zero, and ends are exclusive. Spans are ordered by start, then as in
     ``KNOWN_FORMATS``, with ``random`` last. Spans of different kinds may overlap: a key of a known format that also
-    passes for random is reported as both. Only ``random`` spans have an encoding and a p-value.
+    passes for random is reported as both. Only ``random`` spans have an encoding and a p-value. ``start`` is where
+    the secret itself begins, ``match_start`` where its whole match does: for an assignment, at the keyword.
     """
     text = or_empty(text)
     untested = F.lit(None).cast("struct<encoding: string, p_value: double>")
@@ -82,6 +83,7 @@ def secret_spans(text: Column, settings: ScanSettings = ScanSettings()) -> Colum
         def entry(span: Column) -> Column:
             test = span if kind == RANDOM_KIND else untested
             fields = {"start": span.start, "end": span.end, "encoding": test.encoding, "p_value": test.p_value}
+            fields["match_start"] = span.start if kind == RANDOM_KIND else span.match_start
             found = F.struct(F.lit(kind).alias("kind"), *(value.alias(name) for name, value in fields.items()))
             return F.struct(span.start.alias("start"), F.lit(rank).alias("rank"), found.alias("span"))
 
@@ -93,11 +95,12 @@ def secret_spans(text: Column, settings: ScanSettings = ScanSettings()) -> Colum
 
 
 def _matches(text: Column, form: SecretFormat) -> Column:
-    """Structs of ``start``, ``end`` and ``value``. Positions follow from the lengths of the matches and the gaps."""
+    """Structs of ``start``, ``end``, ``match_start`` and ``value``, placed by the lengths of matches and gaps."""
 
     def span(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, form.pattern, form.group) if form.group else match
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start, match_start = end - F.length(value), end - F.length(match)
+        return F.struct(start.alias("start"), end.alias("end"), match_start.alias("match_start"), value.alias("value"))
 
     def located(matches: Column) -> Column:
         count = F.size(matches)

@@ -17,9 +17,9 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-
 KEY = "q7Xw2LmZ9vKd4TbR1nYs8HcJ3pGf6AeU"
 
 
-def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+def plain_spans(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
     text = text or ""
-    spans = [("assign", *match.span(2)) for match in re.finditer(ASSIGN, text, re.I | re.A) if len(match[2]) >= 12]
+    spans = [("assign", *match.span(group)) for match in re.finditer(ASSIGN, text, re.I | re.A) if len(match[2]) >= 12]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
@@ -59,13 +59,21 @@ def test_redaction_removes_exactly_what_the_spans_cover(spark):
 def test_the_job_reports_counts_and_digests(spark, typical_dir):
     found = {row.doc_id: row for row in queries.secret_findings(spark, typical_dir).collect()}
     for document in table_rows(typical_dir, "documents"):
-        spans, row = plain_spans(document["text"]), found[document["doc_id"]]
+        spans, row = plain_spans(document["text"], group=0), found[document["doc_id"]]
         written = ["{}:{}:{}".format(*span) for span in spans]
         assert row.base_sha256 == sha256(",".join(written)) and set(written) <= set(row.spans.split(","))
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert spans or not row.spans
 
 
+def test_an_assignment_is_listed_from_its_keyword_but_only_its_value_is_redacted(spark, tmp_path):
+    docs = frame(spark, doc_id=[1], text=["🙂 Token = '0000000000000000' secret=short"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert row[1:6] == (1, 0, 1, sha256("assign:2:27,hex:11:27"), "assign:2:27,hex:11:27")
+    assert redact_secrets(docs).first().text == "🙂 Token = '[SECRET]' secret=short"
+
+
 @pytest.mark.parametrize("encoding", ["hex_upper", "base32", "base36", "base62", "base64"])
 def test_random_keys_have_standard_scores_and_are_found(spark, encoding):
     draw, alphabet = random.Random(1), "".join(ENCODINGS[encoding])
