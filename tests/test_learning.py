@@ -117,6 +117,18 @@ def test_subsampled_boosting_does_not_depend_on_partitions_and_frees_its_cache(s
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_histograms_do_not_depend_on_how_rows_are_joined_and_features_bundled(examples, scattered, monkeypatch):
+    settings = BoostingSettings(row_share=0.7, balanced=True)
+    bins = histograms.quantile_bins(examples, settings.bins, settings.edge_sample_rows)
+    blocks = list(map(histograms._unpacked, histograms._packed(examples, bins, [0]).collect()))
+    scans = {0: boosting._Stage(Fit(examples, settings), bins, 0).next_scan(1 << 20)}
+    (whole,) = histograms._task_sums(scans, blocks)
+    monkeypatch.setattr(histograms, "_JOINED_BYTES", 5_000)
+    monkeypatch.setattr("flowsift.functions.bundles._MIN_BUNDLED_ROWS", 0)
+    (in_runs,) = histograms._task_sums(scans, blocks)
+    assert len(blocks) > 2 and whole[0].any() and (whole[0] == in_runs[0]).all()
+
+
 def test_boosting_recovers_when_all_cached_blocks_are_lost(spark, examples, monkeypatch):
     settings, scan = BoostingSettings(iterations=4, max_depth=1), histograms.BinnedRows.histograms
     undisturbed = fit_boosted(examples, settings).probabilities(POINTS)
