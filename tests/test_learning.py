@@ -3,12 +3,14 @@
 import gc
 import itertools
 import math
+import pickle
 import weakref
 from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -129,6 +131,22 @@ def test_histograms_do_not_depend_on_how_rows_are_joined_and_features_bundled(ex
     assert len(blocks) > 2 and whole[0].any() and (whole[0] == in_runs[0]).all()
 
 
+def test_boosting_collects_no_more_from_many_tasks_than_from_one(examples, monkeypatch):
+    spread, collect, sizes = replace(examples, rows=examples.rows.repartition(8)), RDD.collect, []
+
+    def measured(rows: RDD) -> list:
+        found = collect(rows)
+        sizes[-1] += len(pickle.dumps(found))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    for tasks in (1, 8):
+        sizes.append(0)
+        monkeypatch.setattr(histograms, "task_count", Mock(return_value=tasks))
+        fit_boosted(spread, BoostingSettings(iterations=1, max_depth=2))
+    assert 0 < sizes[1] < 1.1 * sizes[0]
+
+
 def test_boosting_recovers_when_all_cached_blocks_are_lost(spark, examples, monkeypatch):
     settings, scan = BoostingSettings(iterations=4, max_depth=1), histograms.BinnedRows.histograms
     undisturbed = fit_boosted(examples, settings).probabilities(POINTS)
