@@ -306,6 +306,18 @@ def test_shapley_values_match_the_definition(examples, small_forest, kind):
         assert row.model_output == pytest.approx(output(POINTS[:6])[row.flow_id, code], abs=1e-12)
 
 
+def test_shapley_tables_are_made_once_and_equal_the_values_worked_out_per_batch(small_forest, monkeypatch):
+    shares, known = Mock(wraps=explain._leaf_shares), {}
+    monkeypatch.setattr(explain, "_leaf_shares", shares)
+    explain._attributions(small_forest, POINTS[:5], POINTS[:20], known)
+    values, base = explain._attributions(small_forest, POINTS, POINTS[:20], known)
+    assert shares.call_count == np.count_nonzero(~small_forest.trees.is_split)
+    monkeypatch.setattr(explain, "_SHORT_PATH_FEATURES", 0)
+    expected, expected_base = explain._attributions(small_forest, POINTS, POINTS[:20], {})
+    np.testing.assert_allclose(values, expected, atol=1e-12)
+    assert (base == expected_base).all()
+
+
 def test_planted_outliers_get_the_highest_scores(spark):
     points = np.random.default_rng(10).normal(size=(3_000, 3))
     points[:10] += 12
