@@ -147,6 +147,16 @@ def test_boosting_collects_no_more_from_many_tasks_than_from_one(examples, monke
     assert 0 < sizes[1] < 1.1 * sizes[0]
 
 
+def test_fold_models_on_many_tasks_equal_those_on_one(examples, monkeypatch):
+    spread = replace(examples, rows=examples.rows.repartition(4))
+    fits = [Fit(fold.train, BoostingSettings(iterations=2, max_depth=2, balanced=True)) for fold in spread.folds(2)]
+    expected = boosting.fit_boosted_models(fits)
+    monkeypatch.setattr(histograms, "_MIN_SCAN_ROWS", 100)
+    monkeypatch.setattr(histograms, "_SUMS_PER_MERGE", 3)
+    for model, alone in zip(boosting.fit_boosted_models(fits), expected, strict=True):
+        assert (model.probabilities(POINTS) == alone.probabilities(POINTS)).all()
+
+
 def test_boosting_recovers_when_all_cached_blocks_are_lost(spark, examples, monkeypatch):
     settings, scan = BoostingSettings(iterations=4, max_depth=1), histograms.BinnedRows.histograms
     undisturbed = fit_boosted(examples, settings).probabilities(POINTS)
