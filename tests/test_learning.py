@@ -51,6 +51,31 @@ def small_forest(examples):
     return fit_forest(examples, ForestSettings(trees=5, max_depth=6))
 
 
+@pytest.fixture
+def collected(monkeypatch) -> list[int]:
+    """The bytes of every RDD that is collected, while boosting spreads even a few rows over several tasks."""
+    collect, sizes = RDD.collect, []
+
+    def measured(rows: RDD) -> list:
+        found = collect(rows)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(histograms, "task_count", lambda *_: 4)
+    return sizes
+
+
+@pytest.fixture(scope="module")
+def wide_examples(spark):
+    """Flows whose thirty features fill all their bins."""
+    values = np.random.default_rng(11).normal(CODES, 2, (30, len(CODES)))
+    columns = {f"x{number}": column for number, column in enumerate(values)}
+    flows = frame(spark, flow_id=np.arange(len(CODES)), **columns, label=np.array(list("abc"))[CODES])
+    examples = Examples.from_flows(flows)
+    return replace(examples, rows=examples.rows.repartition(4))
+
+
 def boost_by_brute_force(weights: np.ndarray, iterations: int, depth: int) -> np.ndarray:
     """Softmax boosting that tries every cut of every feature on the rows themselves. Returns the probabilities."""
 
@@ -147,6 +172,31 @@ def test_boosting_collects_no_more_from_many_tasks_than_from_one(examples, monke
     assert 0 < sizes[1] < 1.1 * sizes[0]
 
 
+def test_tuning_collects_splits_rather_than_histograms(wide_examples, collected):
+    settings = BoostingSettings(iterations=2, max_depth=3, column_share=0.85)
+    _, model = search(boosting.fit_boosted_models, [settings], wide_examples, wide_examples.folds(2))
+    assert 0 < sum(collected) < 3 * 150 * len(model.steps)
+
+
+def test_parent_histograms_wait_on_the_executors_and_survive_their_loss(spark, examples, collected, monkeypatch):
+    scan = histograms.BinnedRows.histograms
+
+    def scan_and_lose_the_cache(rows, scans):
+        splits = scan(rows, scans)
+        if len(collected) in (2, 5):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return splits
+
+    monkeypatch.setattr(boosting, "_SCAN_BYTES", 1_200)
+    monkeypatch.setattr(histograms, "_SUMS_PER_MERGE", 2)
+    monkeypatch.setattr(histograms, "_CHECKPOINT_INTERVAL", 3)
+    monkeypatch.setattr(histograms.BinnedRows, "histograms", scan_and_lose_the_cache)
+    model = fit_boosted(replace(examples, rows=examples.rows.repartition(4)), BoostingSettings(2, max_depth=3))
+    np.testing.assert_allclose(model.probabilities(POINTS), boost_by_brute_force(np.ones(len(CODES)), 2, 3), atol=1e-6)
+    assert len(collected) > 6 and spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_fold_models_on_many_tasks_equal_those_on_one(examples, monkeypatch):
     spread = replace(examples, rows=examples.rows.repartition(4))
     fits = [Fit(fold.train, BoostingSettings(iterations=2, max_depth=2, balanced=True)) for fold in spread.folds(2)]

@@ -12,7 +12,7 @@ from flowsift.operators.neighbours import NeighbourSearch, nearest_neighbours, n
 from flowsift.operators.oversampling import Oversampling, oversampling_plan, synthetic_flows
 from flowsift.queries import balancing
 from flowsift.schema import FEATURES
-from tests.helpers import frame, load, rows_of, zero_filled
+from tests.helpers import frame, load, plan_of, rows_of, zero_filled
 
 
 def brute_force(points: np.ndarray, queries, count: int) -> np.ndarray:
@@ -134,6 +134,13 @@ def test_only_classes_at_a_boundary_are_filled_and_get_fresh_ids(spark):
     assert synthetic["flow_id"].is_unique and synthetic["flow_id"].min() >= len(labels)
 
 
+def test_the_flows_of_the_minority_classes_are_not_broadcast(spark):
+    flows = frame(spark, flow_id=range(50), x=[*range(0, 80, 2), *range(1, 20, 2)], label=list("a" * 40 + "b" * 10))
+    plan = plan_of(synthetic_flows(flows, ["x"], Oversampling(cap_at_majority=True)))
+    joins = [line for line in plan.splitlines() if "Join [seed_flow_id" in line or "Join [neighbour_flow_id" in line]
+    assert len(joins) == 2 and not any("Broadcast" in join for join in joins)
+
+
 @pytest.mark.parametrize("labels", ["aaaa", "aaabb"], ids=["no minority", "no boundary"])
 def test_nothing_is_made_up_without_seeds(spark, labels):
     flows = frame(spark, flow_id=range(len(labels)), x=[100 * ord(label) for label in labels], label=list(labels))
