@@ -178,6 +178,12 @@ def test_tuning_collects_splits_rather_than_histograms(wide_examples, collected)
     assert 0 < sum(collected) < 3 * 150 * len(model.steps)
 
 
+def test_calibrated_boosting_collects_splits_rather_than_histograms(wide_examples, collected):
+    settings = BoostingSettings(iterations=2, max_depth=3, balanced=True)
+    (model,) = fit_calibrated(boosting.fit_boosted_models, 2, [Fit(wide_examples, settings)])
+    assert 0 < sum(collected) < 150 * sum(len(member.base.steps) for member in model.members)
+
+
 def test_parent_histograms_wait_on_the_executors_and_survive_their_loss(spark, examples, collected, monkeypatch):
     scan = histograms.BinnedRows.histograms
 
