@@ -184,6 +184,14 @@ def test_calibrated_boosting_collects_splits_rather_than_histograms(wide_example
     assert 0 < sum(collected) < 150 * sum(len(member.base.steps) for member in model.members)
 
 
+def test_importances_need_no_collected_histograms(wide_examples, collected, monkeypatch):
+    settings = BoostingSettings(iterations=2, max_depth=3)
+    model = fit_boosted(wide_examples, settings)
+    assert 0 < sum(collected) < 150 * len(model.steps)
+    monkeypatch.setattr(histograms, "task_count", lambda *_: 1)
+    assert (model.importances(30) == fit_boosted(wide_examples, settings).importances(30)).all()
+
+
 def test_parent_histograms_wait_on_the_executors_and_survive_their_loss(spark, examples, collected, monkeypatch):
     scan = histograms.BinnedRows.histograms
 
