@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -92,3 +93,15 @@ def test_caps_keep_nulls(spark):
 def test_a_constant_that_is_not_exact_in_binary_scales_to_zero(spark):
     table = frame(spark, a=[0.1] * 999).repartition(7)
     assert rows_of(Scaling.fit(table, ["a"]).transform(table).distinct()) == [(0.0,)]
+
+
+def test_a_wide_table_is_judged_by_code_that_the_jvm_compiles(spark, tmp_path, capsys):
+    names = [f"x{number}" for number in range(92)]
+    values = [f"double(id * {number % 2}) AS {name}" for number, name in enumerate(names)]
+    spark.range(3).selectExpr(*values).write.parquet(str(tmp_path / "wide"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    verdicts = column_verdicts(session.read.parquet(str(tmp_path / "wide")), names)
+    verdicts.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
+    assert dict(rows_of(verdicts, "column_name", "verdict")) == dict(zip(names, ["constant", "kept"] * 46))
